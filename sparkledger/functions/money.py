@@ -12,7 +12,6 @@ SUM_MONEY = "decimal(28,2)"
 QTY = "decimal(18,4)"
 RATE = "decimal(18,6)"
 
-ZERO = F.lit(0).cast(MONEY)
 
 
 def _col(c) -> Column:

@@ -63,6 +63,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one raw table as a file stream with its declared schema.
 
@@ -73,6 +80,6 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(base, name)
-    if os.path.isdir(path):
+    if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(base)
