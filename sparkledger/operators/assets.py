@@ -45,7 +45,12 @@ def asset_register(assets: DataFrame, journal: DataFrame) -> DataFrame:
 
 def charge_rule(year: Column, nbv: Column, cost: Column, life: Column, method: Column, pro_rata: Column,
                 months: Column) -> Column:
-    """Unrounded charge of a year before the NBV cap (cases 1 to 4)."""
+    """Unrounded charge of a year before the NBV cap (cases 1 to 4).
+
+    A life below one year gives null rather than a division error, since
+    Spark may evaluate the rule before the filter that drops such assets.
+    """
+    life = F.when(life >= 1, life)
     raw = (F.when(pro_rata & (year == 1), cost * months / (life * 12))
            .when(year >= life, nbv)
            .when(method == "declining", nbv * 2 / life)

@@ -18,6 +18,11 @@ from sparkledger.sources.journal import as_of_filter
 LINE_COLUMNS = ("entity_id", "account_code", "debit", "credit")
 
 
+def _wide_amounts(lines: DataFrame) -> DataFrame:
+    """Closing lines carry amounts as wide as the balances they come from."""
+    return lines.withColumns({"debit": F.col("debit").cast(SUM_MONEY), "credit": F.col("credit").cast(SUM_MONEY)})
+
+
 def closing_balances(journal: DataFrame, as_of: str | None) -> DataFrame:
     """Dr − Cr per entity and canonical code as of the date, with main code and class."""
     b = as_of_filter(journal, as_of).groupBy("entity_id", "account_code").agg(
@@ -61,7 +66,7 @@ def cost_reflection_lines(balances: DataFrame) -> DataFrame:
 
 
 def close_cost_reflection(journal: DataFrame, as_of: str | None = None) -> DataFrame:
-    return cost_reflection_lines(closing_balances(journal, as_of))
+    return _wide_amounts(cost_reflection_lines(closing_balances(journal, as_of)))
 
 
 def _income_after_reflection(balances: DataFrame, reflection: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def income_closing_lines(income: DataFrame) -> DataFrame:
 
 def close_income_accounts(journal: DataFrame, as_of: str | None = None) -> DataFrame:
     bal = closing_balances(journal, as_of)
-    return income_closing_lines(_income_after_reflection(bal, cost_reflection_lines(bal)))
+    return _wide_amounts(income_closing_lines(_income_after_reflection(bal, cost_reflection_lines(bal))))
 
 
 def tax_and_result_lines(income: DataFrame, tax_rate: str = TAX_RATE) -> DataFrame:
@@ -111,7 +116,7 @@ def tax_and_result_lines(income: DataFrame, tax_rate: str = TAX_RATE) -> DataFra
 
 def close_tax_and_result(journal: DataFrame, as_of: str | None = None, tax_rate: str = TAX_RATE) -> DataFrame:
     bal = closing_balances(journal, as_of)
-    return tax_and_result_lines(_income_after_reflection(bal, cost_reflection_lines(bal)), tax_rate)
+    return _wide_amounts(tax_and_result_lines(_income_after_reflection(bal, cost_reflection_lines(bal)), tax_rate))
 
 
 def period_close(journal: DataFrame, as_of: str, tax_rate: str = TAX_RATE) -> DataFrame:
@@ -129,7 +134,7 @@ def period_close(journal: DataFrame, as_of: str, tax_rate: str = TAX_RATE) -> Da
         .unionByName(income_closing_lines(income).withColumn("stage", F.lit("income")))
         .unionByName(tax_and_result_lines(income, tax_rate).select(*LINE_COLUMNS).withColumn("stage", F.lit("result")))
     )
-    return stages.select("entity_id", "stage", "account_code", "debit", "credit")
+    return _wide_amounts(stages.select("entity_id", "stage", "account_code", "debit", "credit"))
 
 
 def closing_checklist(events: DataFrame, steps: int = CHECKLIST_STEPS) -> DataFrame:

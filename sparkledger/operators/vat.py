@@ -61,5 +61,6 @@ def vat_settlement(journal: DataFrame) -> DataFrame:
         leg(1, "190", "D", F.when(i > o, i - o).otherwise(F.lit(0))),
         leg(1, "360", "C", F.when(o > i, o - i).otherwise(F.lit(0))),
     )
-    return expand_legs(v.withColumn("legs", arr), "legs", ["entity_id"]).select(
-        "entity_id", "account_code", "debit", "credit")
+    out = expand_legs(v.withColumn("legs", arr), "legs", ["entity_id"])
+    return out.select("entity_id", "account_code", F.col("debit").cast(SUM_MONEY).alias("debit"),
+                      F.col("credit").cast(SUM_MONEY).alias("credit"))
