@@ -1,10 +1,11 @@
 """Journal legs: the primitive every posting rule shares.
 
-A rule builds an array of ``struct(step, account_code, debit, credit)`` per
-document with plain column expressions. ``expand_legs`` drops zero lines,
-numbers each voucher's lines in the order listed and expands the array into
-rows. Everything happens inside one row, so posting needs no shuffle and
-runs unchanged on streams.
+A rule builds an array of ``struct(step, account_code, amount)`` per
+document with plain column expressions, where a positive amount is a debit
+and a negative one a credit. ``expand_legs`` drops zero lines, numbers each
+voucher's lines in the order listed, expands the array into rows and splits
+the signed amount into debit and credit. Everything happens inside one row,
+so posting needs no shuffle and runs unchanged on streams.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.money import MONEY
 
-LEG_TYPE = "array<struct<step:int,account_code:string,debit:decimal(18,2),credit:decimal(18,2)>>"
+LEG_TYPE = "array<struct<step:int,account_code:string,amount:decimal(18,2)>>"
 
 
 def _col(c) -> Column:
@@ -23,37 +24,45 @@ def _col(c) -> Column:
 
 def leg(step: int, account, side: str, amount) -> Column:
     """One journal line. side is 'D' or 'C'; a negative amount moves to the other side."""
-    a = _col(amount).cast(MONEY)
-    pos = F.greatest(a, F.lit(0).cast(MONEY))
-    neg = F.greatest(-a, F.lit(0).cast(MONEY))
-    debit, credit = (pos, neg) if side == "D" else (neg, pos)
+    a = _col(amount)
+    signed = a if side == "D" else -a
     return F.struct(
-        F.lit(step).cast("int").alias("step"),
+        F.lit(step).alias("step"),
         _col(account).cast("string").alias("account_code"),
-        debit.cast(MONEY).alias("debit"),
-        credit.cast(MONEY).alias("credit"),
+        signed.cast(MONEY).alias("amount"),
     )
 
 
+def signed_leg(step: int, account, signed_amount) -> Column:
+    """One journal line from an amount that is already signed (debit positive)."""
+    return F.struct(F.lit(step).alias("step"), _col(account).cast("string").alias("account_code"),
+                    _col(signed_amount).cast(MONEY).alias("amount"))
+
+
 def legs(*items: Column) -> Column:
     return F.array(*items)
 
 
 def number_legs(arr: Column) -> Column:
     """Drop zero lines, then add line_no counting from 1 within each step, in array order."""
-    kept = F.filter(arr, lambda x: (x["debit"] != 0) | (x["credit"] != 0))
+    kept = F.filter(arr, lambda x: F.coalesce(x["amount"] != 0, F.lit(False)))
     return F.transform(
         kept,
         lambda x, i: F.struct(
             x["step"].alias("step"),
             (F.size(F.filter(F.slice(kept, 1, i), lambda y: y["step"] == x["step"])) + 1).alias("line_no"),
             x["account_code"].alias("account_code"),
-            x["debit"].alias("debit"),
-            x["credit"].alias("credit"),
+            x["amount"].alias("amount"),
         ),
     )
 
 
 def expand_legs(df: DataFrame, legs_col: str, keep=()) -> DataFrame:
-    """One row per non-zero leg, with step and line_no, keeping the given columns."""
-    return df.select(*keep, F.inline(number_legs(F.col(legs_col))))
+    """One row per non-zero leg, with step, line_no, account_code, debit and credit."""
+    zero = F.lit(0).cast(MONEY)
+    rows = df.select(*keep, F.inline(number_legs(F.col(legs_col))))
+    return rows.select(
+        *keep, "step", "line_no", "account_code",
+        F.greatest(F.col("amount"), zero).cast(MONEY).alias("debit"),
+        F.greatest(-F.col("amount"), zero).cast(MONEY).alias("credit"),
+    )

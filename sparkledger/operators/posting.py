@@ -14,6 +14,8 @@ always produces the same keys.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from sparkledger.constants import (
 )
 from sparkledger.functions.codes import blank_to_null, canonical_code, code_offset, main_code
 from sparkledger.functions.money import MONEY, SUM_MONEY, total
-from sparkledger.operators.legs import LEG_TYPE, expand_legs, leg, legs
+from sparkledger.operators.legs import LEG_TYPE, expand_legs, leg, legs, signed_leg
 
 ACCOUNT_FIELDS = (
     "debit_account", "credit_account", "account", "payment_account", "sales_account",
@@ -52,25 +54,34 @@ C = F.col
 def prepare_documents(docs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per doc_id with canonical account fields (blank means absent) and derived amounts."""
     d = docs.dropDuplicates(["doc_id"]) if dedupe else docs
-    for f in ACCOUNT_FIELDS:
-        d = d.withColumn(f, blank_to_null(f))
+    accounts, derived = _prepared_columns()
+    return d.withColumns(accounts).withColumns(derived)
+
+
+@lru_cache(maxsize=None)
+def _prepared_columns() -> tuple[dict, dict]:
+    """Column expressions of prepare_documents, built once per process.
+
+    The expressions are plain unresolved columns, so one copy serves every
+    DataFrame they are applied to.
+    """
+    accounts = {f: blank_to_null(f) for f in ACCOUNT_FIELDS}
     rate = F.coalesce(C("vat_rate"), F.lit(DEFAULT_VAT_RATE))
     fx = F.coalesce(C("fx_rate"), F.lit(1))
-    new = F.coalesce(C("new_amount"), C("amount"))
-    d = (
-        d.withColumn("action_norm", F.lower(F.trim("action")))
-        .withColumn("rate", rate)
-        .withColumn("vat", F.round(C("net") * rate / 100, 2).cast(MONEY))
-        .withColumn("cost0", F.coalesce(C("cost"), F.lit(0)).cast(MONEY))
-        .withColumn("fx_d", F.round(C("debit") * fx, 2).cast(MONEY))
-        .withColumn("fx_c", F.round(C("credit") * fx, 2).cast(MONEY))
-        .withColumn("new", new.cast(MONEY))
-        .withColumn("gross", F.round(C("quantity") * C("price"), 2).cast(MONEY))
-        .withColumn("sec_cost", F.round(C("quantity") * F.coalesce(C("unit_cost"), C("price")), 2).cast(MONEY))
-        .withColumn("commission0", F.coalesce(C("commission"), F.lit(0)).cast(MONEY))
-        .withColumn("kept", _kept_elements(C("lines")))
-    )
-    return d
+    derived = {
+        "action_norm": F.lower(F.trim("action")),
+        "rate": rate,
+        "vat": F.round(C("net") * rate / 100, 2).cast(MONEY),
+        "cost0": F.coalesce(C("cost"), F.lit(0)).cast(MONEY),
+        "fx_d": F.round(C("debit") * fx, 2).cast(MONEY),
+        "fx_c": F.round(C("credit") * fx, 2).cast(MONEY),
+        "new": F.coalesce(C("new_amount"), C("amount")).cast(MONEY),
+        "gross": F.round(C("quantity") * C("price"), 2).cast(MONEY),
+        "sec_cost": F.round(C("quantity") * F.coalesce(C("unit_cost"), C("price")), 2).cast(MONEY),
+        "commission0": F.coalesce(C("commission"), F.lit(0)).cast(MONEY),
+        "kept": _kept_elements(C("lines")),
+    }
+    return accounts, derived
 
 
 def _kept_elements(lines: Column) -> Column:
@@ -99,8 +110,12 @@ def _not_positive(c: Column) -> Column:
     return c.isNull() | (c <= 0)
 
 
+@lru_cache(maxsize=None)
 def rejection_reason(kind_col: str = "kind") -> Column:
-    """The first failing check for a prepared document, null when it is valid (asset checks aside)."""
+    """The first failing check for a prepared document, null when it is valid (asset checks aside).
+
+    Built once per process and shared by every DataFrame it is applied to.
+    """
     k = C(kind_col)
     act = C("action_norm")
     kept = C("kept")
@@ -167,8 +182,9 @@ def _acct(name: str, default: str) -> Column:
     return F.coalesce(C(name), F.lit(default))
 
 
+@lru_cache(maxsize=None)
 def _row_local_legs() -> Column:
-    """The legs of every kind that needs nothing beyond the document itself."""
+    """The legs of every kind that needs nothing beyond the document itself (built once per process)."""
     k = C("kind")
     amt = C("amount")
     act = C("action_norm")
@@ -240,14 +256,10 @@ def _row_local_legs() -> Column:
         .when(act == "forfeit", legs(leg(1, "326", "D", amt), leg(1, "679", "C", amt)))
     )
     kept = C("kept")
-    compound = F.transform(kept, lambda x: F.struct(
-        F.lit(1).alias("step"), x["account_code"].alias("account_code"),
-        F.when(x["side"] == "debit", x["amount"]).otherwise(F.lit(0)).cast(MONEY).alias("debit"),
-        F.when(x["side"] == "credit", x["amount"]).otherwise(F.lit(0)).cast(MONEY).alias("credit")))
-    opening = F.transform(kept, lambda x: F.struct(
-        F.lit(1).alias("step"), x["account_code"].alias("account_code"),
-        F.when(_opening_is_debit(x), x["amount"]).otherwise(F.lit(0)).cast(MONEY).alias("debit"),
-        F.when(~_opening_is_debit(x), x["amount"]).otherwise(F.lit(0)).cast(MONEY).alias("credit")))
+    compound = F.transform(kept, lambda x: signed_leg(
+        1, x["account_code"], F.when(x["side"] == "debit", x["amount"]).otherwise(-x["amount"])))
+    opening = F.transform(kept, lambda x: signed_leg(
+        1, x["account_code"], F.when(_opening_is_debit(x), x["amount"]).otherwise(-x["amount"])))
     return (F.when(k == "advance", advance).when(k == "deposit", deposit)
             .when(k == "compound", compound).when(k == "opening", opening).otherwise(expr))
 

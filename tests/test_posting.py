@@ -1,5 +1,6 @@
 """Posting rules: golden entries, rejects, and batch invariants."""
 
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -130,12 +131,12 @@ def test_every_kind_contract_is_a_slice_of_document_posting(spark, sf001, tmp_pa
     parts = [jobs.post_sale, jobs.post_purchase, jobs.post_simple, jobs.post_compound, jobs.post_opening,
              jobs.post_doubtful, jobs.post_notes, jobs.post_securities, jobs.post_memo, jobs.post_accruals,
              jobs.post_long_term_debt, jobs.post_advance, jobs.post_deposit, jobs.post_asset_disposal]
-    union = parts[0](spark, sf001)
-    for p in parts[1:]:
-        union = union.unionByName(p(spark, sf001))
-    stock = all_lines.filter(F.col("voucher_id").startswith("stock_count:"))
-    assert union.unionByName(stock).exceptAll(all_lines).count() == 0
-    assert all_lines.exceptAll(union.unionByName(stock)).count() == 0
+    got = Counter()
+    for p in parts:
+        got.update(tuple(r) for r in p(spark, sf001).collect())
+    whole = Counter(tuple(r) for r in all_lines.collect())
+    stock = Counter({k: n for k, n in whole.items() if k[2].startswith("stock_count:")})
+    assert got + stock == whole
 
 
 def test_balance_sheet_ratios_golden(spark):
