@@ -13,6 +13,7 @@ from sparkledger.constants import CHECKLIST_STEPS, REFLECTION_ACCOUNTS, REFLECTI
 from sparkledger.functions.codes import account_class, main_code
 from sparkledger.functions.money import MONEY, SUM_MONEY, total
 from sparkledger.operators.legs import expand_legs, leg, legs
+from sparkledger.session import checkpointed
 from sparkledger.sources.journal import as_of_filter
 
 LINE_COLUMNS = ("entity_id", "account_code", "debit", "credit")
@@ -123,9 +124,11 @@ def period_close(journal: DataFrame, as_of: str, tax_rate: str = TAX_RATE) -> Da
     """All closing lines with their stage ('reflect', 'income', 'result').
 
     An entity whose class 6 balances are all zero after reflection gets no
-    lines at all, so closing an already closed journal posts nothing.
+    lines at all, so closing an already closed journal posts nothing. The
+    balance aggregate (entities × codes) is checkpointed once and every
+    stage is derived from it.
     """
-    bal = closing_balances(journal, as_of).persist()
+    bal = checkpointed(closing_balances(journal, as_of))
     refl = cost_reflection_lines(bal)
     income = _income_after_reflection(bal, refl)
     closing = income.select("entity_id").distinct()

@@ -367,9 +367,15 @@ def post_stock_counts(valid: DataFrame, journal: DataFrame) -> DataFrame:
     return _lines(d.withColumn("legs", arr))
 
 
-def post_documents(docs: DataFrame, assets: DataFrame, journal: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate and post a document batch; returns (lines, rejects)."""
-    v = validate_documents(docs, assets)
+def post_documents(docs: DataFrame, assets: DataFrame, journal: DataFrame,
+                   validated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Validate and post a document batch; returns (lines, rejects).
+
+    ``validated`` may carry the output of ``validate_documents`` computed
+    (and materialised) by the caller, so a job that writes several outputs
+    validates each document once.
+    """
+    v = validate_documents(docs, assets) if validated is None else validated
     valid = v.filter(C("reason").isNull())
     lines = (post_row_local(valid)
              .unionByName(post_asset_sales(valid, assets, journal))
@@ -400,10 +406,13 @@ def high_cost_sales(docs: DataFrame, ratio: str = "1.5") -> DataFrame:
 def audit_events(docs: DataFrame, rejects: DataFrame) -> DataFrame:
     """One POST or REJECT event per distinct document, logged at its received_at."""
     d = docs.dropDuplicates(["doc_id"]).select("doc_id", "entity_id", "kind", "received_at")
-    r = rejects.select("doc_id", "reason")
-    out = d.join(r, "doc_id", "left")
+    return audit_events_of(d.join(rejects.select("doc_id", "reason"), "doc_id", "left"))
+
+
+def audit_events_of(validated: DataFrame) -> DataFrame:
+    """Audit events from documents that carry their ``reason`` (null when posted)."""
     action = F.when(C("reason").isNull(), "POST").otherwise("REJECT")
     details = F.when(C("reason").isNull(), F.format_string("posted %s document %s", C("kind"), C("doc_id"))) \
         .otherwise(F.format_string("rejected %s document %s: %s", C("kind"), C("doc_id"), C("reason")))
-    return out.select("entity_id", "doc_id", action.alias("action"), details.alias("details"),
-                      C("received_at").alias("logged_at"))
+    return validated.select("entity_id", "doc_id", action.alias("action"), details.alias("details"),
+                            C("received_at").alias("logged_at"))

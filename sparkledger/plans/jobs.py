@@ -17,7 +17,7 @@ from sparkledger.functions.text import fold_turkish
 from sparkledger.operators import assets as assets_ops
 from sparkledger.operators import closing, fifo, posting, reconcile, vat
 from sparkledger.plans import analytics, reports
-from sparkledger.session import output_dir
+from sparkledger.session import checkpointed, output_dir
 from sparkledger.sources import chart as chart_ops
 from sparkledger.sources import counterparties, fx, sinks
 from sparkledger.sources import journal as journal_ops
@@ -363,11 +363,15 @@ def document_rejects(spark: SparkSession, base: str) -> DataFrame:
 def document_posting(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Validate and post every document; write lines, rejects and audit events, once per doc_id."""
     docs = _docs(spark, base)
-    lines, rejects = posting.post_documents(docs, _t(spark, base, "fixed_assets"), _journal(spark, base))
+    assets = _t(spark, base, "fixed_assets")
+    # Each document is validated and posted once; every sink reads the checkpointed copies.
+    validated = checkpointed(posting.validate_documents(docs, assets))
+    lines, rejects = posting.post_documents(docs, assets, _journal(spark, base), validated)
+    lines = checkpointed(lines)
     root = output_dir(spark, "document_posting", out_dir)
     sinks.append_new(lines, sinks.sub(root, "lines"), ["doc_id"])
     sinks.append_new(rejects, sinks.sub(root, "rejects"), ["doc_id"])
-    sinks.append_new(posting.audit_events(docs, rejects), sinks.sub(root, "audit"), ["doc_id"])
+    sinks.append_new(posting.audit_events_of(validated), sinks.sub(root, "audit"), ["doc_id"])
     sinks.replace(posting.high_cost_sales(docs), sinks.sub(root, "warnings"))
     return lines
 

@@ -53,6 +53,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise df in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed it,
+    unlike a cached or locally checkpointed copy.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """Folder a job writes to: the caller's, or ``<checkpoint dir>/sparkledger/<job>``."""
     if out_dir:

@@ -1,4 +1,4 @@
-"""Report export: seven layouts per entity, written as CSV folders with a header."""
+"""Report export: seven layouts covering every entity, each written as a CSV folder with a header."""
 
 from __future__ import annotations
 
@@ -7,20 +7,35 @@ from pyspark.sql import functions as F
 
 from sparkledger.constants import ADVANCE_ACCOUNTS, VAT_ACCOUNTS
 from sparkledger.functions.codes import main_code
+from sparkledger.functions.money import SUM_MONEY, total
 from sparkledger.operators.assets import asset_register
-from sparkledger.plans import reports
-from sparkledger.plans.balances import account_balances
-from sparkledger.session import bounded_broadcast
+from sparkledger.session import bounded_broadcast, checkpointed
 from sparkledger.sources import sinks
 from sparkledger.sources.chart import chart_names
 
 
-def export_layouts(journal: DataFrame, accounts: DataFrame, assets: DataFrame) -> dict[str, DataFrame]:
-    """The seven layouts, each with an entity_id column."""
+def _balances(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per entity and code: totals, balance, line count and chart name, written once.
+
+    This aggregate is small (entities × codes), so the five balance layouts
+    and the manifest read it instead of rescanning the journal.
+    """
     names = bounded_broadcast(chart_names(accounts))
-    bal = account_balances(journal).join(names, "account_code", "left")
+    agg = journal.groupBy("entity_id", "account_code").agg(
+        total("debit").alias("debit_total"), total("credit").alias("credit_total"),
+        F.count(F.lit(1)).alias("line_count"))
+    bal = agg.withColumn("balance", (F.col("debit_total") - F.col("credit_total")).cast(SUM_MONEY))
+    return checkpointed(bal.join(names, "account_code", "left"))
+
+
+def export_layouts(journal: DataFrame, accounts: DataFrame, assets: DataFrame,
+                   bal: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven layouts, each with an entity_id column."""
+    bal = _balances(journal, accounts) if bal is None else bal
+    side = F.when(F.col("balance") > 0, "debit").when(F.col("balance") < 0, "credit").otherwise("zero")
     return {
-        "trial_balance": reports.trial_balance(journal, accounts),
+        "trial_balance": bal.select("entity_id", "account_code", "name", "debit_total", "credit_total", "balance",
+                                    side.alias("side")),
         "balances": bal.select("entity_id", "account_code", "name", "balance"),
         "vat": bal.filter(F.col("account_code").isin(*VAT_ACCOUNTS)).select(
             "entity_id", "account_code", "name", F.col("debit_total").alias("debit"),
@@ -36,17 +51,29 @@ def export_layouts(journal: DataFrame, accounts: DataFrame, assets: DataFrame) -
 
 
 def report_export(journal: DataFrame, accounts: DataFrame, assets: DataFrame, out_root: str) -> DataFrame:
-    """Write every layout to ``<out_root>/<layout>/entity_id=<id>/`` as CSV with a header and
-    return a manifest of rows per entity and layout, counted from the written files."""
-    spark = journal.sparkSession
-    manifests = []
-    for layout, df in export_layouts(journal, accounts, assets).items():
-        path = sinks.sub(out_root, layout)
-        sinks.replace(df, path, partition_by=["entity_id"], fmt="csv", header=True)
-        written = spark.read.option("header", "true").csv(path)
-        manifests.append(written.groupBy(F.col("entity_id").cast("long").alias("entity_id")).agg(
-            F.count(F.lit(1)).alias("row_count")).withColumn("layout", F.lit(layout)))
-    out = manifests[0]
-    for m in manifests[1:]:
+    """Write every layout to ``<out_root>/<layout>/`` as CSV with a header and return a
+    manifest of rows per entity and layout.
+
+    Each layout is one folder whose rows carry entity_id, so a reader selects
+    an entity with a filter; one folder per entity would cost a commit per
+    entity and layout.
+
+    Row counts come from the balance aggregate (one row per code, and the
+    line count for the journal layout) and from the asset table, so the
+    written files are never read back.
+    """
+    bal = _balances(journal, accounts)
+    layouts = export_layouts(journal, accounts, assets, bal)
+    for layout, df in layouts.items():
+        sinks.replace(df, sinks.sub(out_root, layout), fmt="csv", header=True)
+
+    def per_entity(df: DataFrame, layout: str, rows=F.count(F.lit(1))) -> DataFrame:
+        return df.groupBy("entity_id").agg(rows.cast("long").alias("row_count")).withColumn("layout", F.lit(layout))
+
+    parts = [per_entity(layouts[name], name) for name in ("trial_balance", "balances", "vat", "inventory", "advances")]
+    parts.append(per_entity(assets, "assets"))
+    parts.append(per_entity(bal, "journal", F.sum("line_count")))
+    out = parts[0]
+    for m in parts[1:]:
         out = out.unionByName(m)
     return out.select("entity_id", "layout", "row_count")

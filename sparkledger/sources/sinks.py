@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkledger.session import checkpointed
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -40,9 +42,9 @@ def append_new(df: DataFrame, path: str, keys, partition_by=None) -> DataFrame:
     spark = df.sparkSession
     if exists(spark, path):
         have = spark.read.parquet(path).select(*keys).distinct()
-        new = df.join(have, list(keys), "left_anti").checkpoint()
+        new = checkpointed(df.join(have, list(keys), "left_anti"))
     else:
-        new = df.checkpoint()
+        new = checkpointed(df)
     w = new.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
