@@ -4,9 +4,9 @@ Changes apply in ``seq`` order. A record belongs to the entity of its latest
 insert; an insert creates or replaces it, an update from the same entity
 replaces every non-key field of a live record, a delete from the same entity
 removes it. Updates and deletes from other entities, or for absent ids, do
-nothing. Only the latest insert and the same-entity changes after it can
-affect the result, so the master is three keyed aggregates, no sequential
-replay.
+nothing. So a record is live when no same-entity delete follows its latest
+insert, and its fields are those of the latest same-entity update after that
+insert, or of the insert itself: three keyed aggregates, no sequential replay.
 """
 
 from __future__ import annotations
@@ -23,34 +23,38 @@ def _normalised(changes: DataFrame) -> DataFrame:
 
 
 def compact_changes(changes: DataFrame) -> DataFrame:
-    """The changes that still matter: each id's latest insert, its last same-entity
-    update after it, and its first same-entity delete after it.
-
-    Applying the compacted log gives the same master as the full log, and
-    compacting is idempotent, so it doubles as the stored state of a
-    streaming merge.
+    """The changes that can still matter, whatever changes arrive later.
+
+    Everything before an id's latest insert is dropped. After it (or for an
+    id with no insert yet), only the latest update and the latest delete of
+    each entity are kept: a later-arriving insert of any entity can make
+    them effective, but never an earlier one of the same kind. Applying the
+    compacted log gives the same master as the full log, compacting twice
+    changes nothing, and the compacted log of (state + new changes) is the
+    state a streaming merge stores.
     """
     ch = _normalised(changes)
-    last_insert = ch.filter(F.col("op") == "insert").groupBy("counterparty_id").agg(
-        F.max("seq").alias("ins_seq"), F.max_by("entity_id", "seq").alias("owner"))
-    after = ch.join(last_insert, "counterparty_id", "inner").filter(
-        (F.col("seq") > F.col("ins_seq")) & (F.col("entity_id") == F.col("owner")))
-    keep_update = after.filter(F.col("op") == "update").groupBy("counterparty_id").agg(
-        F.max("seq").alias("seq"))
-    keep_delete = after.filter(F.col("op") == "delete").groupBy("counterparty_id").agg(
-        F.min("seq").alias("seq"))
-    keep_insert = last_insert.select("counterparty_id", F.col("ins_seq").alias("seq"))
-    kept = keep_insert.unionByName(keep_update).unionByName(keep_delete)
+    last_insert = ch.filter(F.col("op") == "insert").groupBy("counterparty_id").agg(F.max("seq").alias("ins_seq"))
+    tail = ch.filter(F.col("op").isin("update", "delete")).join(last_insert, "counterparty_id", "left").filter(
+        F.col("ins_seq").isNull() | (F.col("seq") > F.col("ins_seq")))
+    keep_tail = tail.groupBy("counterparty_id", "entity_id", "op").agg(F.max("seq").alias("seq"))
+    kept = last_insert.select("counterparty_id", F.col("ins_seq").alias("seq")).unionByName(
+        keep_tail.select("counterparty_id", "seq"))
     return ch.join(kept, ["counterparty_id", "seq"], "left_semi")
 
 
 def counterparty_master(changes: DataFrame) -> DataFrame:
     """Live records with the fields of their last effective insert or update."""
     ch = compact_changes(changes)
-    per_id = ch.groupBy("counterparty_id").agg(
+    rec = F.struct("entity_id", *FIELDS, F.col("seq").alias("last_seq"))
+    inserts = ch.filter(F.col("op") == "insert").select(
+        "counterparty_id", F.col("entity_id").alias("owner"), F.col("seq").alias("ins_seq"), rec.alias("ins"))
+    after = ch.filter(F.col("op").isin("update", "delete")).join(
+        inserts.select("counterparty_id", "owner", "ins_seq"), "counterparty_id", "inner").filter(
+        (F.col("entity_id") == F.col("owner")) & (F.col("seq") > F.col("ins_seq")))
+    per_id = after.groupBy("counterparty_id").agg(
         F.max(F.col("op") == "delete").alias("deleted"),
-        F.max_by(F.struct("entity_id", *FIELDS, F.col("seq").alias("last_seq")),
-                 F.when(F.col("op") != "delete", F.col("seq"))).alias("rec"),
-    )
-    return per_id.filter(~F.col("deleted")).select(
-        "counterparty_id", *[F.col(f"rec.{c}").alias(c) for c in ("entity_id", *FIELDS, "last_seq")])
+        F.max_by(F.when(F.col("op") == "update", rec), F.when(F.col("op") == "update", F.col("seq"))).alias("upd"))
+    live = inserts.join(per_id, "counterparty_id", "left").filter(~F.coalesce(F.col("deleted"), F.lit(False)))
+    latest = F.coalesce(F.col("upd"), F.col("ins"))
+    return live.select("counterparty_id", *[latest[c].alias(c) for c in ("entity_id", *FIELDS, "last_seq")])

@@ -57,6 +57,13 @@ def trial_balance_stream(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def stream_trial_balance(spark: SparkSession, base: str, out_dir: str | None = None,
                          max_files: int | None = None) -> DataFrame:
+    """Trial balance totals kept current from the line stream in update mode.
+
+    Lines stream in and join the header table; a line counts once however
+    late it is posted. A line whose header is not yet in the table finds no
+    entity; feeds where lines can precede their headers go through
+    ``stream_ledger_ingest`` first.
+    """
     root = _root(spark, "stream_trial_balance", base, out_dir)
     log = sinks.sub(root, "updates")
     agg = trial_balance_stream(read_stream(spark, base, "ledger_lines", max_files),
