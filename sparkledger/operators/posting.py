@@ -36,6 +36,8 @@ ACCOUNT_FIELDS = (
     "stock_account", "purchase_account", "security_account",
 )
 
+LINES_TYPE = "array<struct<account_code:string,side:string,amount:decimal(18,2)>>"
+
 LINE_COLUMNS = ("entity_id", "doc_id", "voucher_id", "line_no", "posted_at", "account_code", "debit", "credit")
 
 # Reasons, in the order they are checked.
@@ -85,7 +87,11 @@ def _prepared_columns() -> tuple[dict, dict]:
 
 
 def _kept_elements(lines: Column) -> Column:
-    """Array elements with an account and a positive amount, canonical code, side and rounded amount."""
+    """Array elements with an account and a positive amount, canonical code, side and rounded amount.
+
+    A missing array counts as empty, so a compound entry without lines is one-sided.
+    """
+    lines = F.coalesce(lines, F.array().cast(LINES_TYPE))
     kept = F.filter(lines, lambda x: blank_to_null(x["account_code"]).isNotNull() & (x["amount"] > 0))
     return F.transform(kept, lambda x: F.struct(
         canonical_code(x["account_code"]).alias("account_code"),

@@ -100,12 +100,13 @@ def test_rejects_one_reason_each(spark):
          "credit": D(2)},
         {"doc_id": "j", "kind": "advance", "action": "deliver", "amount": D(500), "net": D(100), "vat_rate": 20},
         {"doc_id": "k", "kind": "compound", "lines": [("100", "dr", D(1)), ("600", "credit", D(1))]},
+        {"doc_id": "l", "kind": "compound", "lines": None},
     ])
     got = {r.doc_id: r.reason for r in v.select("doc_id", "reason").collect()}
     assert got == {"a": "bad_vat_rate", "b": "non_positive_amount", "c": "negative_cost",
                    "d": "renewal_below_amount", "e": "unknown_kind", "f": "missing_account",
                    "g": "unknown_action", "h": "one_sided", "i": "imbalance", "j": "delivery_below_advance",
-                   "k": "bad_side"}
+                   "k": "bad_side", "l": "one_sided"}
 
 
 def test_document_posting_invariants(spark, sf001, tmp_path):
