@@ -7,13 +7,30 @@ runs over the raw tables registered as views under their names.
 from __future__ import annotations
 
 import os
+import re
 
 _HERE = os.path.dirname(__file__)
 
 
+def _body(text: str) -> str:
+    """A statement without its comment lines, for use inside another statement."""
+    return "\n".join(ln for ln in text.splitlines() if not ln.lstrip().startswith("--"))
+
+
 def sql_file(rel: str) -> str:
+    """A statement file, with each ``{{name}}`` replaced by the statement of ``name``.
+
+    Names resolve to ``plans/sql/parts/<name>.sql`` or, failing that, to
+    ``plans/sql/<name>.sql``, so shared parts are written once.
+    """
     with open(os.path.join(_HERE, rel), encoding="utf-8") as f:
-        return f.read()
+        text = f.read()
+    for name in re.findall(r"\{\{(\w+)\}\}", text):
+        part = os.path.join("plans/sql/parts", f"{name}.sql")
+        if not os.path.exists(os.path.join(_HERE, part)):
+            part = os.path.join("plans/sql", f"{name}.sql")
+        text = text.replace("{{%s}}" % name, _body(sql_file(part)))
+    return text
 
 
 def all_sql() -> dict[str, str]:
