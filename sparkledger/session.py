@@ -54,13 +54,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise df in the shared checkpoint folder and cut its lineage.
+    """Materialise df as a Parquet table in the shared checkpoint folder and read it back.
 
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a cached or locally checkpointed copy.
+    The copy cuts the lineage and survives the loss of the executors that
+    computed it, unlike a cached or locally checkpointed copy; a columnar
+    table is also cheaper to write and scan than an RDD checkpoint.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = fresh_dir(spark, "staged")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:

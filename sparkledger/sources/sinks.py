@@ -2,7 +2,7 @@
 
 Parquet has no transactions here, so every writer is idempotent by key:
 ``append_new`` adds only rows whose key is not yet in the sink, and
-``replace`` rewrites a folder the job owns. Neither ever writes into a
+``replace`` rewrites a folder the job owns. ``replace`` never writes into a
 folder that the same plan reads.
 """
 
@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkledger.session import checkpointed
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,23 +32,22 @@ def replace(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet", h
         w.parquet(path)
 
 
-def append_new(df: DataFrame, path: str, keys, partition_by=None) -> DataFrame:
-    """Append the rows of df whose key is not in the sink yet; returns the rows appended.
+def append_new(df: DataFrame, path: str, keys, partition_by=None) -> None:
+    """Append the rows of df whose key is not in the sink yet.
 
-    The new rows are checkpointed first, which materialises them before the
-    sink is touched, so the anti join never reads files the append writes.
+    The sink's files are listed when the anti join is planned, before the
+    append commits, so the join never reads the files this append writes
+    and a retried task sees the same input.
     """
     spark = df.sparkSession
+    new = df
     if exists(spark, path):
         have = spark.read.parquet(path).select(*keys).distinct()
-        new = checkpointed(df.join(have, list(keys), "left_anti"))
-    else:
-        new = checkpointed(df)
+        new = df.join(have, list(keys), "left_anti")
     w = new.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return new
 
 
 def sub(path: str, *parts: str) -> str:

@@ -26,11 +26,18 @@ from sparkledger.streaming.sinks import latest_by_key, latest_version, read_batc
 CASH_ACCOUNTS = ("100", "102")
 
 
+# Version of the state and sink layout the streams keep. A change to what a
+# stream stores bumps it, so a query never resumes from state written under
+# other rules.
+STATE_VERSION = 2
+
+
 def _root(spark: SparkSession, job: str, base: str, out_dir: str | None) -> str:
+    """Folder of a stream's checkpoint and sinks: the caller's, or one per input folder and state version."""
     if out_dir:
         return out_dir
     tag = hashlib.sha1(base.encode()).hexdigest()[:12]
-    return sinks.sub(output_dir(spark, job), tag)
+    return sinks.sub(output_dir(spark, job), f"v{STATE_VERSION}", tag)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, timeout: int | None = None):
