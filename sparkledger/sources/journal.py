@@ -8,7 +8,8 @@ Plan shape: headers and lines are both hash-partitioned on ``voucher_id``
 for the join, and the duplicate-line removal runs on that same partitioning
 (its keys contain ``voucher_id``), so the journal costs one shuffle of each
 side. Copies of a line always share their voucher, so deduplicating on
-(voucher_id, line_id) equals deduplicating on line_id.
+(voucher_id, line_id) equals deduplicating on line_id. Duplicates go before
+the join, so report filters on header columns are pushed into the scan.
 """
 
 from __future__ import annotations
@@ -50,9 +51,16 @@ def clean_headers(vouchers: DataFrame) -> DataFrame:
 
 
 def build_journal(vouchers: DataFrame, lines: DataFrame, header_cols=HEADER_COLUMNS) -> DataFrame:
-    """Inner-join lines to headers, drop repeated lines, canonical codes, zero-filled amounts."""
+    """Drop repeated lines, then inner-join them to headers; canonical codes, zero-filled amounts.
+
+    Lines are hash-partitioned on voucher_id once: the de-duplication on
+    (voucher_id, line_id) runs inside that partitioning and the join reuses
+    it. Because no aggregate sits above the join, filters on header columns
+    (entity, date, source) reach the header scan.
+    """
     heads = clean_headers(vouchers).select(*header_cols)
-    return clean_lines(lines).join(heads, "voucher_id", "inner").dropDuplicates(["voucher_id", "line_id"])
+    unique_lines = clean_lines(lines).repartition("voucher_id").dropDuplicates(["voucher_id", "line_id"])
+    return unique_lines.join(heads, "voucher_id", "inner")
 
 
 def orphan_lines(vouchers: DataFrame, lines: DataFrame) -> DataFrame:
