@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.codes import canonical_code
 from sparkledger.functions.money import SUM_MONEY, total
+from sparkledger.session import bounded_broadcast
 
 KEYS = ["submission_id", "side", "account_code"]
 
@@ -25,7 +26,7 @@ def expected_entries(answer_keys: DataFrame) -> DataFrame:
 def _known_submissions(submissions: DataFrame, expected: DataFrame):
     scen = expected.select("scenario_id").distinct()
     subs = submissions.dropDuplicates(["submission_id", "line_no"])
-    known = subs.join(F.broadcast(scen), "scenario_id", "left_semi")
+    known = subs.join(bounded_broadcast(scen), "scenario_id", "left_semi")
     return known
 
 
@@ -41,7 +42,8 @@ def reconcile_entries(submissions: DataFrame, answer_keys: DataFrame) -> DataFra
     exp = expected_entries(answer_keys)
     known = _known_submissions(submissions, exp)
     heads = known.select("submission_id", "scenario_id").distinct()
-    want = heads.join(exp, "scenario_id", "inner").select(
+    # The answer keys are a fixed-size table: broadcasting them keeps a popular scenario off one task.
+    want = heads.join(bounded_broadcast(exp), "scenario_id", "inner").select(
         "submission_id", F.col("scenario_id").alias("exp_scenario"), "side", "account_code",
         F.col("amount").alias("expected"), "tolerance")
     got = submitted_totals(known)
@@ -66,7 +68,7 @@ def score_entries(submissions: DataFrame, answer_keys: DataFrame, outcomes: Data
     oks = rec.groupBy("submission_id").agg(F.count_if(F.col("status") == "ok").alias("ok_lines"))
     n_exp = exp.groupBy("scenario_id").agg(F.count(F.lit(1)).alias("n_expected"))
     s = heads.join(sums, "submission_id", "left").join(oks, "submission_id", "left").join(
-        F.broadcast(n_exp), "scenario_id", "left")
+        bounded_broadcast(n_exp), "scenario_id", "left")
     balanced = F.abs(F.coalesce("dr", F.lit(0)) - F.coalesce("cr", F.lit(0))) < F.lit(0.01)
     points = (F.when(balanced, 20).otherwise(0) + 20 * F.coalesce("ok_lines", F.lit(0))).cast("int")
     max_points = (20 * (1 + F.coalesce("n_expected", F.lit(0)))).cast("int")
@@ -80,5 +82,5 @@ def score_entries(submissions: DataFrame, answer_keys: DataFrame, outcomes: Data
 def unknown_scenario_submissions(submissions: DataFrame, answer_keys: DataFrame) -> DataFrame:
     """Submission lines whose scenario has no answer key."""
     scen = expected_entries(answer_keys).select("scenario_id").distinct()
-    return submissions.join(F.broadcast(scen), "scenario_id", "left_anti").withColumn(
+    return submissions.join(bounded_broadcast(scen), "scenario_id", "left_anti").withColumn(
         "reason", F.lit("unknown_scenario"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkledger.functions.codes import canonical_code, classify_code
+from sparkledger.session import bounded_broadcast
 
 
 def _canonical(accounts: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def chart_merge(accounts: DataFrame) -> DataFrame:
     """
     acc = _canonical(accounts)
     first = acc.agg(F.min("loaded_at").alias("first_load"))
-    tagged = acc.crossJoin(F.broadcast(first)).withColumn("is_base", F.col("loaded_at") == F.col("first_load"))
+    tagged = acc.join(F.broadcast(first), acc.loaded_at == first.first_load, "left").withColumn(
+        "is_base", F.col("first_load").isNotNull())
     per_code = tagged.groupBy("account_code").agg(
         F.max("is_base").alias("in_base"),
         F.max(~F.col("is_base")).alias("in_later"),
@@ -54,6 +56,7 @@ def chart_merge(accounts: DataFrame) -> DataFrame:
         (~F.col("in_base")).cast("int").alias("_added"),
         (F.col("in_base") & F.col("in_later")).cast("int").alias("_present"),
     )
+    # The chart is a small fixed dimension (one row per code), so the totals are a whole-table window.
     w = Window.partitionBy()
     return merged.select(
         "account_code", "name", "origin",
@@ -66,7 +69,7 @@ def account_autoregister(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     """Codes posted in the journal but absent from every chart load, with a placeholder name."""
     known = _canonical(accounts).select("account_code").distinct()
     used = journal.select("account_code").distinct()
-    return used.join(F.broadcast(known), "account_code", "left_anti").select(
+    return used.join(bounded_broadcast(known), "account_code", "left_anti").select(
         "account_code", F.concat(F.lit("Account "), F.col("account_code")).alias("name"))
 
 
