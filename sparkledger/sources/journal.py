@@ -101,9 +101,11 @@ def ledger_load(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     lines = read_table(spark, base, "ledger_lines")
     journal_path = os.path.join(out_dir, "journal")
     quarantine_path = os.path.join(out_dir, "quarantine")
+    # No repartition by entity: one entity may hold a third of the lines, and the join's
+    # voucher partitioning already spreads them. Each task writes one file per fiscal year,
+    # sorted by entity and date so file statistics prune entity and date filters.
     (ledger_rows(vouchers, lines)
-     .repartition("fiscal_year", "entity_id")
-     .sortWithinPartitions("entity_id", "posted_at", "voucher_id", "line_id")
+     .sortWithinPartitions("fiscal_year", "entity_id", "posted_at", "voucher_id", "line_id")
      .write.mode("overwrite").partitionBy("fiscal_year").parquet(journal_path))
     orphan_lines(vouchers, lines).write.mode("overwrite").parquet(quarantine_path)
     return read_loaded_journal(spark, journal_path)
