@@ -127,7 +127,7 @@ def test_document_posting_invariants(spark, sf001, tmp_path):
     assert spark.read.parquet(str(tmp_path / "post" / "lines")).count() == written
 
 
-def test_every_kind_contract_is_a_slice_of_document_posting(spark, sf001, tmp_path):
+def test_every_rule_family_is_a_slice_of_document_posting(spark, sf001, tmp_path):
     all_lines = jobs.document_posting(spark, sf001, out_dir=str(tmp_path / "p"))
     parts = [jobs.post_sale, jobs.post_purchase, jobs.post_simple, jobs.post_compound, jobs.post_opening,
              jobs.post_doubtful, jobs.post_notes, jobs.post_securities, jobs.post_memo, jobs.post_accruals,
