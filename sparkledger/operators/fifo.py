@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.operators.windows import asof_lookup, running_sums
+from sparkledger.session import checkpointed
 
 KEYS = ("entity_id", "product")
 POS = "decimal(22,4)"
@@ -29,20 +30,33 @@ def normalise_moves(moves: DataFrame) -> DataFrame:
     ).filter(F.col("quantity") != 0)
 
 
-def _positions(moves: DataFrame, direction: str) -> DataFrame:
-    d = moves.filter(F.col("direction") == direction).withColumn("_one", F.lit(1)).withColumn(
+def move_positions(moves: DataFrame, stage: bool = True) -> DataFrame:
+    """Lots and issues with their FIFO rank and quantity interval [start, end) per (entity, product).
+
+    Both directions are ranked in one pass (direction is part of the key).
+    With ``stage`` the result is written once to the shared checkpoint
+    folder, so the several lookups built on it scan that table instead of
+    recomputing the running sums.
+    """
+    m = normalise_moves(moves).filter(F.col("direction").isin("in", "out"))
+    d = m.withColumn("_one", F.lit(1)).withColumn(
         "_value", (F.col("quantity") * F.coalesce(F.col("unit_price"), F.lit(0))).cast(VAL))
-    r = running_sums(d, KEYS, F.to_date("moved_at"), ["moved_at", "move_id"], ["_one", "quantity", "_value"])
-    return (r.withColumn("rank", F.col("_one_run").cast("int"))
-            .withColumn("end", F.col("quantity_run").cast(POS))
-            .withColumn("start", (F.col("quantity_run") - F.col("quantity")).cast(POS))
-            .withColumn("cost_before", (F.col("_value_run") - F.col("_value")).cast(VAL))
-            .drop("_one", "_value", "_one_run", "quantity_run", "_value_run"))
+    r = running_sums(d, (*KEYS, "direction"), F.to_date("moved_at"), ["moved_at", "move_id"], ["_one", "quantity", "_value"])
+    out = (r.withColumn("rank", F.col("_one_run").cast("int"))
+           .withColumn("end", F.col("quantity_run").cast(POS))
+           .withColumn("start", (F.col("quantity_run") - F.col("quantity")).cast(POS))
+           .withColumn("cost_before", (F.col("_value_run") - F.col("_value")).cast(VAL))
+           .drop("_one", "_value", "_one_run", "quantity_run", "_value_run"))
+    return checkpointed(out) if stage else out
+
+
+def _positions(moves: DataFrame, direction: str) -> DataFrame:
+    return move_positions(moves, stage=False).filter(F.col("direction") == direction)
 
 
 def stock_lots_fifo_order(moves: DataFrame) -> DataFrame:
     """Purchase lots per entity and product, oldest first, with FIFO rank and value."""
-    lots = _positions(normalise_moves(moves), "in")
+    lots = _positions(moves, "in")
     return lots.select(
         "move_id", "entity_id", "product", "moved_at", "quantity", "unit_price",
         F.round(F.col("quantity") * F.col("unit_price"), 2).cast("decimal(28,2)").alias("lot_value"),
@@ -68,21 +82,23 @@ def _lot_totals(lots: DataFrame) -> DataFrame:
 
 def fifo_costing(moves: DataFrame) -> DataFrame:
     """Per issue: matched quantity, shortfall, FIFO cost and whether a later lot was used."""
-    m = normalise_moves(moves)
-    lots = _positions(m, "in")
-    issues = _positions(m, "out").join(_lot_totals(lots), list(KEYS), "left")
+    pos = move_positions(moves)
+    lots = pos.filter(F.col("direction") == "in")
+    issues = pos.filter(F.col("direction") == "out").join(_lot_totals(lots), list(KEYS), "left")
     lt = F.coalesce(F.col("lot_total"), F.lit(0))
     issues = issues.withColumn("x1", F.least("start", lt).cast(POS)).withColumn("x2", F.least("end", lt).cast(POS))
     probes = issues.select(F.concat(F.lit("s:"), F.col("move_id").cast("string")).alias("probe_id"), *KEYS,
                            F.col("x1").alias("x")).unionByName(
         issues.select(F.concat(F.lit("e:"), F.col("move_id").cast("string")).alias("probe_id"), *KEYS,
                       F.col("x2").alias("x")))
-    f = _cost_at(probes, lots)
-    f1 = f.filter(F.col("probe_id").startswith("s:")).select(
-        F.substring("probe_id", 3, 40).cast("long").alias("move_id"), F.col("f").alias("f1"))
-    f2 = f.filter(F.col("probe_id").startswith("e:")).select(
-        F.substring("probe_id", 3, 40).cast("long").alias("move_id"), F.col("f").alias("f2"), "lot_moved_at")
-    out = issues.join(f1, "move_id", "left").join(f2, "move_id", "left")
+    f = _cost_at(probes, lots).select(
+        F.substring("probe_id", 3, 40).cast("long").alias("move_id"), F.substring("probe_id", 1, 1).alias("end_kind"),
+        "f", "lot_moved_at")
+    at_end = F.col("end_kind") == "e"
+    ends = f.groupBy("move_id").agg(
+        F.max(F.when(~at_end, F.col("f"))).alias("f1"), F.max(F.when(at_end, F.col("f"))).alias("f2"),
+        F.max(F.when(at_end, F.col("lot_moved_at"))).alias("lot_moved_at"))
+    out = issues.join(ends, "move_id", "left")
     matched = (F.col("x2") - F.col("x1")).cast("decimal(18,4)")
     return out.select(
         "move_id", "entity_id", "product", "quantity",
@@ -95,13 +111,13 @@ def fifo_costing(moves: DataFrame) -> DataFrame:
 
 def fifo_stock_valuation(moves: DataFrame) -> DataFrame:
     """Remaining quantity and FIFO value per entity and product with at least one lot."""
-    m = normalise_moves(moves)
-    lots = _positions(m, "in")
+    pos = move_positions(moves)
+    lots = pos.filter(F.col("direction") == "in")
     lot_tot = lots.groupBy(*KEYS).agg(
         F.sum("quantity").cast("decimal(28,4)").alias("lot_qty"),
         F.max("end").alias("lot_total"),
         F.sum((F.col("quantity") * F.coalesce(F.col("unit_price"), F.lit(0))).cast(VAL)).cast(VAL).alias("lot_value"))
-    issued = m.filter(F.col("direction") == "out").groupBy(*KEYS).agg(F.sum("quantity").alias("issue_total"))
+    issued = pos.filter(F.col("direction") == "out").groupBy(*KEYS).agg(F.sum("quantity").alias("issue_total"))
     v = lot_tot.join(issued, list(KEYS), "left").withColumn(
         "issued_qty", F.least(F.coalesce("issue_total", F.lit(0)), F.col("lot_total")).cast("decimal(28,4)"))
     probes = v.select(F.concat_ws("|", F.col("entity_id").cast("string"), "product").alias("probe_id"), *KEYS,
