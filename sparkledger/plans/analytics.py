@@ -38,42 +38,47 @@ def _ratio(num, den):
     return F.coalesce(F.round(F.try_divide(num, den), 2), F.lit(0)).cast(RATIO)
 
 
+def _indicator_columns() -> dict:
+    """Ratios, liquidity status and income figures as expressions over one row of class totals."""
+    stl = F.abs(F.col("c3"))
+    cur = _ratio(F.col("c1"), stl)
+    quick = _ratio(F.col("c1") - F.col("stock"), stl)
+    income = (-F.col("c6")).cast(SUM_MONEY)
+    expense = F.col("c7").cast(SUM_MONEY)
+    net = (income - expense).cast(SUM_MONEY)
+    div = F.when(income == 0, F.lit(1)).otherwise(income)
+    secure = (cur >= F.lit(SECURE_CURRENT_RATIO).cast(RATIO)) & (quick >= F.lit(SECURE_QUICK_RATIO).cast(RATIO))
+    return {
+        "current_ratio": cur,
+        "quick_ratio": quick,
+        "debt_to_equity": _ratio(stl, F.abs(F.col("c5"))),
+        "status": F.when(secure, "secure").otherwise("review"),
+        "working_capital": (F.col("c1") + F.col("c3")).cast(SUM_MONEY),
+        "income": income,
+        "expense": expense,
+        "net": net,
+        "margin": F.round(net * 100 / div, 2).cast("decimal(30,2)"),
+    }
+
+
+def _indicators(journal: DataFrame, names) -> DataFrame:
+    cols = _indicator_columns()
+    return _class_nets(journal).select("entity_id", *[cols[n].alias(n) for n in names])
+
+
 def financial_ratios(journal: DataFrame) -> DataFrame:
     """Current, quick and debt-to-equity ratios; 0 when the divisor is 0."""
-    n = _class_nets(journal)
-    stl = F.abs(F.col("c3"))
-    return n.select(
-        "entity_id",
-        _ratio(F.col("c1"), stl).alias("current_ratio"),
-        _ratio(F.col("c1") - F.col("stock"), stl).alias("quick_ratio"),
-        _ratio(stl, F.abs(F.col("c5"))).alias("debt_to_equity"),
-    )
+    return _indicators(journal, ("current_ratio", "quick_ratio", "debt_to_equity"))
 
 
 def liquidity_status(journal: DataFrame) -> DataFrame:
     """'secure' when the rounded current ratio ≥ 1.5 and quick ratio ≥ 1.0; working capital."""
-    n = _class_nets(journal)
-    stl = F.abs(F.col("c3"))
-    cur = _ratio(F.col("c1"), stl)
-    quick = _ratio(F.col("c1") - F.col("stock"), stl)
-    return n.select(
-        "entity_id", cur.alias("current_ratio"), quick.alias("quick_ratio"),
-        F.when((cur >= F.lit(SECURE_CURRENT_RATIO).cast(RATIO)) & (quick >= F.lit(SECURE_QUICK_RATIO).cast(RATIO)),
-               "secure").otherwise("review").alias("status"),
-        (F.col("c1") + F.col("c3")).cast(SUM_MONEY).alias("working_capital"),
-    )
+    return _indicators(journal, ("current_ratio", "quick_ratio", "status", "working_capital"))
 
 
 def income_vs_expense(journal: DataFrame) -> DataFrame:
     """Class 6 income, class 7 expense, net and margin (divisor 1 when income is 0)."""
-    n = _class_nets(journal)
-    income = (-F.col("c6")).cast(SUM_MONEY)
-    expense = F.col("c7").cast(SUM_MONEY)
-    net = (income - expense).cast(SUM_MONEY)
-    div = F.when(income == 0, F.lit(1)).otherwise(income)
-    return n.select(
-        "entity_id", income.alias("income"), expense.alias("expense"), net.alias("net"),
-        F.round(net * 100 / div, 2).cast("decimal(30,2)").alias("margin"))
+    return _indicators(journal, ("income", "expense", "net", "margin"))
 
 
 def monthly_sales(journal: DataFrame, sales_account: str = "600") -> DataFrame:
@@ -176,12 +181,15 @@ def counterparty_balances(journal: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def entity_dashboard(journal: DataFrame, counts: DataFrame) -> DataFrame:
-    """One row per entity with lines: ratios, status, income and expense, forecast and counts."""
-    r = financial_ratios(journal)
-    s = liquidity_status(journal).select("entity_id", "status")
-    ie = income_vs_expense(journal).select("entity_id", "income", "expense", "margin")
+    """One row per entity with lines: ratios, status, income and expense, forecast and counts.
+
+    Ratios, status and income come from one aggregate of class totals; the
+    forecast and the counts are joined to it by entity.
+    """
+    ind = _indicators(journal, ("current_ratio", "quick_ratio", "debt_to_equity", "status", "income", "expense",
+                                "margin"))
     fc = sales_forecast(journal).select("entity_id", "forecast")
-    out = r.join(s, "entity_id").join(ie, "entity_id").join(fc, "entity_id").join(counts, "entity_id", "left")
+    out = ind.join(fc, "entity_id").join(counts, "entity_id", "left")
     return out.select(
         "entity_id", "current_ratio", "quick_ratio", "debt_to_equity", "status", "income", "expense", "margin",
         "forecast",
