@@ -226,7 +226,9 @@ def close_tax_and_result(spark: SparkSession, base: str, as_of: str = CLOSE_AS_O
 
 def period_close(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Close every entity at as_of; write the closing vouchers and one audit event per closed entity."""
-    lines = closing.period_close(_journal(spark, base), as_of)
+    # The closing lines are few (entities × accounts); staging them once lets the line sink, the
+    # audit events and the returned rows share one evaluation of the staged close.
+    lines = checkpointed(closing.period_close(_journal(spark, base), as_of))
     dated = lines.select(
         "*", F.format_string("close:%d:%s:%s", F.col("entity_id"), F.lit(as_of), F.col("stage")).alias("voucher_id"),
         F.lit(as_of).cast("timestamp").alias("posted_at"))
