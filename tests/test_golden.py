@@ -168,3 +168,13 @@ def test_counterparty_master_equals_a_sequential_replay(spark):
     df = df.withColumn("changed_at", F.lit(datetime(2024, 1, 1)))
     got = {r.counterparty_id: (r.entity_id, r.name, r.last_seq) for r in counterparty_master(df).collect()}
     assert got == _replay(changes)
+
+
+def test_text_search_lowers_by_unicode_rules(spark):
+    from sparkledger.plans.analytics import text_search
+    t = datetime(2024, 1, 1)
+    # Made-up audit rows: plain capitals match, the dotted capital I does not.
+    rows = [(1, 1, "POST", "KIRA odemesi", t), (2, 1, "POST", "KİRA odemesi", t), (3, None, "kira", None, t),
+            (4, 1, "POST", None, t)]
+    log = spark.createDataFrame(rows, SCHEMAS["audit_log"])
+    assert sorted(r.log_id for r in text_search(log, "kira").collect()) == [1, 3]
