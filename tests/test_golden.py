@@ -178,3 +178,19 @@ def test_text_search_lowers_by_unicode_rules(spark):
             (4, 1, "POST", None, t)]
     log = spark.createDataFrame(rows, SCHEMAS["audit_log"])
     assert sorted(r.log_id for r in text_search(log, "kira").collect()) == [1, 3]
+
+
+def test_second_vat_settlement_posts_nothing(spark):
+    base = [(1, 1, "2024-01-01T00:00:00", "purchase", [("153", 1000, 0), ("191", 200, 0), ("100", 0, 1200)]),
+            (2, 1, "2024-01-02T00:00:00", "sale", [("100", 600, 0), ("600", 0, 500), ("391", 0, 100)]),
+            (3, 2, "2024-01-02T00:00:00", "sale", [("100", 360, 0), ("600", 0, 300), ("391", 0, 60)])]
+    first = vat.vat_settlement(_journal(spark, base)).collect()
+    settled = base + [(10 + r.entity_id, r.entity_id, "2024-12-31T00:00:00", "vat", [])
+                      for r in {x.entity_id: x for x in first}.values()]
+    legs = {}
+    for r in first:
+        legs.setdefault(r.entity_id, []).append((r.account_code, r.debit, r.credit))
+    settled = [(v, e, at, src, legs.get(e, []) if src == "vat" else lg) for v, e, at, src, lg in settled]
+    assert vat.vat_settlement(_journal(spark, settled)).count() == 0
+    cleared = {r.entity_id: r.cleared for r in vat.vat_cleared_check(_journal(spark, settled)).collect()}
+    assert cleared == {1: True, 2: True}
