@@ -92,23 +92,40 @@ def ledger_rows(vouchers: DataFrame, lines: DataFrame) -> DataFrame:
 def ledger_load(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Load headers and lines, write the journal by fiscal year and quarantine orphan lines.
 
-    The journal is written to ``<out_dir>/journal`` partitioned by fiscal_year
-    and the orphans to ``<out_dir>/quarantine``. Both are replaced on a
-    rerun, so loading the same input twice leaves the same files. Returns
-    the written journal read back with its declared schema.
+    One left join of the de-duplicated lines to the headers feeds both
+    outputs, so the lines are read and shuffled once. The write goes to
+    ``<out_dir>/ledger`` partitioned by part and fiscal_year: the journal
+    is ``<out_dir>/ledger/part=journal`` and the orphans, with reason
+    'orphan', are ``<out_dir>/ledger/part=quarantine``. The folder is
+    replaced on a rerun, so loading the same input twice leaves the same
+    files. Returns the written journal read back with its declared schema.
+
+    No repartition by entity precedes the write: one entity may hold a
+    third of the lines, and the join's voucher partitioning already spreads
+    them. Each task writes one file per fiscal year, sorted by entity and
+    date so file statistics prune entity and date filters.
     """
     vouchers = read_table(spark, base, "ledger_vouchers")
     lines = read_table(spark, base, "ledger_lines")
-    journal_path = os.path.join(out_dir, "journal")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    # No repartition by entity: one entity may hold a third of the lines, and the join's
-    # voucher partitioning already spreads them. Each task writes one file per fiscal year,
-    # sorted by entity and date so file statistics prune entity and date filters.
-    (ledger_rows(vouchers, lines)
-     .sortWithinPartitions("fiscal_year", "entity_id", "posted_at", "voucher_id", "line_id")
-     .write.mode("overwrite").partitionBy("fiscal_year").parquet(journal_path))
-    orphan_lines(vouchers, lines).write.mode("overwrite").parquet(quarantine_path)
-    return read_loaded_journal(spark, journal_path)
+    heads = clean_headers(vouchers).select(*HEADER_COLUMNS).withColumn("_header", F.lit(True))
+    unique_lines = clean_lines(lines).repartition("voucher_id").dropDuplicates(["voucher_id", "line_id"])
+    joined = unique_lines.join(heads, "voucher_id", "left").withColumn("fiscal_year", F.year("posted_at"))
+    has_header = F.coalesce(F.col("_header"), F.lit(False))
+    rows = joined.select(
+        *LEDGER_COLUMNS,
+        F.when(has_header, F.lit(None).cast("string")).otherwise(F.lit("orphan")).alias("reason"),
+        F.when(has_header, "journal").otherwise("quarantine").alias("part"))
+    ledger_path = os.path.join(out_dir, "ledger")
+    (rows.sortWithinPartitions("part", "fiscal_year", "entity_id", "posted_at", "voucher_id", "line_id")
+     .write.mode("overwrite").partitionBy("part", "fiscal_year").parquet(ledger_path))
+    return read_loaded_journal(spark, os.path.join(ledger_path, "part=journal"))
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Orphan lines written by ``ledger_load``, with their reason."""
+    path = os.path.join(out_dir, "ledger", "part=quarantine")
+    return spark.read.parquet(path).select("line_id", "voucher_id", "account_code", "debit", "credit", "asset_id",
+                                           "reason")
 
 
 JOURNAL_SCHEMA = (

@@ -194,3 +194,17 @@ def test_second_vat_settlement_posts_nothing(spark):
     assert vat.vat_settlement(_journal(spark, settled)).count() == 0
     cleared = {r.entity_id: r.cleared for r in vat.vat_cleared_check(_journal(spark, settled)).collect()}
     assert cleared == {1: True, 2: True}
+
+
+def test_ledger_load_quarantines_orphans_once(spark, tmp_path):
+    from sparkledger.sources.journal import ledger_load, read_quarantine
+    base = tmp_path / "tables"
+    v, ln = make_journal_tables(spark, [(1, 1, "2024-03-01T00:00:00", "simple", [("100.0", 5, None), (" 600 ", None, 5)])])
+    orphan = spark.createDataFrame([(90, 99, "100", D(1), None, None)], SCHEMAS["ledger_lines"])
+    v.write.parquet(str(base / "ledger_vouchers.parquet"))
+    ln.unionByName(ln).unionByName(orphan).unionByName(orphan).write.parquet(str(base / "ledger_lines.parquet"))
+    j = ledger_load(spark, str(base), str(tmp_path / "out"))
+    assert sorted((r.line_id, r.account_code, r.debit, r.credit, r.fiscal_year) for r in j.collect()) == [
+        (1, "100", D("5.00"), D("0.00"), 2024), (2, "600", D("0.00"), D("5.00"), 2024)]
+    q = read_quarantine(spark, str(tmp_path / "out")).collect()
+    assert [(r.line_id, r.voucher_id, r.reason) for r in q] == [(90, 99, "orphan")]
