@@ -167,9 +167,9 @@ def asset_sale_availability(docs: DataFrame, assets: DataFrame) -> DataFrame:
                       F.lower(F.trim("status")).alias("asset_status"))
     sales = docs.filter((C("kind") == "asset_sale") & C("reason").isNull()).join(a, "asset_id", "inner").filter(
         (C("asset_entity") == C("entity_id")) & (C("asset_status") == "active"))
-    w = Window.partitionBy("asset_id").orderBy("posted_at", "doc_id")
-    return sales.withColumn("sale_rank", F.row_number().over(w)).filter(C("sale_rank") == 1).select(
-        "doc_id", F.lit(True).alias("asset_ok"))
+    # The earliest sale as an aggregate (partial per task) rather than a window over each asset.
+    first = sales.groupBy("asset_id").agg(F.min(F.struct("posted_at", "doc_id")).alias("first"))
+    return first.select(C("first.doc_id").alias("doc_id"), F.lit(True).alias("asset_ok"))
 
 
 def validate_documents(docs: DataFrame, assets: DataFrame | None) -> DataFrame:
