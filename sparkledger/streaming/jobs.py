@@ -29,7 +29,7 @@ CASH_ACCOUNTS = ("100", "102")
 # Version of the state and sink layout the streams keep. A change to what a
 # stream stores bumps it, so a query never resumes from state written under
 # other rules.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _root(spark: SparkSession, job: str, base: str, out_dir: str | None) -> str:
@@ -231,13 +231,16 @@ def stream_document_posting(spark: SparkSession, base: str, out_dir: str | None
 
 def stream_daily_cash_inflow(spark: SparkSession, base: str, out_dir: str | None = None,
                              lateness: str = "30 days", max_files: int | None = None) -> DataFrame:
-    """Debits to cash and bank per entity and day, in tumbling one-day windows.
+    """Debits to cash and bank per entity and day, in tumbling one-day windows, kept current.
 
-    Lines later than the watermark allows may be left out here; they remain
-    in the journal and in the batch reports.
+    The aggregation runs in update mode: every trigger writes the windows it
+    changed to a batch-versioned log, and the view is the latest row per
+    entity and day, so days still inside the lateness bound show their
+    running totals. The watermark bounds the state: a line later than it
+    may be left out here; it remains in the journal and in the batch reports.
     """
     root = _root(spark, "stream_daily_cash_inflow", base, out_dir)
-    out = sinks.sub(root, "daily")
+    log = sinks.sub(root, "updates")
     lines = read_stream(spark, base, "ledger_lines", max_files).dropDuplicates(["line_id"]).select(
         "voucher_id", canonical_code("account_code").alias("account_code"), zero_if_null("debit").alias("debit"))
     heads = read_table(spark, base, "ledger_vouchers").select("voucher_id", "entity_id", "posted_at")
@@ -245,5 +248,9 @@ def stream_daily_cash_inflow(spark: SparkSession, base: str, out_dir: str | None
     daily = cash.withWatermark("posted_at", lateness).groupBy(
         "entity_id", F.window("posted_at", "1 day").alias("w")).agg(total("debit").alias("inflow")).select(
         "entity_id", F.to_date(F.col("w.start")).alias("day"), "inflow")
-    _run(daily.writeStream.outputMode("append").format("parquet").option("path", out), sinks.sub(root, "checkpoint"))
-    return spark.read.schema("entity_id long, day date, inflow decimal(28,2)").parquet(out)
+    _run(daily.writeStream.outputMode("update").foreachBatch(lambda df, k: write_batch(df, log, k)),
+         sinks.sub(root, "checkpoint"))
+    return latest_by_key(read_batches(spark, log, CASH_SCHEMA), ["entity_id", "day"])
+
+
+CASH_SCHEMA = "entity_id long, day date, inflow decimal(28,2)"
