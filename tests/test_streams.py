@@ -93,3 +93,21 @@ def test_ingest_holds_lines_until_their_header_arrives(spark, data_dir, tmp_path
     cols = ["line_id", "voucher_id", "entity_id", "posted_at", "account_code", "debit", "credit", "fiscal_year"]
     got = stream_jobs.stream_ledger_ingest(spark, base, out_dir=out)
     assert _rows(got, cols) == _rows(jobs.ledger_load(spark, base, out_dir=str(tmp_path / "load")), cols)
+
+
+def test_daily_cash_stream_within_its_lateness_bound(spark, data_dir, tmp_path):
+    base = str(tmp_path / "tables")
+    add_rest = _split(spark, os.path.join(data_dir, "sf0.001"), base, whole=("ledger_vouchers",))
+    out = str(tmp_path / "cash")
+    stream_jobs.stream_daily_cash_inflow(spark, base, out_dir=out).count()
+    add_rest()
+    got = {(r.entity_id, r.day): r.inflow for r in stream_jobs.stream_daily_cash_inflow(spark, base, out_dir=out).collect()}
+    j = jobs.journal_filter(spark, base, sources=None, prefixes=None, exclude_prefixes=None, start=None, end=None)
+    lines = j.filter(F.col("account_code").isin("100", "102"))
+    want = {(r.entity_id, r.day): r.inflow for r in lines.groupBy("entity_id", F.to_date("posted_at").alias("day")).agg(
+        F.sum("debit").alias("inflow")).collect()}
+    assert set(got) <= set(want)
+    # Days the watermark cannot have closed (within 30 days of the last line) are complete.
+    last = max(d for _, d in want)
+    recent = {k for k in want if (last - k[1]).days < 30}
+    assert {k: got.get(k) for k in recent} == {k: want[k] for k in recent}
