@@ -284,6 +284,16 @@ def post_row_local(valid: DataFrame) -> DataFrame:
     return _lines(d.withColumn("legs", _row_local_legs()))
 
 
+def posting_journal(journal: DataFrame) -> DataFrame:
+    """The journal lines posting reads: merchandise (153) lines for stock counts and accumulated
+    depreciation lines carrying an asset for disposals. Small next to the journal, so a job
+    that posts several document kinds can stage it once."""
+    m = main_code("account_code")
+    keep = (m == 153) | (C("asset_id").isNotNull() & m.isin(*ACCUMULATED_DEPRECIATION))
+    return journal.filter(keep).select("voucher_id", "entity_id", "posted_at", "account_code", "debit", "credit",
+                                       "asset_id")
+
+
 def asset_accumulation(journal: DataFrame) -> DataFrame:
     """Accumulated depreciation per asset: Σ(credit − debit) of its lines on 257, 268, 278."""
     j = journal.filter(C("asset_id").isNotNull() & main_code("account_code").isin(*ACCUMULATED_DEPRECIATION))

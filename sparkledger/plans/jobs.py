@@ -368,7 +368,9 @@ def document_posting(spark: SparkSession, base: str, out_dir: str | None = None)
     assets = _t(spark, base, "fixed_assets")
     # Each document is validated and posted once; every sink reads the checkpointed copies.
     validated = checkpointed(posting.validate_documents(docs, assets))
-    lines, rejects = posting.post_documents(docs, assets, _journal(spark, base), validated)
+    # One pass over the journal: the lines posting needs are staged and feed both disposals and counts.
+    journal = checkpointed(posting.posting_journal(_journal(spark, base)))
+    lines, rejects = posting.post_documents(docs, assets, journal, validated)
     lines = checkpointed(lines)
     root = output_dir(spark, "document_posting", out_dir)
     sinks.append_new(lines, sinks.sub(root, "lines"), ["doc_id"])
