@@ -34,10 +34,14 @@ def normalise_assets(assets: DataFrame) -> DataFrame:
         "months_first_year", 13 - F.coalesce(F.month("purchase_date"), F.lit(1)))
 
 
-def asset_register(assets: DataFrame, journal: DataFrame) -> DataFrame:
-    """Every asset with accumulated depreciation from the journal, NBV and status."""
+def asset_register(assets: DataFrame, journal: DataFrame | None, accumulation: DataFrame | None = None) -> DataFrame:
+    """Every asset with accumulated depreciation from the journal, NBV and status.
+
+    ``accumulation`` (asset_id, accumulated) may be given instead of the
+    journal when the caller has already aggregated it.
+    """
     a = normalise_assets(assets)
-    acc = asset_accumulation(journal).select("asset_id", "accumulated")
+    acc = (asset_accumulation(journal) if accumulation is None else accumulation).select("asset_id", "accumulated")
     out = a.join(acc, "asset_id", "left").withColumn("accumulated", F.coalesce("accumulated", F.lit(0)).cast(SUM_MONEY))
     return out.select("asset_id", "entity_id", "name", "account_code", "cost", "accumulated",
                       (F.col("cost") - F.col("accumulated")).cast(SUM_MONEY).alias("nbv"), "status")

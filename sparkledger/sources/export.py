@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.constants import ADVANCE_ACCOUNTS, VAT_ACCOUNTS
+from sparkledger.constants import ACCUMULATED_DEPRECIATION, ADVANCE_ACCOUNTS, VAT_ACCOUNTS
 from sparkledger.functions.codes import main_code
 from sparkledger.functions.money import SUM_MONEY, total
 from sparkledger.operators.assets import asset_register
@@ -14,24 +14,31 @@ from sparkledger.sources import sinks
 from sparkledger.sources.chart import chart_names
 
 
-def _balances(journal: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per entity and code: totals, balance, line count and chart name, written once.
+def _balances(journal: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per entity and code: totals, balance, line count and chart name; and accumulated
+    depreciation per asset. Both come from one staged aggregate of the journal.
 
-    This aggregate is small (entities × codes), so the five balance layouts
-    and the manifest read it instead of rescanning the journal.
+    The aggregate is small (entities × codes plus one row per depreciated
+    asset), so the five balance layouts, the asset register and the manifest
+    read it instead of rescanning the journal.
     """
     names = bounded_broadcast(chart_names(accounts))
-    agg = journal.groupBy("entity_id", "account_code").agg(
+    agg = checkpointed(journal.groupBy("entity_id", "account_code", "asset_id").agg(
         total("debit").alias("debit_total"), total("credit").alias("credit_total"),
-        F.count(F.lit(1)).alias("line_count"))
-    bal = agg.withColumn("balance", (F.col("debit_total") - F.col("credit_total")).cast(SUM_MONEY))
-    return checkpointed(bal.join(names, "account_code", "left"))
+        F.count(F.lit(1)).alias("line_count")))
+    per_code = agg.groupBy("entity_id", "account_code").agg(
+        total("debit_total").alias("debit_total"), total("credit_total").alias("credit_total"),
+        F.sum("line_count").alias("line_count"))
+    bal = per_code.withColumn("balance", (F.col("debit_total") - F.col("credit_total")).cast(SUM_MONEY))
+    accumulated = agg.filter(F.col("asset_id").isNotNull() & main_code("account_code").isin(*ACCUMULATED_DEPRECIATION)) \
+        .groupBy("asset_id").agg(total(F.col("credit_total") - F.col("debit_total")).alias("accumulated"))
+    return bal.join(names, "account_code", "left"), accumulated
 
 
 def export_layouts(journal: DataFrame, accounts: DataFrame, assets: DataFrame,
-                   bal: DataFrame | None = None) -> dict[str, DataFrame]:
+                   staged: tuple[DataFrame, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The seven layouts, each with an entity_id column."""
-    bal = _balances(journal, accounts) if bal is None else bal
+    bal, accumulated = _balances(journal, accounts) if staged is None else staged
     side = F.when(F.col("balance") > 0, "debit").when(F.col("balance") < 0, "credit").otherwise("zero")
     return {
         "trial_balance": bal.select("entity_id", "account_code", "name", "debit_total", "credit_total", "balance",
@@ -40,7 +47,7 @@ def export_layouts(journal: DataFrame, accounts: DataFrame, assets: DataFrame,
         "vat": bal.filter(F.col("account_code").isin(*VAT_ACCOUNTS)).select(
             "entity_id", "account_code", "name", F.col("debit_total").alias("debit"),
             F.col("credit_total").alias("credit"), F.col("balance").alias("net")),
-        "assets": asset_register(assets, journal),
+        "assets": asset_register(assets, None, accumulated),
         "inventory": bal.filter(main_code("account_code") == 153).select(
             "entity_id", "account_code", "name", F.col("balance").alias("value")),
         "advances": bal.filter(F.col("account_code").isin(*ADVANCE_ACCOUNTS)).select(
@@ -62,8 +69,9 @@ def report_export(journal: DataFrame, accounts: DataFrame, assets: DataFrame, ou
     line count for the journal layout) and from the asset table, so the
     written files are never read back.
     """
-    bal = _balances(journal, accounts)
-    layouts = export_layouts(journal, accounts, assets, bal)
+    staged = _balances(journal, accounts)
+    bal = staged[0]
+    layouts = export_layouts(journal, accounts, assets, staged)
     for layout, df in layouts.items():
         sinks.replace(df, sinks.sub(out_root, layout), fmt="csv", header=True)
 
