@@ -42,6 +42,7 @@ def _accounts(spark, base):
 # Chart and master data
 
 def chart_of_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """The base chart (earliest load) in code order, with main code, group, class and contra flag."""
     return chart_ops.chart_of_accounts(_accounts(spark, base))
 
 
@@ -53,10 +54,12 @@ def chart_merge(spark: SparkSession, base: str, out_dir: str | None = None) -> D
 
 
 def account_autoregister(spark: SparkSession, base: str) -> DataFrame:
+    """Codes posted in the journal but missing from every chart load, with a placeholder name."""
     return chart_ops.account_autoregister(_journal(spark, base), _accounts(spark, base))
 
 
 def classify_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct raw code of the lines: canonical code, main code, group, class and contra flag."""
     return chart_ops.classify_accounts(_t(spark, base, "ledger_lines"))
 
 
@@ -68,11 +71,13 @@ def counterparty_master_upsert(spark: SparkSession, base: str, out_dir: str | No
 
 
 def fold_turkish_text(spark: SparkSession, base: str) -> DataFrame:
+    """Counterparty names from the change log with Turkish letters folded to ASCII."""
     ch = _t(spark, base, "counterparty_changes")
     return ch.select("seq", fold_turkish("name").alias("name_folded"))
 
 
 def clean_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw line with null amounts as 0.00 and amounts rounded to cents."""
     lines = _t(spark, base, "ledger_lines").select("line_id", "voucher_id", "debit", "credit")
     return clean_amount_columns(lines, ("debit", "credit"))
 
@@ -85,12 +90,14 @@ def fx_rates_refresh(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def fx_rates_latest(spark: SparkSession, base: str) -> DataFrame:
+    """One current buying rate per currency from the parsed bulletins."""
     return fx.fx_rates_latest(fx.fx_rates_refresh(_t(spark, base, "fx_bulletins")))
 
 
 # Journal loading and maintenance
 
 def ledger_load(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Load, clean and write the journal by fiscal year, quarantining orphan lines."""
     return journal_ops.ledger_load(spark, base, output_dir(spark, "ledger_load", out_dir))
 
 
@@ -104,85 +111,105 @@ def voucher_delete(spark: SparkSession, base: str, requests: DataFrame, out_dir:
 # Reports
 
 def trial_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Debit and credit totals, balance and side per entity and account, unknown codes kept."""
     return reports.trial_balance(_journal(spark, base), _accounts(spark, base))
 
 
 def trial_balance_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per-entity trial balance totals, their gap, the sum of absolute balances and a balanced flag."""
     return reports.trial_balance_totals(_journal(spark, base))
 
 
 def journal_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Every journal line with header fields and account name, newest first."""
     return reports.journal_listing(_journal(spark, base), _accounts(spark, base))
 
 
 def account_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """T-account movements per entity and account with running balance, counts and closing side."""
     return reports.account_ledger(_journal(spark, base))
 
 
 def balance_sheet(spark: SparkSession, base: str) -> DataFrame:
+    """Balance sheet lines of classes 1 to 5 with section, shown and signed amounts."""
     return reports.balance_sheet(_journal(spark, base))
 
 
 def balance_sheet_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Class subtotals, both sides, their gap and working capital per entity."""
     return reports.balance_sheet_totals(_journal(spark, base))
 
 
 def income_statement(spark: SparkSession, base: str) -> DataFrame:
+    """The income statement's measures from gross sales to net profit per entity."""
     return reports.income_statement(_journal(spark, base))
 
 
 def income_statement_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Non-zero class 6 accounts per entity with positive, negative and net totals."""
     return reports.income_statement_lines(_journal(spark, base), _accounts(spark, base))
 
 
 def vat_account_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Debit, credit and net of the VAT accounts 190, 191, 360 and 391 per entity."""
     return reports.vat_account_summary(_journal(spark, base))
 
 
 def advance_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Advances and deposits given and received (126, 159, 326, 340) per entity."""
     return reports.advance_balances(_journal(spark, base))
 
 
 def memo_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Debit, credit and net of every memorandum (class 9) account per entity."""
     return reports.memo_balances(_journal(spark, base))
 
 
 def accrual_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Non-zero prepaid, accrued and deferred balances per entity with category and label."""
     return reports.accrual_balances(_journal(spark, base), _accounts(spark, base))
 
 
 def long_term_liabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Non-zero long-term liabilities (class 4) per entity with status and total."""
     return reports.long_term_liabilities(_journal(spark, base))
 
 
 def asset_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Class 1 and 2 accounts with a positive balance per entity."""
     return reports.asset_distribution(_journal(spark, base))
 
 
 def inventory_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Value of each merchandise (153) sub-account with the entity's in-stock total and count."""
     return reports.inventory_balances(_journal(spark, base))
 
 
 def voucher_balance_check(spark: SparkSession, base: str) -> DataFrame:
+    """Debit and credit totals per voucher, their difference and a balanced flag."""
     return reports.voucher_balance_check(_journal(spark, base))
 
 
 def journal_filter(spark: SparkSession, base: str, sources=("sale", "purchase"), prefixes=("1",),
                    exclude_prefixes=("12",), start="2024-01-01 00:00:00", end="2025-01-01 00:00:00") -> DataFrame:
+    """Journal lines selected by source, code prefix, excluded prefix and a date range."""
     j = reports.journal_filter(_journal(spark, base), prefixes=prefixes, exclude_prefixes=exclude_prefixes,
                                sources=sources, start=start, end=end)
     return j.select("line_id", "voucher_id", "entity_id", "source", "posted_at", "account_code", "debit", "credit")
 
 
 def invoice_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Invoice records per journal line: number, date, plain-ASCII text, account and amount."""
     return reports.invoice_documents(_journal(spark, base))
 
 
 def period_trial_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly movements per entity and account with the cumulative closing balance."""
     return reports.period_trial_balance(_journal(spark, base))
 
 
 def report_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the seven report layouts and return rows written per entity and layout."""
     from sparkledger.sources.export import report_export as run
     return run(_journal(spark, base), _accounts(spark, base), _t(spark, base, "fixed_assets"),
                output_dir(spark, "report_export", out_dir))
@@ -191,10 +218,12 @@ def report_export(spark: SparkSession, base: str, out_dir: str | None = None) ->
 # VAT and the close
 
 def vat_position(spark: SparkSession, base: str) -> DataFrame:
+    """Input and output VAT per entity, the gap, each side's share and the resulting status."""
     return vat.vat_position(_journal(spark, base))
 
 
 def vat_cleared_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether VAT accounts 191 and 391 are cleared per entity."""
     return vat.vat_cleared_check(_journal(spark, base))
 
 
@@ -209,18 +238,22 @@ def vat_settlement(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF, out
 
 
 def closing_preview(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF) -> DataFrame:
+    """Non-zero income and cost balances at the closing date, with totals, tax and net result."""
     return closing.closing_preview(_journal(spark, base), as_of)
 
 
 def close_cost_reflection(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF) -> DataFrame:
+    """Lines that reflect cost accounts 760, 770, 780 into 631, 632, 660."""
     return closing.close_cost_reflection(_journal(spark, base), as_of)
 
 
 def close_income_accounts(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF) -> DataFrame:
+    """Lines that close every class 6 balance, after reflection, into 690."""
     return closing.close_income_accounts(_journal(spark, base), as_of)
 
 
 def close_tax_and_result(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF) -> DataFrame:
+    """Lines booking tax on a profit and moving the result to 590 or 591."""
     return closing.close_tax_and_result(_journal(spark, base), as_of)
 
 
@@ -243,36 +276,44 @@ def period_close(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF, out_d
 
 
 def closing_checklist(spark: SparkSession, base: str) -> DataFrame:
+    """Latest checklist state per entity: steps done, progress and stage."""
     return closing.closing_checklist(_t(spark, base, "checklist_events"))
 
 
 # Analytics
 
 def financial_ratios(spark: SparkSession, base: str) -> DataFrame:
+    """Current, quick and debt-to-equity ratios per entity."""
     return analytics.financial_ratios(_journal(spark, base))
 
 
 def liquidity_status(spark: SparkSession, base: str) -> DataFrame:
+    """Liquidity status from the rounded ratios, and working capital, per entity."""
     return analytics.liquidity_status(_journal(spark, base))
 
 
 def income_vs_expense(spark: SparkSession, base: str) -> DataFrame:
+    """Class 6 income, class 7 expense, net and margin per entity."""
     return analytics.income_vs_expense(_journal(spark, base))
 
 
 def monthly_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Credits to sales account 600 per entity and calendar month."""
     return analytics.monthly_sales(_journal(spark, base))
 
 
 def sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next month's sales from the trend of each entity's latest three sales months."""
     return analytics.sales_forecast(_journal(spark, base))
 
 
 def sales_trend_model(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares sales trend per entity over its monthly sales, with next month's prediction."""
     return analytics.sales_trend_model(_journal(spark, base))
 
 
 def weekly_cash_inflow(spark: SparkSession, base: str, as_of: str = CASH_AS_OF) -> DataFrame:
+    """Cash and bank debits by weekday over the eight days ending at as_of, zero-filled."""
     return analytics.weekly_cash_inflow(_journal(spark, base), as_of)
 
 
@@ -283,51 +324,62 @@ def _entity_counts(spark, base, journal):
 
 
 def entity_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Vouchers with lines, live counterparties and logged actions per entity."""
     return _entity_counts(spark, base, _journal(spark, base))
 
 
 def entity_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """One row per entity: ratios, status, income and expense, forecast and activity counts."""
     j = _journal(spark, base)
     return analytics.entity_dashboard(j, _entity_counts(spark, base, j))
 
 
 def audit_trail(spark: SparkSession, base: str) -> DataFrame:
+    """Full audit history, newest first, with date, time and a padded reference."""
     return analytics.audit_trail(_t(spark, base, "audit_log"))
 
 
 def recent_activity(spark: SparkSession, base: str) -> DataFrame:
+    """The five latest audit events per entity."""
     return analytics.recent_activity(_t(spark, base, "audit_log"))
 
 
 def text_search(spark: SparkSession, base: str, needle: str = "kira") -> DataFrame:
+    """Audit rows whose action and details contain the needle, ignoring case."""
     return analytics.text_search(_t(spark, base, "audit_log"), needle).select("log_id", "entity_id", "action", "details")
 
 
 def counterparty_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Receivable and payable balance of every live customer and vendor."""
     master = counterparties.counterparty_master(_t(spark, base, "counterparty_changes"))
     return analytics.counterparty_balances(_journal(spark, base), master)
 
 
 def approx_counterparty_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct counterparties per entity and year."""
     return analytics.approx_counterparty_reach(_t(spark, base, "ledger_vouchers"))
 
 
 def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line amounts per entity."""
     return analytics.approx_amount_quantiles(_journal(spark, base))
 
 
 # Fixed assets and inventory
 
 def asset_register(spark: SparkSession, base: str) -> DataFrame:
+    """Every fixed asset with accumulated depreciation, net book value and status."""
     return assets_ops.asset_register(_t(spark, base, "fixed_assets"), _journal(spark, base))
 
 
 def depreciation_next_charge(spark: SparkSession, base: str) -> DataFrame:
+    """Next year's depreciation charge of every active asset."""
     nc = assets_ops.depreciation_next_charge(_t(spark, base, "fixed_assets"), _journal(spark, base))
     return nc.select("asset_id", "entity_id", "year_no", "charge")
 
 
 def depreciation_schedule(spark: SparkSession, base: str) -> DataFrame:
+    """Every asset's full schedule: yearly charge, accumulated amount and net book value."""
     return assets_ops.depreciation_schedule(_t(spark, base, "fixed_assets"))
 
 
@@ -341,14 +393,17 @@ def depreciation_run(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def stock_lots_fifo_order(spark: SparkSession, base: str) -> DataFrame:
+    """Purchase lots per entity and product, oldest first, with FIFO rank and value."""
     return fifo.stock_lots_fifo_order(_t(spark, base, "stock_moves"))
 
 
 def fifo_costing(spark: SparkSession, base: str) -> DataFrame:
+    """FIFO cost, matched quantity, shortfall and back-order flag of every stock issue."""
     return fifo.fifo_costing(_t(spark, base, "stock_moves"))
 
 
 def fifo_stock_valuation(spark: SparkSession, base: str) -> DataFrame:
+    """Remaining quantity and FIFO value per entity and product."""
     return fifo.fifo_stock_valuation(_t(spark, base, "stock_moves"))
 
 
@@ -359,6 +414,7 @@ def _docs(spark, base):
 
 
 def document_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Invalid documents, each with the first failing check."""
     return posting.document_rejects(_docs(spark, base), _t(spark, base, "fixed_assets"))
 
 
@@ -381,6 +437,7 @@ def document_posting(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def audit_events(spark: SparkSession, base: str) -> DataFrame:
+    """One POST or REJECT audit event per distinct document."""
     docs = _docs(spark, base)
     return posting.audit_events(docs, posting.document_rejects(docs, _t(spark, base, "fixed_assets")))
 
@@ -390,60 +447,74 @@ def _post(spark, base, kinds):
 
 
 def post_sale(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of accepted sale documents (sale voucher and cost-of-goods voucher)."""
     return _post(spark, base, ["sale"])
 
 
 def post_purchase(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of accepted purchase documents."""
     return _post(spark, base, ["purchase"])
 
 
 def post_simple(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of accepted two-line entries, converted at the document's rate."""
     return _post(spark, base, ["simple"])
 
 
 def post_compound(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of accepted multi-line entries."""
     return _post(spark, base, ["compound"])
 
 
 def post_opening(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of accepted opening-balance documents."""
     return _post(spark, base, ["opening"])
 
 
 def post_doubtful(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of doubtful-receivable provisions, collections and write-offs."""
     return _post(spark, base, ["doubtful_provision", "doubtful_collection", "doubtful_writeoff"])
 
 
 def post_notes(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of promissory-note renewals, hand-overs, collections and endorsements."""
     return _post(spark, base, ["note_receivable_renewal", "note_to_bank", "note_bank_collection",
                                "note_cash_collection", "note_payable_renewal", "note_endorsement"])
 
 
 def post_securities(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of marketable-security purchases and sales."""
     return _post(spark, base, ["security_buy", "security_sell"])
 
 
 def post_memo(spark: SparkSession, base: str) -> DataFrame:
+    """Lines opening and closing memorandum items."""
     return _post(spark, base, ["memo_open", "memo_close"])
 
 
 def post_accruals(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of prepaid and accrued expenses and of deferred and accrued income."""
     return _post(spark, base, ["prepaid_expense", "accrued_expense", "deferred_income", "accrued_income"])
 
 
 def post_long_term_debt(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of long-term loans, reclassifications, severance provisions and repayments."""
     return _post(spark, base, ["long_term_loan", "debt_reclassification", "severance_provision",
                                "long_term_repayment"])
 
 
 def post_advance(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of advances paid and of deliveries settled against them."""
     return _post(spark, base, ["advance"])
 
 
 def post_deposit(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of deposits taken, refunded or forfeited."""
     return _post(spark, base, ["deposit"])
 
 
 def post_asset_disposal(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of accepted fixed-asset sales."""
     docs = _docs(spark, base).filter(F.col("kind") == "asset_sale")
     assets = _t(spark, base, "fixed_assets")
     valid = posting.validate_documents(docs, assets).filter(F.col("reason").isNull())
@@ -451,11 +522,13 @@ def post_asset_disposal(spark: SparkSession, base: str) -> DataFrame:
 
 
 def periodic_cogs(spark: SparkSession, base: str) -> DataFrame:
+    """Cost of goods sold from each stock count: opening stock plus purchases minus closing stock."""
     counts = posting.prepare_documents(_docs(spark, base).filter(F.col("kind") == "stock_count"))
     return posting.periodic_cogs(counts, _journal(spark, base))
 
 
 def opening_check(spark: SparkSession, base: str) -> DataFrame:
+    """Asset and funding totals, capital gap and openings already posted, per opening document."""
     from sparkledger.operators.opening import opening_check as run
     return run(_docs(spark, base), _t(spark, base, "ledger_vouchers"))
 
@@ -463,10 +536,12 @@ def opening_check(spark: SparkSession, base: str) -> DataFrame:
 # Grading
 
 def reconcile_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Submitted entries against the answer keys per submission, side and account."""
     return reconcile.reconcile_entries(_t(spark, base, "submissions"), _t(spark, base, "answer_keys"))
 
 
 def score_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Points, percentage and band of every submission of a known scenario."""
     return reconcile.score_entries(_t(spark, base, "submissions"), _t(spark, base, "answer_keys"))
 
 

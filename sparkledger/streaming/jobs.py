@@ -88,6 +88,7 @@ AUDIT_SCHEMA = "entity_id long, action string, events long, last_logged_at times
 
 def stream_audit_activity(spark: SparkSession, base: str, out_dir: str | None = None,
                           max_files: int | None = None) -> DataFrame:
+    """Audit actions per entity and action kept current from the audit log stream."""
     root = _root(spark, "stream_audit_activity", base, out_dir)
     log = sinks.sub(root, "updates")
     agg = read_stream(spark, base, "audit_log", max_files).groupBy("entity_id", "action").agg(
