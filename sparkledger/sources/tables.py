@@ -54,13 +54,26 @@ SCHEMAS = {
 }
 
 
-def table_path(base: str, name: str) -> str:
-    return os.path.join(base, f"{name}.parquet")
+def table_path(base: str, name: str, fmt: str = "parquet") -> str:
+    return os.path.join(base, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one raw table from a folder of Parquet tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table from a folder of tables with its declared schema.
+
+    ``fmt`` is 'parquet' (the default), 'json' (one object per line) or
+    'csv' (with a header row; tables with array columns cannot be CSV). The
+    declared schema is applied in every format, so no file is inferred.
+    """
+    reader = spark.read.schema(SCHEMAS[name])
+    path = table_path(base, name, fmt)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "json":
+        return reader.json(path)
+    if fmt == "csv":
+        return reader.option("header", "true").csv(path)
+    raise ValueError(f"unsupported table format: {fmt}")
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

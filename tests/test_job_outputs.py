@@ -74,3 +74,19 @@ def test_voucher_delete_snapshot_drops_only_deleted_vouchers(spark, sf0001, tmp_
     assert lines.filter(F.col("voucher_id").isin(*gone)).count() == 0
     raw = read_table(spark, sf0001, "ledger_lines")
     assert lines.count() == raw.filter(~F.col("voucher_id").isin(*gone)).count()
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_journal_reads_the_same_from_text_formats(spark, sf0001, tmp_path, fmt):
+    from sparkledger.plans.reports import trial_balance
+    from sparkledger.sources.journal import build_journal
+    base = str(tmp_path / "tables")
+    for name in ("ledger_vouchers", "ledger_lines", "accounts"):
+        df = read_table(spark, sf0001, name)
+        writer = df.write.option("header", "true") if fmt == "csv" else df.write
+        getattr(writer, fmt)(os.path.join(base, f"{name}.{fmt}"))
+
+    def tb(folder, f):
+        j = build_journal(read_table(spark, folder, "ledger_vouchers", f), read_table(spark, folder, "ledger_lines", f))
+        return sorted(tuple(r) for r in trial_balance(j, read_table(spark, folder, "accounts", f)).collect())
+    assert tb(base, fmt) == tb(sf0001, "parquet")
