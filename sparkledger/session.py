@@ -46,23 +46,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         path = tempfile.mkdtemp(prefix="sparkledger-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
-    if path.startswith("file:"):
-        path = path[len("file:"):]
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Materialise df as a Parquet table in the shared checkpoint folder and read it back.
 
     The copy cuts the lineage and survives the loss of the executors that
     computed it, unlike a cached or locally checkpointed copy; a columnar
-    table is also cheaper to write and scan than an RDD checkpoint.
+    table is also cheaper to write and scan than an RDD checkpoint. The copy
+    goes when the session's JVM ends.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "staged")
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     return spark.read.schema(df.schema).parquet(path)
 
 
