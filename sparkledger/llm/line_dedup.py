@@ -55,7 +55,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop"))
     text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    columns = [text.alias(c) if c == "text" else keyed[f"`{c}`"] for c in docs.columns]
+    columns = [text.alias(c) if c == "text" else keyed[f"`{c}`"] for c in docs.columns if c != "removed_lines"]
     return joined.select(*columns, F.coalesce(F.array_sort("_drop"), F.array().cast("array<int>")).alias("removed_lines"))
 
 

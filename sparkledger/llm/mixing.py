@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkledger.llm.corpus import read_corpus
+from sparkledger.llm.corpus import columns_but, read_corpus
 from sparkledger.session import bounded_broadcast, checkpointed
 
 #: Parts into which each source's permutation is cut to find where its last, partial epoch ends.
 PARTS_BITS = 12
+ADDED = ("mix_epoch", "mix_block", "mix_order", "mix_weight", "mix_words")
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -106,7 +107,7 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     copies = copies.filter((F.col("mix_epoch") < F.col("epochs")) | (F.col("_key") <= F.col("end")))
     place = (F.col("mix_epoch") + F.col("_key") / F.lit(float(1 << 63))) / F.greatest("repeats", F.lit(1e-12))
     blocks = max(1, round(budget / block_tokens))
-    return copies.select(*[F.col(f"`{c}`") for c in docs.columns], "mix_epoch",
+    return copies.select(*columns_but(docs, *ADDED), "mix_epoch",
                          F.least(F.lit(blocks - 1), F.floor(place * blocks)).cast("long").alias("mix_block"),
                          F.col("_key").alias("mix_order"), "mix_weight", "mix_words")
 

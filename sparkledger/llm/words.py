@@ -127,6 +127,15 @@ def find_words(column: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), hash_spans(data, starts, ends))
 
 
+def per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sums of the values between neighbouring offsets."""
+    sums = np.zeros(len(offsets) - 1, np.float64 if values.dtype.kind == "f" else np.int64)
+    full = np.flatnonzero(np.diff(offsets))
+    if len(full):
+        sums[full] = np.add.reduceat(values, offsets[:-1][full], dtype=sums.dtype)
+    return sums
+
+
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct values, the place of one occurrence of each, and each input's rank among them."""
     order = np.argsort(hashes)
