@@ -19,8 +19,6 @@ SIMILARITY = 0.8
 #: Registers of a signature are cut into bands. Of the pairs with a similarity of 0.8, all but 1 in 65,000 share a band.
 BANDS, BAND_REGISTERS = 28, 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Estimated similarity from which a pair is verified: five standard errors below 0.8.
-LEAST_ESTIMATE = 0.63
 #: Members of a bucket that are compared in one step; larger buckets are cut into blocks, and blocks are paired.
 BLOCK = 1024
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -95,100 +93,88 @@ def _sign(weight_power: float):
                 full = np.flatnonzero(words.counts)
                 if len(full):
                     content[full] = mix(np.add.reduceat(mix(words.hashes + place.astype(np.uint64) * _STEP), words.first[:-1][full]))
-                low = np.ascontiguousarray((mix(registers) & np.uint64(255)).astype(np.uint8))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[a:b], batch.column(1)[a:b], pa.array(content.view(np.int64), mask=words.counts == 0),
                     pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel())),
-                    pa.array([row.tobytes() for row in low], pa.binary()),
-                ], names=["doc_id", "_doc", "content", "bands", "registers"])
+                ], names=["doc_id", "_doc", "content", "bands"])
     return sign
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links worth verifying within each bucket; its rows follow each other, maybe over several batches."""
-    rest = None
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of five words of each text, as 32 bits of their hashes."""
     for batch in batches:
-        table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-        bucket = table.column(0).to_numpy()
-        edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-        rest = table.slice(int(edges[-1]))
-        if len(edges) > 1:
-            yield _match(table.slice(0, int(edges[-1])), edges)
-    if rest is not None and len(rest):
-        yield _match(rest, np.array([0, len(rest)]))
-
-
-def _match(table: pa.Table, edges: np.ndarray) -> pa.RecordBatch:
-    content, root = table.column(1).to_numpy(), table.column(2).to_numpy()
-    registers = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint8).reshape(-1, REGISTERS)
-    left, right = [], []
-    for a, b in zip(edges[:-1], edges[1:]):
-        c, r, own = registers[a:b], root[a:b], np.arange(b - a)
-        names, sizes = np.unique(r, return_counts=True)
-        fresh = len(names) == len(r)  # nothing is linked yet: each member looks for its most similar partner only
-        asking = own if fresh else np.flatnonzero(r != names[np.argmax(sizes)])
-        for i in asking:
-            alike = (c == c[i]).mean(1)
-            alike[r == r[i]] = 0
-            found = np.array([np.argmax(alike)]) if fresh else np.flatnonzero(alike >= LEAST_ESTIMATE)
-            found = found[alike[found] >= LEAST_ESTIMATE]
-            left.append(np.full(len(found), content[a + i]))
-            right.append(content[a + found])
-    left, right = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], names=["a", "b"])
+        for a, b in slices(batch.column(1)):
+            found, _, first = shingles(find_words(batch.column(1)[a:b]))
+            found = found.astype(np.uint32)
+            yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array([found[i:j].tobytes() for i, j in zip(first[:-1], first[1:])], pa.binary())],
+                                             names=["content", "runs"])
 
 
-def _candidates(members: DataFrame, registers: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Pairs of texts that share a bucket and look alike; with ``roots``, only pairs not yet connected."""
-    if roots is None:
-        placed = members.withColumn("root", F.col("content"))
-    else:
-        placed = members.join(bounded_broadcast(roots), F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
-        placed = placed.drop("node")
-        mixed = checkpointed(placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key"))
-        placed = placed.join(bounded_broadcast(mixed), "key")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod("content", blocks)
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    bucket = F.xxhash64("key", F.least(own, F.col("other")), F.greatest(own, F.col("other")))
-    rows = placed.select(bucket.alias("bucket"), "content", "root").join(registers, "content").select("bucket", "content", "root", "registers")
-    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_pairs, "a long, b long").distinct()
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs whose sets of runs have a Jaccard similarity of 0.8 or more.
-
-    Runs are compared by 32 bits of their hashes; a chance match in texts of n
-    runs shifts the similarity by 1 / n once in 4 billion / n^2 pairs.
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each bucket. A bucket's rows follow each other, maybe over several batches."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if held and held[-1].column(0)[-1] == batch.column(0)[-1]:
+            held.append(batch)  # all of it may belong to the bucket that is still open
+            continue
+        table = pa.Table.from_batches([*held, batch])
+        last = int(np.searchsorted(table.column(0).to_numpy(), batch.column(0)[-1].as_py()))
+        yield _connect(table.slice(0, last))
+        held = table.slice(last).combine_chunks().to_batches()
+    if held:
+        yield _connect(pa.Table.from_batches(held))
+
+
+def _connect(table: pa.Table) -> pa.RecordBatch:
+    """Enough links of similarity 0.8 or more to connect all members of a bucket that such links connect.
+
+    Members are visited along the links, and each visit compares one member with
+    those not reached yet. A close group is reached at once.
     """
-    pairs = checkpointed(pairs)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    wanted = checkpointed(signed.join(bounded_broadcast(checkpointed(ends)), "content").groupBy("content").agg(F.min("_doc").alias("_wanted")))
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch.column(1)):
-                found, _, first = shingles(find_words(batch.column(1)[a:b]))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.ListArray.from_arrays(
-                    pa.array(first.astype(np.int32)), pa.array(found.astype(np.uint32).view(np.int32)))], names=["content", "runs"])
-
-    texts = docs.join(bounded_broadcast(wanted), F.xxhash64("doc_id", "text") == F.col("_wanted")).select("content", "text")
-    sets = checkpointed(texts.mapInArrow(runs, "content long, runs array<int>").dropDuplicates(["content"]))
-    both = pairs.join(sets.select(F.col("content").alias("a"), F.col("runs").alias("runs_a")), "a")
-    both = both.join(sets.select(F.col("content").alias("b"), F.col("runs").alias("runs_b")), "b")
-    shared = F.size(F.array_intersect("runs_a", "runs_b"))
-    return checkpointed(both.withColumn("shared", shared).filter(
-        F.col("shared") >= SIMILARITY * (F.size("runs_a") + F.size("runs_b") - F.col("shared")) - 1e-9).select("a", "b"))
+    bucket, content = table.column(0).to_numpy(), table.column(1).to_numpy()
+    edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else np.zeros(1, np.int64)
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in zip(edges[:-1], edges[1:]):
+        sets = [np.frombuffer(x, np.uint32) for x in table.column(2).slice(a, b - a).to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        names, runs = np.unique(np.concatenate(sets), return_inverse=True)
+        begin = np.cumsum(sizes) - sizes
+        marked, rest, reached = np.zeros(len(names), bool), np.arange(b - a), []
+        flat, owner = runs, begin
+        while len(rest):
+            if reached:
+                i = reached.pop()
+            else:
+                i, rest = rest[0], rest[1:]
+                if not len(rest):
+                    break
+                flat = np.concatenate([runs[begin[j]:begin[j] + sizes[j]] for j in rest])
+                owner = np.cumsum(sizes[rest]) - sizes[rest]
+            own = runs[begin[i]:begin[i] + sizes[i]]
+            marked[own] = True
+            shared = np.add.reduceat(marked[flat], owner, dtype=np.int64)
+            marked[own] = False
+            near = shared >= SIMILARITY * (sizes[i] + sizes[rest] - shared) - 1e-9
+            if near.any():
+                found = rest[near]
+                left.append(np.full(len(found), content[a + i]))
+                right.append(content[a + found])
+                reached.extend(found.tolist())
+                flat = flat[np.repeat(~near, sizes[rest])]
+                rest = rest[~near]
+                owner = np.cumsum(sizes[rest]) - sizes[rest]
+    left, right = np.concatenate(left), np.concatenate(right)
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], names=["a", "b"])
 
 
 def near_duplicate_classes(docs: DataFrame, weight_power: float = 0.0) -> DataFrame:
     """The class of each document: all that links of similarity 0.8 or more connect.
 
     Texts of equal words are one text from the start. Distinct texts that share a
-    band of their signatures are candidates. Each first asks for its most similar
-    partner; whatever then stands apart from the rest of its bucket is compared
-    with all of it. So large groups cost little, and no link is lost. ``weight_power``
-    weighs a run of words by that power of its count when looking for candidates.
+    band of their signatures meet in a bucket, where their sets of runs are
+    compared. Runs are known by 32 bits of their hashes; a chance match shifts the
+    similarity of texts of n runs by 1 / n in one of 4 billion / n^2 pairs.
+    ``weight_power`` weighs a run by that power of its count in the signatures.
 
     Returns ``doc_id``, ``_doc`` (a hash of id and text), ``class_id`` (the
     smallest id in the class), ``class_size`` and ``first`` (true for the class's
@@ -199,19 +185,24 @@ def near_duplicate_classes(docs: DataFrame, weight_power: float = 0.0) -> DataFr
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = checkpointed(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_doc"), "text").mapInArrow(
-        _sign(weight_power), f"doc_id {id_type}, _doc long, content long, bands array<long>, registers binary"))
+        _sign(weight_power), f"doc_id {id_type}, _doc long, content long, bands array<long>"))
     texts = signed.filter("content is not null").dropDuplicates(["content"])
     keys = checkpointed(texts.select("content", F.explode("bands").alias("key")))
     # Buckets with the same members, as most small ones, count once.
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("members")).filter("n > 1")
     buckets = checkpointed(shared.groupBy("n", "members").agg(F.min("key").alias("key")))
     members = checkpointed(keys.join(bounded_broadcast(buckets), "key").select("key", "content", "n"))
-    registers = signed.join(bounded_broadcast(checkpointed(members.select("content").distinct())), "content").select("content", "registers").dropDuplicates(["content"])
-    registers = checkpointed(registers)
+    wanted = signed.join(bounded_broadcast(checkpointed(members.select("content").distinct())), "content").groupBy("content").agg(F.min("_doc").alias("_wanted"))
+    meeting = docs.join(bounded_broadcast(checkpointed(wanted)), F.xxhash64("doc_id", "text") == F.col("_wanted")).select("content", "text")
+    sets = checkpointed(meeting.mapInArrow(_runs, "content long, runs binary").dropDuplicates(["content"]))
 
-    links = _verified(_candidates(members, registers, None), docs, signed)
-    roots = components(links)
-    links = links.union(_verified(_candidates(members, registers, checkpointed(roots)), docs, signed))
+    # A large bucket is cut into blocks, and each pair of blocks meets.
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own, other = F.pmod("content", blocks), F.col("other")
+    placed = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    placed = placed.select(F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("bucket"), "content").join(sets, "content")
+    placed = placed.select("bucket", "content", "runs").repartition("bucket").sortWithinPartitions("bucket")
+    links = placed.mapInArrow(_links, "a long, b long")
     roots = checkpointed(components(links))
 
     rows = signed.select("doc_id", "_doc", "content").join(bounded_broadcast(roots), F.col("content") == F.col("node"), "left")
