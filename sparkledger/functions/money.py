@@ -44,6 +44,13 @@ def clean_amounts(df, cols=("debit", "credit"), scale: int = 2):
     return out
 
 
-def half_up_ratio(num, den, scale: int = 2) -> Column:
-    """num / den rounded half-up, null when den is 0."""
-    return F.round(F.try_divide(_col(num), _col(den)), scale)
+def percentage(part, whole) -> Column:
+    """100 * part / whole, rounded half-up to 2 places once; whole isn't 0.
+
+    Decimal division rounds its own result, so the cents are counted by whole
+    numbers instead.
+    """
+    part, whole = _col(part), _col(whole)
+    up, down = F.abs(part) * F.lit(20000) + F.abs(whole), F.abs(whole) * F.lit(2)
+    steps = ((up - up % down) / down).cast("decimal(32,0)")
+    return (F.when((part < 0) != (whole < 0), -steps).otherwise(steps) * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(30,2)")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.constants import CHECKLIST_STEPS, REFLECTION_ACCOUNTS, REFLECTION_TRIPLES, TAX_RATE
 from sparkledger.functions.codes import account_class, main_code
-from sparkledger.functions.money import MONEY, SUM_MONEY, total
+from sparkledger.functions.money import SUM_MONEY, total
 from sparkledger.operators.legs import expand_legs, leg, legs
 from sparkledger.session import checkpointed
 from sparkledger.sources.journal import as_of_filter
@@ -62,7 +62,7 @@ def cost_reflection_lines(balances: DataFrame) -> DataFrame:
         leg(1, F.col("refl"), "D", b), leg(1, F.col("cost_account"), "C", b),
         leg(2, F.col("target"), "D", b), leg(2, F.col("refl"), "C", b),
     )
-    return expand_legs(costs.withColumn("legs", arr), "legs", ["entity_id", "cost_account"]).select(
+    return expand_legs(costs.withColumn("legs", arr), "legs", ["entity_id", "cost_account"], SUM_MONEY).select(
         "entity_id", "cost_account", "step", "account_code", "debit", "credit")
 
 
@@ -82,12 +82,12 @@ def income_closing_lines(income: DataFrame) -> DataFrame:
     """Reverse each class 6 balance; the net goes to 690 (credit for a profit)."""
     per_code = income.select(
         "entity_id", "account_code",
-        F.greatest(F.col("b"), F.lit(0)).cast(MONEY).alias("debit"),
-        F.greatest(-F.col("b"), F.lit(0)).cast(MONEY).alias("credit"))
+        F.greatest(F.col("b"), F.lit(0)).cast(SUM_MONEY).alias("debit"),
+        F.greatest(-F.col("b"), F.lit(0)).cast(SUM_MONEY).alias("credit"))
     net = income.groupBy("entity_id").agg(total("b").alias("n")).filter(F.col("n") != 0).select(
         "entity_id", F.lit("690").alias("account_code"),
-        F.greatest(-F.col("n"), F.lit(0)).cast(MONEY).alias("debit"),
-        F.greatest(F.col("n"), F.lit(0)).cast(MONEY).alias("credit"))
+        F.greatest(-F.col("n"), F.lit(0)).cast(SUM_MONEY).alias("debit"),
+        F.greatest(F.col("n"), F.lit(0)).cast(SUM_MONEY).alias("credit"))
     return per_code.unionByName(net)
 
 
@@ -99,8 +99,8 @@ def close_income_accounts(journal: DataFrame, as_of: str | None = None) -> DataF
 def tax_and_result_lines(income: DataFrame, tax_rate: str = TAX_RATE) -> DataFrame:
     """Profit: tax to 360 via 691, result via 692 to 590. Loss: via 692 to 591."""
     n = income.groupBy("entity_id").agg(total("b").alias("n")).filter(F.col("n") != 0)
-    tax = _tax(F.col("n"), tax_rate).cast(MONEY)
-    after = (F.col("n") - F.col("tax")).cast(MONEY)
+    tax = _tax(F.col("n"), tax_rate).cast(SUM_MONEY)
+    after = (F.col("n") - F.col("tax")).cast(SUM_MONEY)
     loss = F.abs(F.col("n"))
     profit_legs = legs(
         leg(1, "691", "D", F.col("tax")), leg(1, "360", "C", F.col("tax")),
@@ -112,7 +112,7 @@ def tax_and_result_lines(income: DataFrame, tax_rate: str = TAX_RATE) -> DataFra
         leg(2, "591", "D", loss), leg(2, "692", "C", loss),
     )
     t = n.withColumn("tax", tax).withColumn("legs", F.when(F.col("n") > 0, profit_legs).otherwise(loss_legs))
-    return expand_legs(t, "legs", ["entity_id"]).select("entity_id", "step", "account_code", "debit", "credit")
+    return expand_legs(t, "legs", ["entity_id"], SUM_MONEY).select("entity_id", "step", "account_code", "debit", "credit")
 
 
 def close_tax_and_result(journal: DataFrame, as_of: str | None = None, tax_rate: str = TAX_RATE) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.functions.money import MONEY
+from sparkledger.functions.money import MONEY, SUM_MONEY
 
 LEG_TYPE = "array<struct<step:int,account_code:string,amount:decimal(18,2)>>"
 
@@ -29,14 +29,14 @@ def leg(step: int, account, side: str, amount) -> Column:
     return F.struct(
         F.lit(step).alias("step"),
         _col(account).cast("string").alias("account_code"),
-        signed.cast(MONEY).alias("amount"),
+        signed.cast(SUM_MONEY).alias("amount"),
     )
 
 
 def signed_leg(step: int, account, signed_amount) -> Column:
     """One journal line from an amount that is already signed (debit positive)."""
     return F.struct(F.lit(step).alias("step"), _col(account).cast("string").alias("account_code"),
-                    _col(signed_amount).cast(MONEY).alias("amount"))
+                    _col(signed_amount).cast(SUM_MONEY).alias("amount"))
 
 
 def legs(*items: Column) -> Column:
@@ -57,12 +57,12 @@ def number_legs(arr: Column) -> Column:
     )
 
 
-def expand_legs(df: DataFrame, legs_col: str, keep=()) -> DataFrame:
+def expand_legs(df: DataFrame, legs_col: str, keep=(), dtype: str = MONEY) -> DataFrame:
     """One row per non-zero leg, with step, line_no, account_code, debit and credit."""
-    zero = F.lit(0).cast(MONEY)
+    zero = F.lit(0).cast(dtype)
     rows = df.select(*keep, F.inline(number_legs(F.col(legs_col))))
     return rows.select(
         *keep, "step", "line_no", "account_code",
-        F.greatest(F.col("amount"), zero).cast(MONEY).alias("debit"),
-        F.greatest(-F.col("amount"), zero).cast(MONEY).alias("credit"),
+        F.greatest(F.col("amount"), zero).cast(dtype).alias("debit"),
+        F.greatest(-F.col("amount"), zero).cast(dtype).alias("credit"),
     )

@@ -40,12 +40,6 @@ LINES_TYPE = "array<struct<account_code:string,side:string,amount:decimal(18,2)>
 
 LINE_COLUMNS = ("entity_id", "doc_id", "voucher_id", "line_no", "posted_at", "account_code", "debit", "credit")
 
-# Reasons, in the order they are checked.
-REJECT_REASONS = (
-    "unknown_kind", "missing_account", "non_positive_amount", "negative_cost", "bad_vat_rate",
-    "unknown_action", "bad_side", "renewal_below_amount", "one_sided", "imbalance",
-    "asset_not_available", "delivery_below_advance",
-)
 
 NOTE_RENEWALS = ("note_receivable_renewal", "note_payable_renewal")
 SECURITIES = ("security_buy", "security_sell")
@@ -125,7 +119,7 @@ def rejection_reason(kind_col: str = "kind") -> Column:
     k = C(kind_col)
     act = C("action_norm")
     kept = C("kept")
-    is_deliver = (k == "advance") & (act == "deliver")
+    is_deliver = (k == "advance") & (F.coalesce(act, F.lit("")) == "deliver")
     amount_kinds = [x for x in DOCUMENT_KINDS
                     if x not in ("sale", "purchase", "simple", "compound", "opening", *SECURITIES)]
     non_positive = (
@@ -412,9 +406,9 @@ def post_kinds(docs: DataFrame, kinds) -> DataFrame:
     return post_row_local(valid)
 
 
-def high_cost_sales(docs: DataFrame, ratio: str = "1.5") -> DataFrame:
-    """Sale documents whose cost exceeds ratio × net; they still post, with a warning."""
-    d = prepare_documents(docs.filter(C("kind") == "sale"))
+def high_cost_sales(validated: DataFrame, ratio: str = "1.5") -> DataFrame:
+    """Accepted sales whose cost exceeds ratio × net; they post, with a warning."""
+    d = validated.filter((C("kind") == "sale") & C("reason").isNull())
     return d.filter(C("cost0") > C("net") * F.lit(ratio).cast("decimal(4,2)")).select(
         "doc_id", "entity_id", "net", "cost", F.lit("cost_above_net").alias("warning"))
 

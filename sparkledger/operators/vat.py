@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.functions.money import SUM_MONEY, total
+from sparkledger.functions.money import SUM_MONEY, percentage, total
 from sparkledger.operators.legs import expand_legs, leg, legs
 
 
@@ -24,7 +24,7 @@ def vat_position(journal: DataFrame) -> DataFrame:
     s = F.col("input_vat") + F.col("output_vat")
 
     def share(x):
-        return F.when(s != 0, F.round(F.col(x) * 100 / s, 2)).cast("decimal(10,2)")
+        return F.when(s != 0, percentage(x, s)).cast("decimal(10,2)")
 
     return v.select(
         "entity_id", "input_vat", "output_vat",
@@ -61,6 +61,5 @@ def vat_settlement(journal: DataFrame) -> DataFrame:
         leg(1, "190", "D", F.when(i > o, i - o).otherwise(F.lit(0))),
         leg(1, "360", "C", F.when(o > i, o - i).otherwise(F.lit(0))),
     )
-    out = expand_legs(v.withColumn("legs", arr), "legs", ["entity_id"])
-    return out.select("entity_id", "account_code", F.col("debit").cast(SUM_MONEY).alias("debit"),
-                      F.col("credit").cast(SUM_MONEY).alias("credit"))
+    out = expand_legs(v.withColumn("legs", arr), "legs", ["entity_id"], SUM_MONEY)
+    return out.select("entity_id", "account_code", "debit", "credit")

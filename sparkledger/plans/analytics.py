@@ -12,7 +12,7 @@ from sparkledger.constants import (
     SECURE_QUICK_RATIO,
 )
 from sparkledger.functions.codes import account_class, main_code
-from sparkledger.functions.money import SUM_MONEY, total
+from sparkledger.functions.money import SUM_MONEY, percentage, total
 from sparkledger.plans.balances import entities
 
 RATIO = "decimal(20,2)"
@@ -57,7 +57,7 @@ def _indicator_columns() -> dict:
         "income": income,
         "expense": expense,
         "net": net,
-        "margin": F.round(net * 100 / div, 2).cast("decimal(30,2)"),
+        "margin": percentage(net, div),
     }
 
 
@@ -180,6 +180,28 @@ def counterparty_balances(journal: DataFrame, master: DataFrame) -> DataFrame:
         "counterparty_id", "entity_id", "name", "kind", F.coalesce("balance", F.lit(0)).cast(SUM_MONEY).alias("balance"))
 
 
+def aged_receivables(journal: DataFrame, master: DataFrame, report_date: str) -> DataFrame:
+    """Open receivable balance of each counterparty by days since posting.
+
+    Settlements pay the oldest charges first. What stays open in an age group
+    follows from the groups' sums alone: a group is paid once all older ones
+    are, so no line has to be put in order.
+    """
+    age = F.datediff(F.lit(report_date).cast("date"), F.to_date("posted_at"))
+    amount = F.col("debit") - F.col("credit")
+    lines = journal.filter(F.col("account_code").isin("120", "121") & F.col("counterparty_id").isNotNull() & (age >= 0))
+    groups = {"over_90": age > 90, "days_61_90": age.between(61, 90), "days_31_60": age.between(31, 60), "days_0_30": age <= 30}
+    sums = lines.groupBy("entity_id", "counterparty_id").agg(
+        total(amount).alias("balance"), total(F.when(amount < 0, -amount)).alias("paid"),
+        *[total(F.when(which & (amount > 0), amount)).alias(name) for name, which in groups.items()]).filter("balance > 0")
+    charged, still_open = F.lit(0), {}
+    for name in groups:
+        charged = charged + F.col(name)
+        still_open[name] = F.greatest(F.lit(0), F.least(F.col(name), charged - F.col("paid"))).cast(SUM_MONEY).alias(name)
+    return sums.join(master.select("entity_id", "counterparty_id", "name"), ["entity_id", "counterparty_id"], "left").select(
+        "entity_id", "counterparty_id", "name", *[still_open[n] for n in reversed(groups)], "balance")
+
+
 def entity_dashboard(journal: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per entity with lines: ratios, status, income and expense, forecast and counts.
 
@@ -196,7 +218,7 @@ def entity_dashboard(journal: DataFrame, counts: DataFrame) -> DataFrame:
         *[F.coalesce(x, F.lit(0)).cast("long").alias(x) for x in ("voucher_count", "counterparty_count", "log_count")])
 
 
-def approx_counterparty_reach(vouchers: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_counterparty_reach(vouchers: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct counterparties per entity and year."""
     return vouchers.groupBy("entity_id", F.year("posted_at").alias("year")).agg(
         F.approx_count_distinct("counterparty_id", rsd).cast("double").alias("counterparties"))

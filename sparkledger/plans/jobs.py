@@ -49,7 +49,7 @@ def chart_of_accounts(spark: SparkSession, base: str) -> DataFrame:
 def chart_merge(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Merge later chart loads into the base chart and write the merged chart."""
     merged = chart_ops.chart_merge(_accounts(spark, base))
-    sinks.replace(merged, sinks.sub(output_dir(spark, "chart_merge", out_dir), "chart"))
+    sinks.replace(merged, sinks.sub(output_dir(spark, "chart_merge", out_dir, base), "chart"))
     return merged
 
 
@@ -66,7 +66,7 @@ def classify_accounts(spark: SparkSession, base: str) -> DataFrame:
 def counterparty_master_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Build the counterparty master from its change log and write it as a snapshot."""
     master = counterparties.counterparty_master(_t(spark, base, "counterparty_changes"))
-    sinks.replace(master, sinks.sub(output_dir(spark, "counterparty_master", out_dir), "master"))
+    sinks.replace(master, sinks.sub(output_dir(spark, "counterparty_master", out_dir, base), "master"))
     return master
 
 
@@ -85,7 +85,7 @@ def clean_amounts(spark: SparkSession, base: str) -> DataFrame:
 def fx_rates_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Parse bulletins and write the USD and EUR rates table."""
     rates = fx.fx_rates_refresh(_t(spark, base, "fx_bulletins"))
-    sinks.replace(rates, sinks.sub(output_dir(spark, "fx_rates", out_dir), "rates"))
+    sinks.replace(rates, sinks.sub(output_dir(spark, "fx_rates", out_dir, base), "rates"))
     return rates
 
 
@@ -98,14 +98,14 @@ def fx_rates_latest(spark: SparkSession, base: str) -> DataFrame:
 
 def ledger_load(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Load, clean and write the journal by fiscal year, quarantining orphan lines."""
-    return journal_ops.ledger_load(spark, base, output_dir(spark, "ledger_load", out_dir))
+    return journal_ops.ledger_load(spark, base, output_dir(spark, "ledger_load", out_dir, base))
 
 
 def voucher_delete(spark: SparkSession, base: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Delete requested vouchers: outcomes, audit events and a new journal snapshot."""
     from sparkledger.operators.maintenance import voucher_delete as run
     return run(spark, _t(spark, base, "ledger_vouchers"), _t(spark, base, "ledger_lines"), requests,
-               output_dir(spark, "voucher_delete", out_dir))
+               output_dir(spark, "voucher_delete", out_dir, base))
 
 
 # Reports
@@ -212,7 +212,7 @@ def report_export(spark: SparkSession, base: str, out_dir: str | None = None) ->
     """Write the seven report layouts and return rows written per entity and layout."""
     from sparkledger.sources.export import report_export as run
     return run(_journal(spark, base), _accounts(spark, base), _t(spark, base, "fixed_assets"),
-               output_dir(spark, "report_export", out_dir))
+               output_dir(spark, "report_export", out_dir, base))
 
 
 # VAT and the close
@@ -229,11 +229,11 @@ def vat_cleared_check(spark: SparkSession, base: str) -> DataFrame:
 
 def vat_settlement(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Settle VAT per entity and write one settlement voucher per entity dated as_of."""
-    lines = vat.vat_settlement(_journal(spark, base))
+    lines = vat.vat_settlement(journal_ops.as_of_filter(_journal(spark, base), as_of))
     dated = lines.select(
         "*", F.format_string("vat:%d:%s", F.col("entity_id"), F.lit(as_of)).alias("voucher_id"),
         F.lit(as_of).cast("timestamp").alias("posted_at"))
-    sinks.replace(dated, sinks.sub(output_dir(spark, "vat_settlement", out_dir), as_of))
+    sinks.replace(dated, sinks.sub(output_dir(spark, "vat_settlement", out_dir, base), as_of))
     return lines
 
 
@@ -265,7 +265,7 @@ def period_close(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF, out_d
     dated = lines.select(
         "*", F.format_string("close:%d:%s:%s", F.col("entity_id"), F.lit(as_of), F.col("stage")).alias("voucher_id"),
         F.lit(as_of).cast("timestamp").alias("posted_at"))
-    root = output_dir(spark, "period_close", out_dir)
+    root = output_dir(spark, "period_close", out_dir, base)
     sinks.replace(dated, sinks.sub(root, as_of, "lines"))
     events = lines.select("entity_id").distinct().select(
         "entity_id", F.lit("CLOSE_PERIOD").alias("action"),
@@ -355,6 +355,12 @@ def counterparty_balances(spark: SparkSession, base: str) -> DataFrame:
     return analytics.counterparty_balances(_journal(spark, base), master)
 
 
+def aged_receivables(spark: SparkSession, base: str, report_date: str = CLOSE_AS_OF) -> DataFrame:
+    """Open receivables of each counterparty by days since posting: up to 30, 60, 90 and more."""
+    master = counterparties.counterparty_master(_t(spark, base, "counterparty_changes"))
+    return analytics.aged_receivables(_journal(spark, base), master, report_date)
+
+
 def approx_counterparty_reach(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct counterparties per entity and year."""
     return analytics.approx_counterparty_reach(_t(spark, base, "ledger_vouchers"))
@@ -388,7 +394,7 @@ def depreciation_run(spark: SparkSession, base: str, out_dir: str | None = None)
     nc = assets_ops.depreciation_next_charge(_t(spark, base, "fixed_assets"), _journal(spark, base))
     lines = assets_ops.depreciation_lines(nc)
     keyed = lines.withColumn("voucher_id", F.format_string("depreciation:%d:%d", F.col("asset_id"), F.col("year_no")))
-    sinks.append_new(keyed, sinks.sub(output_dir(spark, "depreciation_run", out_dir), "lines"), ["voucher_id"])
+    sinks.append_new(keyed, sinks.sub(output_dir(spark, "depreciation_run", out_dir, base), "lines"), ["voucher_id"])
     return lines
 
 
@@ -428,11 +434,11 @@ def document_posting(spark: SparkSession, base: str, out_dir: str | None = None)
     journal = checkpointed(posting.posting_journal(_journal(spark, base)))
     lines, rejects = posting.post_documents(docs, assets, journal, validated)
     lines = checkpointed(lines)
-    root = output_dir(spark, "document_posting", out_dir)
+    root = output_dir(spark, "document_posting", out_dir, base)
     sinks.append_new(lines, sinks.sub(root, "lines"), ["doc_id"])
     sinks.append_new(rejects, sinks.sub(root, "rejects"), ["doc_id"])
     sinks.append_new(posting.audit_events_of(validated), sinks.sub(root, "audit"), ["doc_id"])
-    sinks.replace(posting.high_cost_sales(docs), sinks.sub(root, "warnings"))
+    sinks.replace(posting.high_cost_sales(validated), sinks.sub(root, "warnings"))
     return lines
 
 
@@ -548,7 +554,7 @@ def score_entries(spark: SparkSession, base: str) -> DataFrame:
 def grading_run(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Grade every submission: write line outcomes, scores and rejected unknown scenarios."""
     subs, keys = _t(spark, base, "submissions"), _t(spark, base, "answer_keys")
-    root = output_dir(spark, "grading_run", out_dir)
+    root = output_dir(spark, "grading_run", out_dir, base)
     outcomes = reconcile.reconcile_entries(subs, keys)
     sinks.replace(outcomes, sinks.sub(root, "outcomes"))
     scores = reconcile.score_entries(subs, keys, spark.read.parquet(sinks.sub(root, "outcomes")))

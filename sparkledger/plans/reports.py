@@ -110,8 +110,8 @@ def account_ledger(journal: DataFrame) -> DataFrame:
     )
 
 
-def balance_sheet(journal: DataFrame) -> DataFrame:
-    """Classes 1 to 5 with section, shown and signed amounts; contra accounts subtracted."""
+def _sheet_accounts(journal: DataFrame) -> DataFrame:
+    """Every account of classes 1 to 5 with its amounts, those of 0 included."""
     b = classified_balances(journal).filter(F.col("account_class").between(1, 5))
     cls = F.col("account_class")
     m = F.col("main_code")
@@ -127,12 +127,17 @@ def balance_sheet(journal: DataFrame) -> DataFrame:
         (contra_asset | contra_funding).alias("is_contra"),
         shown.cast(SUM_MONEY).alias("shown"),
     ).withColumn("signed", F.when(F.col("is_contra"), -F.col("shown")).otherwise(F.col("shown")).cast(SUM_MONEY))
-    return out.filter((F.col("shown") != 0) | F.col("is_contra"))
+    return out
+
+
+def balance_sheet(journal: DataFrame) -> DataFrame:
+    """Classes 1 to 5 with section, shown and signed amounts; contra accounts subtracted."""
+    return _sheet_accounts(journal).filter((F.col("shown") != 0) | F.col("is_contra"))
 
 
 def balance_sheet_totals(journal: DataFrame) -> DataFrame:
     """Class subtotals, both sides, their gap, balanced flag and working capital."""
-    bs = balance_sheet(journal)
+    bs = _sheet_accounts(journal)
     cls = {k: total(F.when(F.col("account_class") == k, F.col("signed"))).alias(f"class{k}") for k in range(1, 6)}
     t = bs.groupBy("entity_id").agg(*cls.values())
     asset = F.col("class1") + F.col("class2")

@@ -6,6 +6,7 @@ under the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -67,11 +68,12 @@ def checkpointed(df: DataFrame, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder a job writes to: the caller's, or ``<checkpoint dir>/sparkledger/<job>``."""
+def output_dir(spark: SparkSession, job: str, out_dir: str | None = None, source: str = "") -> str:
+    """Folder a job writes to: the caller's, or one for each job and input under ``<checkpoint dir>/sparkledger``."""
     if out_dir:
         return out_dir
-    return os.path.join(ensure_checkpoint_dir(spark), "sparkledger", job)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12] if source else ""
+    return os.path.join(ensure_checkpoint_dir(spark), "sparkledger", job, tag)
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:

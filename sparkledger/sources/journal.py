@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.codes import canonical_code
 from sparkledger.functions.money import MONEY, RATE, zero_if_null
+from sparkledger.sources import sinks
 from sparkledger.sources.tables import read_table
 
 HEADER_COLUMNS = (
@@ -53,26 +54,16 @@ def clean_headers(vouchers: DataFrame) -> DataFrame:
 def build_journal(vouchers: DataFrame, lines: DataFrame, header_cols=HEADER_COLUMNS) -> DataFrame:
     """Drop repeated lines, then inner-join them to headers; canonical codes, zero-filled amounts.
 
-    Lines are hash-partitioned on voucher_id once: the de-duplication on
-    (voucher_id, line_id) runs inside that partitioning and the join reuses
-    it. Because no aggregate sits above the join, filters on header columns
-    (entity, date, source) reach the header scan.
+    Lines are hash-partitioned on voucher_id once: the de-duplication runs
+    inside that partitioning and the join reuses it. Repeated lines are exact
+    copies, so they go by a plain distinct, which lets filters on accounts
+    reach the line scan as those on header columns reach the header scan.
     """
     heads = clean_headers(vouchers).select(*header_cols)
-    unique_lines = clean_lines(lines).repartition("voucher_id").dropDuplicates(["voucher_id", "line_id"])
+    unique_lines = clean_lines(lines).repartition("voucher_id").distinct()
     return unique_lines.join(heads, "voucher_id", "inner")
 
 
-def orphan_lines(vouchers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines whose voucher has no header, once each, with reason 'orphan'."""
-    return (
-        clean_lines(lines)
-        .join(vouchers.select("voucher_id"), "voucher_id", "left_anti")
-        .dropDuplicates(["voucher_id", "line_id"])
-        .withColumn("reason", F.lit("orphan"))
-    )
-
-
 def read_journal(spark: SparkSession, base: str, header_cols=HEADER_COLUMNS) -> DataFrame:
     return build_journal(read_table(spark, base, "ledger_vouchers"), read_table(spark, base, "ledger_lines"), header_cols)
 
@@ -83,12 +74,6 @@ LEDGER_COLUMNS = (
 )
 
 
-def ledger_rows(vouchers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The loaded journal with its fiscal year, in the written column order."""
-    j = build_journal(vouchers, lines).withColumn("fiscal_year", F.year("posted_at"))
-    return j.select(*LEDGER_COLUMNS)
-
-
 def ledger_load(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Load headers and lines, write the journal by fiscal year and quarantine orphan lines.
 
@@ -108,7 +93,7 @@ def ledger_load(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     vouchers = read_table(spark, base, "ledger_vouchers")
     lines = read_table(spark, base, "ledger_lines")
     heads = clean_headers(vouchers).select(*HEADER_COLUMNS).withColumn("_header", F.lit(True))
-    unique_lines = clean_lines(lines).repartition("voucher_id").dropDuplicates(["voucher_id", "line_id"])
+    unique_lines = clean_lines(lines).repartition("voucher_id").distinct()
     joined = unique_lines.join(heads, "voucher_id", "left").withColumn("fiscal_year", F.year("posted_at"))
     has_header = F.coalesce(F.col("_header"), F.lit(False))
     rows = joined.select(
@@ -123,9 +108,9 @@ def ledger_load(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Orphan lines written by ``ledger_load``, with their reason."""
+    columns = "line_id long, voucher_id long, account_code string, debit decimal(18,2), credit decimal(18,2), asset_id long, reason string"
     path = os.path.join(out_dir, "ledger", "part=quarantine")
-    return spark.read.parquet(path).select("line_id", "voucher_id", "account_code", "debit", "credit", "asset_id",
-                                           "reason")
+    return spark.read.schema(columns).parquet(path) if sinks.exists(spark, path) else spark.createDataFrame([], columns)
 
 
 JOURNAL_SCHEMA = (
@@ -147,4 +132,4 @@ def as_of_filter(journal: DataFrame, as_of: str | None) -> DataFrame:
     return journal.filter(F.col("posted_at") < F.date_add(F.lit(as_of).cast("date"), 1))
 
 
-__all__ = ["MONEY", "build_journal", "ledger_load", "orphan_lines", "read_journal"]
+__all__ = ["MONEY", "build_journal", "ledger_load", "read_journal"]

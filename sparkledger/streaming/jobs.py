@@ -21,7 +21,7 @@ from sparkledger.session import output_dir
 from sparkledger.sources import counterparties, sinks
 from sparkledger.sources.journal import clean_headers
 from sparkledger.sources.tables import SCHEMAS, read_stream, read_table
-from sparkledger.streaming.sinks import latest_by_key, latest_version, read_batches, write_batch
+from sparkledger.streaming.sinks import latest_by_key, latest_version, read_batches, write_batch, write_snapshot
 
 CASH_ACCOUNTS = ("100", "102")
 
@@ -29,7 +29,7 @@ CASH_ACCOUNTS = ("100", "102")
 # Version of the state and sink layout the streams keep. A change to what a
 # stream stores bumps it, so a query never resumes from state written under
 # other rules.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def _root(spark: SparkSession, job: str, base: str, out_dir: str | None) -> str:
@@ -49,35 +49,33 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, timeout: in
 
 # Trial balance kept current from the line stream
 
-TB_SCHEMA = "entity_id long, account_code string, debit_total decimal(28,2), credit_total decimal(28,2)"
+VOUCHER_SCHEMA = "voucher_id long, account_code string, debit_total decimal(28,2), credit_total decimal(28,2)"
 
 
-def trial_balance_stream(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Running totals per entity and account; repeated lines count once, late lines always count."""
-    l = lines.dropDuplicates(["line_id"]).select(
+def voucher_totals_stream(lines: DataFrame) -> DataFrame:
+    """Running totals per voucher and account; repeated lines count once, late lines always count."""
+    unique = lines.dropDuplicates(["line_id"]).select(
         "voucher_id", canonical_code("account_code").alias("account_code"),
         zero_if_null("debit").alias("debit"), zero_if_null("credit").alias("credit"))
-    j = l.join(headers.select("voucher_id", "entity_id"), "voucher_id", "inner")
-    return j.groupBy("entity_id", "account_code").agg(total("debit").alias("debit_total"),
-                                                       total("credit").alias("credit_total"))
+    return unique.groupBy("voucher_id", "account_code").agg(total("debit").alias("debit_total"), total("credit").alias("credit_total"))
 
 
 def stream_trial_balance(spark: SparkSession, base: str, out_dir: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Trial balance totals kept current from the line stream in update mode.
 
-    Lines stream in and join the header table; a line counts once however
-    late it is posted. A line whose header is not yet in the table finds no
-    entity; feeds where lines can precede their headers go through
-    ``stream_ledger_ingest`` first.
+    The stream keeps totals per voucher, and the view joins them to the headers
+    as they stand. So a line counts once however late it is posted, and a line
+    that comes before its header counts as soon as the header is there.
     """
     root = _root(spark, "stream_trial_balance", base, out_dir)
     log = sinks.sub(root, "updates")
-    agg = trial_balance_stream(read_stream(spark, base, "ledger_lines", max_files),
-                               read_table(spark, base, "ledger_vouchers"))
-    _run(agg.writeStream.outputMode("update").foreachBatch(lambda df, k: write_batch(df, log, k)),
+    totals = voucher_totals_stream(read_stream(spark, base, "ledger_lines", max_files))
+    _run(totals.writeStream.outputMode("update").foreachBatch(lambda df, k: write_batch(df, log, k)),
          sinks.sub(root, "checkpoint"))
-    tb = latest_by_key(read_batches(spark, log, TB_SCHEMA), ["entity_id", "account_code"])
+    latest = latest_by_key(read_batches(spark, log, VOUCHER_SCHEMA), ["voucher_id", "account_code"])
+    tb = latest.join(read_table(spark, base, "ledger_vouchers").select("voucher_id", "entity_id"), "voucher_id").groupBy(
+        "entity_id", "account_code").agg(total("debit_total").alias("debit_total"), total("credit_total").alias("credit_total"))
     return tb.withColumn("balance", (F.col("debit_total") - F.col("credit_total")).cast(SUM_MONEY))
 
 
@@ -131,9 +129,9 @@ def stream_counterparty_upsert(spark: SparkSession, base: str, out_dir: str | No
     def merge(batch: DataFrame, k: int) -> None:
         prev = latest_version(spark, state, CHANGE_SCHEMA, k)
         compacted = counterparties.compact_changes(prev.unionByName(batch))
-        write_batch(compacted, state, k)
+        write_snapshot(compacted, state, k)
         now = read_batches(spark, state, CHANGE_SCHEMA).filter(F.col("batch_id") == k).drop("batch_id")
-        write_batch(counterparties.counterparty_master(now), master, k)
+        write_snapshot(counterparties.counterparty_master(now), master, k)
 
     _run(read_stream(spark, base, "counterparty_changes", max_files).writeStream.foreachBatch(merge),
          sinks.sub(root, "checkpoint"))
@@ -184,7 +182,7 @@ def stream_ledger_ingest(spark: SparkSession, base: str, out_dir: str | None = N
         matched = waiting.join(heads, "voucher_id", "inner").withColumn("fiscal_year", F.year("posted_at"))
         write_batch(matched.select("line_id", "voucher_id", "entity_id", "posted_at", "account_code", "debit",
                                    "credit", "fiscal_year"), journal_path, k)
-        write_batch(waiting.join(heads.select("voucher_id"), "voucher_id", "left_anti"), pending_path, k)
+        write_snapshot(waiting.join(heads.select("voucher_id"), "voucher_id", "left_anti"), pending_path, k)
 
     _run(events.writeStream.foreachBatch(merge), sinks.sub(root, "checkpoint"))
     return read_batches(spark, journal_path, JOURNAL_SCHEMA).drop("batch_id")
@@ -231,27 +229,21 @@ def stream_document_posting(spark: SparkSession, base: str, out_dir: str | None
 # Daily cash inflow with a lateness bound
 
 def stream_daily_cash_inflow(spark: SparkSession, base: str, out_dir: str | None = None,
-                             lateness: str = "30 days", max_files: int | None = None) -> DataFrame:
-    """Debits to cash and bank per entity and day, in tumbling one-day windows, kept current.
-
-    The aggregation runs in update mode: every trigger writes the windows it
-    changed to a batch-versioned log, and the view is the latest row per
-    entity and day, so days still inside the lateness bound show their
-    running totals. The watermark bounds the state: a line later than it
-    may be left out here; it remains in the journal and in the batch reports.
+                             lateness_days: int = 150, max_files: int | None = None) -> DataFrame:
+    """Debits to cash and bank per entity and day, kept current from the line stream.
+
+    The stream keeps totals per voucher, and the view joins them to the headers
+    as they stand, so lines may come before their headers. Vouchers recorded
+    more than ``lateness_days`` after their accounting date are left out here;
+    they remain in the journal and in the batch reports.
     """
     root = _root(spark, "stream_daily_cash_inflow", base, out_dir)
     log = sinks.sub(root, "updates")
-    lines = read_stream(spark, base, "ledger_lines", max_files).dropDuplicates(["line_id"]).select(
-        "voucher_id", canonical_code("account_code").alias("account_code"), zero_if_null("debit").alias("debit"))
-    heads = read_table(spark, base, "ledger_vouchers").select("voucher_id", "entity_id", "posted_at")
-    cash = lines.filter(F.col("account_code").isin(*CASH_ACCOUNTS)).join(heads, "voucher_id", "inner")
-    daily = cash.withWatermark("posted_at", lateness).groupBy(
-        "entity_id", F.window("posted_at", "1 day").alias("w")).agg(total("debit").alias("inflow")).select(
-        "entity_id", F.to_date(F.col("w.start")).alias("day"), "inflow")
-    _run(daily.writeStream.outputMode("update").foreachBatch(lambda df, k: write_batch(df, log, k)),
+    lines = read_stream(spark, base, "ledger_lines", max_files).filter(canonical_code("account_code").isin(*CASH_ACCOUNTS))
+    _run(voucher_totals_stream(lines).writeStream.outputMode("update").foreachBatch(lambda df, k: write_batch(df, log, k)),
          sinks.sub(root, "checkpoint"))
-    return latest_by_key(read_batches(spark, log, CASH_SCHEMA), ["entity_id", "day"])
-
-
-CASH_SCHEMA = "entity_id long, day date, inflow decimal(28,2)"
+    latest = latest_by_key(read_batches(spark, log, VOUCHER_SCHEMA), ["voucher_id", "account_code"])
+    heads = read_table(spark, base, "ledger_vouchers").filter(
+        F.coalesce(F.datediff("recorded_at", "posted_at"), F.lit(0)) <= lateness_days)
+    return latest.join(heads.select("voucher_id", "entity_id", F.to_date("posted_at").alias("day")), "voucher_id").groupBy(
+        "entity_id", "day").agg(total("debit_total").alias("inflow"))

@@ -35,8 +35,13 @@ def latest_by_key(df: DataFrame, keys) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "batch_id")
 
 
+def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a whole table as the version of a batch, and note that the version exists even if it has no rows."""
+    write_batch(df, path, batch_id)
+    write_batch(df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("version")), f"{path}_versions", batch_id)
+
+
 def latest_version(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame:
-    """Rows of the newest batch partition older than ``before`` (a versioned snapshot)."""
-    df = read_batches(spark, path, schema, before)
-    top = df.agg(F.max("batch_id").alias("v"))
-    return df.join(F.broadcast(top), df.batch_id == top.v, "left_semi").drop("batch_id")
+    """Rows of the newest snapshot older than ``before``, which may be an empty one."""
+    top = read_batches(spark, f"{path}_versions", "version long", before).agg(F.max("version")).first()[0]
+    return read_batches(spark, path, schema, before).filter(F.col("batch_id") == F.lit(top)).drop("batch_id")
