@@ -53,7 +53,8 @@ class TokenTable:
         self.by_word = ids(" Ab, c1's\ndé.  fg ") == [i for w in ("Ab,", "c1's", "dé.", "fg") for i in ids(w)]
         self.cut = self.by_word and ids("ab.)cd") == ids("ab") + ids(".)") + ids("cd")
         self.lowered = self.by_word and ids("Word") == ids("word") == ids("word", self.bare)
-        self.mark = ids(_MARK)
+        # A sign of one id that none of the words between the marks contains.
+        self.marks = {True: (".", ids(".", self.bare)), False: (_MARK, ids(_MARK))}
         self._forget()
 
     def _forget(self) -> None:
@@ -65,11 +66,11 @@ class TokenTable:
         simple = [i for i, w in enumerate(words) if self.lowered and w.isalpha() and w.isascii()]
         rest = [i for i, w in enumerate(words) if not (self.lowered and w.isalpha() and w.isascii()) and b"\x01" not in w]
         for some, by, lower in ((simple, self.bare, True), (rest, self.full, False)):
+            sign, mark = self.marks[lower]
             for at in range(0, len(some), 20_000):
                 part = some[at:at + 20_000]
-                text = f" {_MARK} ".join((words[i].lower() if lower else words[i]).decode("utf-8", "replace") for i in part)
+                text = f" {sign} ".join((words[i].lower() if lower else words[i]).decode("utf-8", "replace") for i in part)
                 ids = np.array(by.encode(text, add_special_tokens=False).ids, np.uint32)
-                mark = by.encode(_MARK, add_special_tokens=False).ids if lower else self.mark
                 cuts = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ids[:0]
                 if len(cuts) == len(part) - 1:
                     for i, a, b in zip(part, [0, *(cuts + 1)], [*cuts, len(ids)]):
