@@ -70,6 +70,13 @@ def counterparty_master_upsert(spark: SparkSession, base: str, out_dir: str | No
     return master
 
 
+def counterparty_audit_events(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return an audit event for every edit and deletion of a customer or vendor."""
+    path = sinks.sub(output_dir(spark, "counterparty_audit_events", out_dir, base), "audit")
+    sinks.replace(counterparties.audit_events(_t(spark, base, "counterparty_changes")), path)
+    return spark.read.parquet(path)
+
+
 def fold_turkish_text(spark: SparkSession, base: str) -> DataFrame:
     """Counterparty names from the change log with Turkish letters folded to ASCII."""
     ch = _t(spark, base, "counterparty_changes")
@@ -145,6 +152,11 @@ def income_statement(spark: SparkSession, base: str) -> DataFrame:
     return reports.income_statement(_journal(spark, base))
 
 
+def annual_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, profits, sales growth and year-end position per entity and year."""
+    return reports.annual_comparison(_journal(spark, base))
+
+
 def income_statement_lines(spark: SparkSession, base: str) -> DataFrame:
     """Non-zero class 6 accounts per entity with positive, negative and net totals."""
     return reports.income_statement_lines(_journal(spark, base), _accounts(spark, base))

@@ -20,10 +20,10 @@ from sparkledger.constants import (
     VAT_ACCOUNTS,
 )
 from sparkledger.functions.codes import main_code
-from sparkledger.functions.money import MONEY, SUM_MONEY, total
+from sparkledger.functions.money import MONEY, SUM_MONEY, percentage, total
 from sparkledger.functions.text import plain_ascii
 from sparkledger.plans.balances import account_balances, classified_balances
-from sparkledger.session import bounded_broadcast
+from sparkledger.session import bounded_broadcast, checkpointed
 from sparkledger.sources.chart import chart_names
 
 
@@ -202,6 +202,37 @@ def income_statement(journal: DataFrame, tax_rate: str = TAX_RATE) -> DataFrame:
     return out.select("entity_id", *[c(x).cast(SUM_MONEY).alias(x) for x in cols])
 
 
+def annual_comparison(journal: DataFrame) -> DataFrame:
+    """Sales, profits, sales growth and year-end position of each entity and calendar year with lines.
+
+    The journal is aggregated once by account and year. The statements then take
+    an entity's year as if it were an entity: for results with that year's
+    amounts, for the position with those of all years up to it.
+    """
+    yearly = journal.groupBy("entity_id", "account_code", F.year("posted_at").alias("year")).agg(
+        total("debit").alias("debit"), total("credit").alias("credit"))
+    yearly = checkpointed(yearly)
+    period = F.struct("entity_id", "year").alias("entity_id")
+    amounts = ("account_code", "debit", "credit")
+    results = income_statement(yearly.select(period, *amounts))
+    ends = yearly.select("entity_id", F.col("year").alias("end")).distinct()
+    so_far = yearly.join(ends, "entity_id").filter("year <= end")
+    position = balance_sheet_totals(so_far.select(F.struct("entity_id", F.col("end").alias("year")).alias("entity_id"), *amounts))
+    both = results.join(position, "entity_id", "left").select("entity_id.*", *results.columns[1:], *position.columns[1:])
+    earlier = F.lag(F.struct("year", "net_sales")).over(Window.partitionBy("entity_id").orderBy("year"))
+    both = both.withColumn("earlier", earlier)
+    p = F.col("earlier.net_sales")
+    growth = F.when((F.col("earlier.year") == F.col("year") - 1) & (p > 0), percentage(F.col("net_sales") - p, p))
+
+    def amount(value, name):
+        return F.coalesce(value, F.lit(0)).cast(SUM_MONEY).alias(name)
+
+    return both.select(
+        "entity_id", "year", "net_sales", "gross_profit", "operating_profit", "net_profit", growth.alias("sales_growth"),
+        amount(F.col("asset_total"), "asset_total"), amount(F.col("class3") + F.col("class4"), "liabilities"),
+        amount(F.col("class5"), "equity"), amount(F.col("working_capital"), "working_capital"))
+
+
 def income_statement_lines(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     """Non-zero class 6 amounts (Cr − Dr) with the entity's positive, negative and net totals."""
     b = classified_balances(journal).filter(F.col("account_class") == 6)

@@ -11,7 +11,7 @@ insert, or of the insert itself: three keyed aggregates, no sequential replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FIELDS = ("name", "kind", "tax_no", "phone", "email", "address")
@@ -58,3 +58,26 @@ def counterparty_master(changes: DataFrame) -> DataFrame:
     live = inserts.join(per_id, "counterparty_id", "left").filter(~F.coalesce(F.col("deleted"), F.lit(False)))
     latest = F.coalesce(F.col("upd"), F.col("ins"))
     return live.select("counterparty_id", *[latest[c].alias(c) for c in ("entity_id", *FIELDS, "last_seq")])
+
+
+def audit_events(changes: DataFrame) -> DataFrame:
+    """One event for every update, and for every delete that removes a record.
+
+    ``applied`` tells whether the change altered the master: it did if the
+    record was live and of the same entity. A delete names the record as it was
+    just before. Repeated changes count once.
+    """
+    ch = _normalised(changes).repartition("counterparty_id").dropDuplicates(["counterparty_id", "seq"])
+    is_insert, is_delete = F.col("op") == "insert", F.col("op") == "delete"
+    before = Window.partitionBy("counterparty_id").orderBy("seq")
+    ch = ch.withColumn("life", F.last(F.when(is_insert, F.struct("seq", "entity_id")), ignorenulls=True).over(before))
+    own = ch.withColumn("own", F.coalesce((F.col("life.entity_id") == F.col("entity_id")) & F.col("counterparty_id").isNotNull(), F.lit(False)))
+    earlier = Window.partitionBy("counterparty_id", "life").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    named = F.when(F.col("own") & F.col("op").isin("insert", "update"), F.struct("name"))
+    seen = own.withColumns({
+        "deleted": F.coalesce(F.max(is_delete & F.col("own")).over(earlier), F.lit(False)),
+        "known": F.last(named, ignorenulls=True).over(earlier)})
+    seen = seen.withColumn("applied", F.col("own") & ~F.col("deleted"))
+    return seen.filter((F.col("op") == "update") | (is_delete & F.col("applied"))).select(
+        "seq", "entity_id", "counterparty_id", F.when(is_delete, "DELETE").otherwise("UPDATE_COUNTERPARTY").alias("action"),
+        F.when(is_delete, F.col("known.name")).otherwise(F.col("name")).alias("name"), "applied", F.col("changed_at").alias("logged_at"))
