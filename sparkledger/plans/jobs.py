@@ -425,6 +425,18 @@ def fifo_stock_valuation(spark: SparkSession, base: str) -> DataFrame:
     return fifo.fifo_stock_valuation(_t(spark, base, "stock_moves"))
 
 
+def subledger_tie_out(spark: SparkSession, base: str) -> DataFrame:
+    """Stock, asset and counterparty records of each entity against their ledger accounts."""
+    journal, changes = _journal(spark, base), _t(spark, base, "counterparty_changes")
+    moves, assets = _t(spark, base, "stock_moves"), _t(spark, base, "fixed_assets")
+    entities = _t(spark, base, "ledger_vouchers").select("entity_id")
+    for table in (moves, assets, changes):
+        entities = entities.unionByName(table.select("entity_id"))
+    return reports.subledger_tie_out(
+        journal, fifo.fifo_stock_valuation(moves), assets_ops.asset_register(assets, journal),
+        analytics.counterparty_balances(journal, counterparties.counterparty_master(changes)), entities)
+
+
 # Posting
 
 def _docs(spark, base):

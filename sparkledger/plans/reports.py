@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from sparkledger.constants import (
     ACCRUAL_CATEGORIES,
+    ACCUMULATED_DEPRECIATION,
     ADVANCE_ACCOUNTS,
     ADVANCE_ASSET_ACCOUNTS,
     CONTRA_ASSETS,
     CONTRA_FUNDING,
+    COUNTERPARTY_ACCOUNTS,
     TAX_RATE,
     VAT_ACCOUNTS,
 )
@@ -379,3 +381,39 @@ def period_trial_balance(journal: DataFrame) -> DataFrame:
         "entity_id", "account_code", "month", "debit", "credit",
         F.sum(F.col("debit") - F.col("credit")).over(run).cast(SUM_MONEY).alias("closing_balance"))
 
+
+
+def subledger_tie_out(journal: DataFrame, stock: DataFrame, register: DataFrame, balances: DataFrame, entities: DataFrame) -> DataFrame:
+    """Whether stock, asset and counterparty records agree with the accounts they explain.
+
+    ``stock`` is a FIFO valuation, ``register`` the asset register and
+    ``balances`` the counterparties' balances. Every row of ``entities`` gets
+    four rows, one for each area, and an amount without records is 0.
+    """
+    accounts = account_balances(journal).select("entity_id", "account_code", "balance", main_code("account_code").alias("main_code"))
+    main, amount = F.col("main_code"), F.col("balance")
+    worn = main.isin(*ACCUMULATED_DEPRECIATION)
+    ledger = {
+        "inventory": F.when(main == 153, amount),
+        "asset_cost": F.when(main.between(250, 279) & ~worn, amount),
+        "asset_depreciation": F.when(worn, -amount),
+        "counterparties": F.when(F.col("account_code").isin(*COUNTERPARTY_ACCOUNTS), amount),
+    }
+    active = register.filter("status = 'active'")
+    records = {
+        "inventory": stock.select("entity_id", F.col("remaining_value").alias("amount")),
+        "asset_cost": active.select("entity_id", F.col("cost").alias("amount")),
+        "asset_depreciation": active.select("entity_id", F.col("accumulated").alias("amount")),
+        "counterparties": balances.select("entity_id", F.col("balance").alias("amount")),
+    }
+    none = F.lit(0).cast(SUM_MONEY)
+    by_area = F.explode(F.array(*[F.struct(F.lit(area).alias("area"), F.coalesce(value, none).alias("ledger")) for area, value in ledger.items()]))
+    rows = accounts.select("entity_id", by_area.alias("a")).select("entity_id", "a.area", "a.ledger", none.alias("register"))
+    for area, found in records.items():
+        rows = rows.unionByName(found.groupBy("entity_id").agg(total("amount").alias("register")).select(
+            "entity_id", F.lit(area).alias("area"), none.alias("ledger"), "register"))
+    every = entities.select("entity_id").distinct().select(
+        "entity_id", F.explode(F.array(*map(F.lit, ledger))).alias("area"), none.alias("ledger"), none.alias("register"))
+    sums = rows.unionByName(every).groupBy("entity_id", "area").agg(total("ledger").alias("ledger"), total("register").alias("register"))
+    gap = (F.col("ledger") - F.col("register")).cast(SUM_MONEY)
+    return sums.select("*", gap.alias("difference"), (F.abs(gap) < F.lit("0.01").cast("decimal(3,2)")).alias("agrees"))

@@ -82,3 +82,15 @@ def test_a_deleted_record_takes_no_further_changes(spark):
     got = sorted((r.seq, r.action, r.name, r.applied) for r in audit_events(changes).collect())
     assert got == [(2, "UPDATE_COUNTERPARTY", "B", False), (3, "UPDATE_COUNTERPARTY", None, True), (4, "DELETE", None, True),
                    (6, "UPDATE_COUNTERPARTY", "C", False), (8, "DELETE", "D", True)]
+
+
+def test_records_are_tied_to_their_accounts(spark, sf0001):
+    got = {(r.entity_id, r.area): r for r in jobs.subledger_tie_out(spark, sf0001).collect()}
+    parts = {"inventory": (jobs.fifo_stock_valuation, "remaining_value"), "counterparties": (jobs.counterparty_balances, "balance")}
+    for area, (job, column) in parts.items():
+        want = {r[0]: r[1] for r in job(spark, sf0001).groupBy("entity_id").agg(F.sum(column)).collect()}
+        assert {e: r.register for (e, a), r in got.items() if a == area and e in want} == want
+    stock = {r[0]: r[1] for r in jobs.trial_balance(spark, sf0001).filter("account_code rlike '^153'").groupBy("entity_id").agg(F.sum("balance")).collect()}
+    assert stock and {e: got[e, "inventory"].ledger for e in stock} == stock
+    assert all(r.difference == r.ledger - r.register and r.agrees == (r.difference == 0) for r in got.values())
+    assert len(got) == 4 * len({e for e, _ in got})
