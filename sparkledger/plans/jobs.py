@@ -49,8 +49,7 @@ def chart_of_accounts(spark: SparkSession, base: str) -> DataFrame:
 def chart_merge(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Merge later chart loads into the base chart and write the merged chart."""
     merged = chart_ops.chart_merge(_accounts(spark, base))
-    sinks.replace(merged, sinks.sub(output_dir(spark, "chart_merge", out_dir, base), "chart"))
-    return merged
+    return sinks.write_version(merged, sinks.sub(output_dir(spark, "chart_merge", out_dir, base), "chart"))
 
 
 def account_autoregister(spark: SparkSession, base: str) -> DataFrame:
@@ -66,15 +65,13 @@ def classify_accounts(spark: SparkSession, base: str) -> DataFrame:
 def counterparty_master_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Build the counterparty master from its change log and write it as a snapshot."""
     master = counterparties.counterparty_master(_t(spark, base, "counterparty_changes"))
-    sinks.replace(master, sinks.sub(output_dir(spark, "counterparty_master", out_dir, base), "master"))
-    return master
+    return sinks.write_version(master, sinks.sub(output_dir(spark, "counterparty_master", out_dir, base), "master"))
 
 
 def counterparty_audit_events(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write and return an audit event for every edit and deletion of a customer or vendor."""
     path = sinks.sub(output_dir(spark, "counterparty_audit_events", out_dir, base), "audit")
-    sinks.replace(counterparties.audit_events(_t(spark, base, "counterparty_changes")), path)
-    return spark.read.parquet(path)
+    return sinks.write_version(counterparties.audit_events(_t(spark, base, "counterparty_changes")), path)
 
 
 def fold_turkish_text(spark: SparkSession, base: str) -> DataFrame:
@@ -92,8 +89,7 @@ def clean_amounts(spark: SparkSession, base: str) -> DataFrame:
 def fx_rates_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Parse bulletins and write the USD and EUR rates table."""
     rates = fx.fx_rates_refresh(_t(spark, base, "fx_bulletins"))
-    sinks.replace(rates, sinks.sub(output_dir(spark, "fx_rates", out_dir, base), "rates"))
-    return rates
+    return sinks.write_version(rates, sinks.sub(output_dir(spark, "fx_rates", out_dir, base), "rates"))
 
 
 def fx_rates_latest(spark: SparkSession, base: str) -> DataFrame:
@@ -245,8 +241,8 @@ def vat_settlement(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF, out
     dated = lines.select(
         "*", F.format_string("vat:%d:%s", F.col("entity_id"), F.lit(as_of)).alias("voucher_id"),
         F.lit(as_of).cast("timestamp").alias("posted_at"))
-    sinks.replace(dated, sinks.sub(output_dir(spark, "vat_settlement", out_dir, base), as_of))
-    return lines
+    written = sinks.write_version(dated, sinks.sub(output_dir(spark, "vat_settlement", out_dir, base), as_of))
+    return written.select(*lines.columns)
 
 
 def closing_preview(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF) -> DataFrame:
@@ -278,12 +274,12 @@ def period_close(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF, out_d
         "*", F.format_string("close:%d:%s:%s", F.col("entity_id"), F.lit(as_of), F.col("stage")).alias("voucher_id"),
         F.lit(as_of).cast("timestamp").alias("posted_at"))
     root = output_dir(spark, "period_close", out_dir, base)
-    sinks.replace(dated, sinks.sub(root, as_of, "lines"))
+    sinks.write_version(dated, sinks.sub(root, as_of, "lines"))
     events = lines.select("entity_id").distinct().select(
         "entity_id", F.lit("CLOSE_PERIOD").alias("action"),
         F.format_string("closed period ending %s", F.lit(as_of)).alias("details"),
         F.lit(as_of).cast("timestamp").alias("logged_at"))
-    sinks.replace(events, sinks.sub(root, as_of, "audit"))
+    sinks.write_version(events, sinks.sub(root, as_of, "audit"))
     return lines
 
 
@@ -462,7 +458,7 @@ def document_posting(spark: SparkSession, base: str, out_dir: str | None = None)
     sinks.append_new(lines, sinks.sub(root, "lines"), ["doc_id"])
     sinks.append_new(rejects, sinks.sub(root, "rejects"), ["doc_id"])
     sinks.append_new(posting.audit_events_of(validated), sinks.sub(root, "audit"), ["doc_id"])
-    sinks.replace(posting.high_cost_sales(validated), sinks.sub(root, "warnings"))
+    sinks.write_version(posting.high_cost_sales(validated), sinks.sub(root, "warnings"))
     return lines
 
 
@@ -579,10 +575,8 @@ def grading_run(spark: SparkSession, base: str, out_dir: str | None = None) -> D
     """Grade every submission: write line outcomes, scores and rejected unknown scenarios."""
     subs, keys = _t(spark, base, "submissions"), _t(spark, base, "answer_keys")
     root = output_dir(spark, "grading_run", out_dir, base)
-    outcomes = reconcile.reconcile_entries(subs, keys)
-    sinks.replace(outcomes, sinks.sub(root, "outcomes"))
-    scores = reconcile.score_entries(subs, keys, spark.read.parquet(sinks.sub(root, "outcomes")))
-    sinks.replace(scores, sinks.sub(root, "scores"))
-    sinks.replace(reconcile.unknown_scenario_submissions(subs, keys), sinks.sub(root, "rejects"))
-    return spark.read.parquet(sinks.sub(root, "scores"))
+    outcomes = sinks.write_version(reconcile.reconcile_entries(subs, keys), sinks.sub(root, "outcomes"))
+    scores = sinks.write_version(reconcile.score_entries(subs, keys, outcomes), sinks.sub(root, "scores"))
+    sinks.write_version(reconcile.unknown_scenario_submissions(subs, keys), sinks.sub(root, "rejects"))
+    return scores
 

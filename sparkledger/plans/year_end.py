@@ -54,8 +54,8 @@ def as_vouchers(lines: DataFrame, reference: Column, source: str | Column, as_of
 
 def read_books(spark: SparkSession, out_dir: str, as_of: str, stages=STAGES) -> DataFrame:
     """The loaded journal and the vouchers that the given stages of a year end added to it."""
-    loaded = read_loaded_journal(spark, sinks.sub(out_dir, "ledger", "part=journal"))
-    added = [spark.read.schema(VOUCHER_SCHEMA).parquet(sinks.sub(out_dir, as_of, stage)) for stage in stages]
+    loaded = read_loaded_journal(spark, out_dir)
+    added = [spark.read.schema(VOUCHER_SCHEMA).parquet(sinks.newest_version(spark, sinks.sub(out_dir, as_of, stage))) for stage in stages]
     return reduce(DataFrame.unionByName, added, loaded)
 
 
@@ -78,8 +78,8 @@ def year_end_run(spark: SparkSession, base: str, as_of: str = "2025-12-31", out_
     named for the date one folder of vouchers for each stage, ``rejects``,
     ``audit``, ``income_statement`` (without the closing vouchers) and
     ``balance_sheet``. ``read_books`` reads journal and vouchers together.
-    Every stage is worked out from the tables and replaces its own folder, so a
-    rerun for the same date adds nothing. An asset that a posted document sells
+    Every stage is worked out from the tables and takes the place of its earlier
+    versions, so a rerun for the same date adds nothing. An asset that a posted document sells
     gets no depreciation.
     """
     root = output_dir(spark, "year_end_run", out_dir, base)
@@ -87,18 +87,17 @@ def year_end_run(spark: SparkSession, base: str, as_of: str = "2025-12-31", out_
     docs = as_of_filter(read_table(spark, base, "source_docs"), as_of)
     assets = read_table(spark, base, "fixed_assets")
 
-    def write(df: DataFrame, name: str) -> None:
-        sinks.replace(df, sinks.sub(root, as_of, name))
+    written: dict[str, DataFrame] = {}
 
-    def added(stage: str) -> DataFrame:
-        return spark.read.schema(VOUCHER_SCHEMA).parquet(sinks.sub(root, as_of, stage))
+    def write(df: DataFrame, name: str) -> None:
+        written[name] = sinks.write_version(df, sinks.sub(root, as_of, name))
 
     vouchers, validated = _post_documents(docs, assets, journal, as_of)
     write(vouchers, "documents")
     write(validated.filter("reason is not null").select("doc_id", "entity_id", "kind", "reason"), "rejects")
 
     sold = validated.filter("kind = 'asset_sale' and reason is null").select("asset_id")
-    charges = assets_ops.depreciation_next_charge(assets.join(sold, "asset_id", "left_anti"), journal.unionByName(added("documents")))
+    charges = assets_ops.depreciation_next_charge(assets.join(sold, "asset_id", "left_anti"), journal.unionByName(written["documents"]))
     write(as_vouchers(assets_ops.depreciation_lines(charges), F.format_string("depreciation:%d:%d", "asset_id", "year_no"),
                       "depreciation", as_of), "depreciation")
 
@@ -107,14 +106,14 @@ def year_end_run(spark: SparkSession, base: str, as_of: str = "2025-12-31", out_
             {"stage": F.lit(stage), "posted_at": F.lit(as_of).cast("timestamp")})
 
     totals = checkpointed(reduce(DataFrame.unionByName, [
-        account_totals(journal, "before"), account_totals(added("documents"), "documents"),
-        account_totals(added("depreciation"), "depreciation")]))
+        account_totals(journal, "before"), account_totals(written["documents"], "documents"),
+        account_totals(written["depreciation"], "depreciation")]))
     write(as_vouchers(vat.vat_settlement(totals), F.format_string("vat:%d:%s", "entity_id", F.lit(as_of)), "vat", as_of), "vat")
-    totals = totals.unionByName(account_totals(added("vat"), "vat"))
+    totals = totals.unionByName(account_totals(written["vat"], "vat"))
     write(reports.income_statement(totals), "income_statement")
     write(as_vouchers(closing.period_close(totals, as_of), F.format_string("close:%d:%s:%s", "entity_id", F.lit(as_of), "stage"),
                       "closing", as_of), "closing")
-    totals = checkpointed(totals.unionByName(account_totals(added("closing"), "closing")))
+    totals = checkpointed(totals.unionByName(account_totals(written["closing"], "closing")))
     write(reports.balance_sheet(totals), "balance_sheet")
 
     closed = totals.filter("stage = 'closing'").select("entity_id").distinct().select(

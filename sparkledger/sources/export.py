@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from sparkledger.constants import ACCUMULATED_DEPRECIATION, ADVANCE_ACCOUNTS, VAT_ACCOUNTS
 from sparkledger.functions.codes import main_code
 from sparkledger.functions.money import SUM_MONEY, total
-from sparkledger.operators.assets import asset_register
+from sparkledger.operators.assets import asset_register, normalise_assets
 from sparkledger.session import bounded_broadcast, checkpointed
 from sparkledger.sources import sinks
 from sparkledger.sources.chart import chart_names
 
+JOURNAL_LAYOUT = ("entity_id", "posted_at", "voucher_id", "line_id", "description", "account_code", "debit", "credit")
+
 
 def _balances(journal: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per entity and code: totals, balance, line count and chart name; and accumulated
@@ -47,19 +49,22 @@ def export_layouts(journal: DataFrame, accounts: DataFrame, assets: DataFrame,
         "vat": bal.filter(F.col("account_code").isin(*VAT_ACCOUNTS)).select(
             "entity_id", "account_code", "name", F.col("debit_total").alias("debit"),
             F.col("credit_total").alias("credit"), F.col("balance").alias("net")),
-        "assets": asset_register(assets, None, accumulated),
+        "assets": asset_register(assets, None, accumulated).join(
+            normalise_assets(assets).select("asset_id", "purchase_date", "life_years", "method"), "asset_id"),
         "inventory": bal.filter(main_code("account_code") == 153).select(
             "entity_id", "account_code", "name", F.col("balance").alias("value")),
         "advances": bal.filter(F.col("account_code").isin(*ADVANCE_ACCOUNTS)).select(
             "entity_id", "account_code", "name", "balance"),
-        "journal": journal.select("entity_id", "posted_at", "voucher_id", "line_id", "description", "account_code",
-                                  "debit", "credit"),
+        "journal": journal.select(*JOURNAL_LAYOUT).orderBy(F.desc("posted_at"), F.desc("voucher_id"), "line_id"),
     }
 
 
 def report_export(journal: DataFrame, accounts: DataFrame, assets: DataFrame, out_root: str) -> DataFrame:
-    """Write every layout to ``<out_root>/<layout>/`` as CSV with a header and return a
-    manifest of rows per entity and layout.
+    """Write every layout as CSV with a header and return a manifest of rows per entity and layout.
+
+    Each run writes a new version under ``<out_root>/<layout>/``, found with
+    ``sinks.newest_version``. The journal is staged once for the balances and
+    its own layout, which is sorted newest first across its files.
 
     Each layout is one folder whose rows carry entity_id, so a reader selects
     an entity with a filter; one folder per entity would cost a commit per
@@ -69,11 +74,12 @@ def report_export(journal: DataFrame, accounts: DataFrame, assets: DataFrame, ou
     line count for the journal layout) and from the asset table, so the
     written files are never read back.
     """
+    journal = checkpointed(journal.select(*JOURNAL_LAYOUT, "asset_id"))
     staged = _balances(journal, accounts)
     bal = staged[0]
     layouts = export_layouts(journal, accounts, assets, staged)
     for layout, df in layouts.items():
-        sinks.replace(df, sinks.sub(out_root, layout), fmt="csv", header=True)
+        df.write.option("header", "true").csv(sinks.new_folder(sinks.sub(out_root, layout)))
 
     def per_entity(df: DataFrame, layout: str, rows=F.count(F.lit(1))) -> DataFrame:
         return df.groupBy("entity_id").agg(rows.cast("long").alias("row_count")).withColumn("layout", F.lit(layout))

@@ -78,12 +78,11 @@ def ledger_load(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Load headers and lines, write the journal by fiscal year and quarantine orphan lines.
 
     One left join of the de-duplicated lines to the headers feeds both
-    outputs, so the lines are read and shuffled once. The write goes to
-    ``<out_dir>/ledger`` partitioned by part and fiscal_year: the journal
-    is ``<out_dir>/ledger/part=journal`` and the orphans, with reason
-    'orphan', are ``<out_dir>/ledger/part=quarantine``. The folder is
-    replaced on a rerun, so loading the same input twice leaves the same
-    files. Returns the written journal read back with its declared schema.
+    outputs, so the lines are read and shuffled once. Each load writes a new
+    version under ``<out_dir>/ledger``, partitioned by part and fiscal_year:
+    ``part=journal``, and ``part=quarantine`` for the orphans, with reason
+    'orphan'. Readers take the newest complete version, so loading the same
+    input twice changes nothing for them. Returns the written journal.
 
     No repartition by entity precedes the write: one entity may hold a
     third of the lines, and the join's voucher partitioning already spreads
@@ -100,17 +99,20 @@ def ledger_load(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
         *LEDGER_COLUMNS,
         F.when(has_header, F.lit(None).cast("string")).otherwise(F.lit("orphan")).alias("reason"),
         F.when(has_header, "journal").otherwise("quarantine").alias("part"))
-    ledger_path = os.path.join(out_dir, "ledger")
+    folder = sinks.new_folder(os.path.join(out_dir, "ledger"))
     (rows.sortWithinPartitions("part", "fiscal_year", "entity_id", "posted_at", "voucher_id", "line_id")
-     .write.mode("overwrite").partitionBy("part", "fiscal_year").parquet(ledger_path))
-    return read_loaded_journal(spark, os.path.join(ledger_path, "part=journal"))
+     .write.partitionBy("part", "fiscal_year").parquet(folder))
+    return _read_part(spark, folder, "journal", JOURNAL_SCHEMA).select(*LEDGER_COLUMNS)
+
+
+def _read_part(spark: SparkSession, folder: str, part: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, part string").parquet(folder).filter(F.col("part") == part).drop("part")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Orphan lines written by ``ledger_load``, with their reason."""
     columns = "line_id long, voucher_id long, account_code string, debit decimal(18,2), credit decimal(18,2), asset_id long, reason string"
-    path = os.path.join(out_dir, "ledger", "part=quarantine")
-    return spark.read.schema(columns).parquet(path) if sinks.exists(spark, path) else spark.createDataFrame([], columns)
+    return _read_part(spark, sinks.newest_version(spark, os.path.join(out_dir, "ledger")), "quarantine", columns)
 
 
 JOURNAL_SCHEMA = (
@@ -120,9 +122,10 @@ JOURNAL_SCHEMA = (
 )
 
 
-def read_loaded_journal(spark: SparkSession, path: str) -> DataFrame:
-    """Read a journal written by ``ledger_load``; fiscal_year filters prune folders."""
-    return spark.read.schema(JOURNAL_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
+def read_loaded_journal(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest journal that ``ledger_load`` wrote under ``out_dir``; fiscal_year filters prune folders."""
+    folder = sinks.newest_version(spark, os.path.join(out_dir, "ledger"))
+    return _read_part(spark, folder, "journal", JOURNAL_SCHEMA).select(*LEDGER_COLUMNS)
 
 
 def as_of_filter(journal: DataFrame, as_of: str | None) -> DataFrame:

@@ -21,7 +21,7 @@ from sparkledger.session import output_dir
 from sparkledger.sources import counterparties, sinks
 from sparkledger.sources.journal import clean_headers
 from sparkledger.sources.tables import SCHEMAS, read_stream, read_table
-from sparkledger.streaming.sinks import latest_by_key, latest_version, read_batches, write_batch, write_snapshot
+from sparkledger.streaming.sinks import latest_by_key, latest_version, read_batches, write_batch
 
 CASH_ACCOUNTS = ("100", "102")
 
@@ -29,7 +29,7 @@ CASH_ACCOUNTS = ("100", "102")
 # Version of the state and sink layout the streams keep. A change to what a
 # stream stores bumps it, so a query never resumes from state written under
 # other rules.
-STATE_VERSION = 4
+STATE_VERSION = 5
 
 
 def _root(spark: SparkSession, job: str, base: str, out_dir: str | None) -> str:
@@ -129,15 +129,15 @@ def stream_counterparty_upsert(spark: SparkSession, base: str, out_dir: str | No
     def merge(batch: DataFrame, k: int) -> None:
         prev = latest_version(spark, state, CHANGE_SCHEMA, k)
         compacted = counterparties.compact_changes(prev.unionByName(batch))
-        write_snapshot(compacted, state, k)
-        now = read_batches(spark, state, CHANGE_SCHEMA).filter(F.col("batch_id") == k).drop("batch_id")
-        write_snapshot(counterparties.counterparty_master(now), master, k)
+        write_batch(compacted, state, k)
+        now = latest_version(spark, state, CHANGE_SCHEMA, k + 1)
+        write_batch(counterparties.counterparty_master(now), master, k)
 
     _run(read_stream(spark, base, "counterparty_changes", max_files).writeStream.foreachBatch(merge),
          sinks.sub(root, "checkpoint"))
     schema = "counterparty_id long, entity_id long, name string, kind string, tax_no string, phone string, " \
              "email string, address string, last_seq long"
-    return latest_version(spark, master, schema, 1 << 62)
+    return latest_version(spark, master, schema)
 
 
 # Ledger ingest from header and line streams
@@ -176,13 +176,13 @@ def stream_ledger_ingest(spark: SparkSession, base: str, out_dir: str | None = N
 
     def merge(batch: DataFrame, k: int) -> None:
         write_batch(batch.filter(F.col("tag") == "H").select("voucher_id", "entity_id", "posted_at"), heads_path, k)
-        heads = read_batches(spark, heads_path, HEADER_SCHEMA).filter(F.col("batch_id") <= k).drop("batch_id")
+        heads = read_batches(spark, heads_path, HEADER_SCHEMA, k + 1).drop("batch_id")
         waiting = latest_version(spark, pending_path, PENDING_SCHEMA, k).unionByName(
             batch.filter(F.col("tag") == "L").select("line_id", "voucher_id", "account_code", "debit", "credit"))
         matched = waiting.join(heads, "voucher_id", "inner").withColumn("fiscal_year", F.year("posted_at"))
         write_batch(matched.select("line_id", "voucher_id", "entity_id", "posted_at", "account_code", "debit",
                                    "credit", "fiscal_year"), journal_path, k)
-        write_snapshot(waiting.join(heads.select("voucher_id"), "voucher_id", "left_anti"), pending_path, k)
+        write_batch(waiting.join(heads.select("voucher_id"), "voucher_id", "left_anti"), pending_path, k)
 
     _run(events.writeStream.foreachBatch(merge), sinks.sub(root, "checkpoint"))
     return read_batches(spark, journal_path, JOURNAL_SCHEMA).drop("batch_id")
@@ -190,7 +190,7 @@ def stream_ledger_ingest(spark: SparkSession, base: str, out_dir: str | None = N
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Lines still waiting for a header after the last batch."""
-    return latest_version(spark, sinks.sub(root, "pending"), PENDING_SCHEMA, 1 << 62).withColumn(
+    return latest_version(spark, sinks.sub(root, "pending"), PENDING_SCHEMA).withColumn(
         "reason", F.lit("orphan"))
 
 

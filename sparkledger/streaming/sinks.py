@@ -1,13 +1,15 @@
 """Restart-safe sinks for foreachBatch.
 
-Each micro-batch writes into a partition named by its batch id with
-dynamic partition overwrite. A batch replayed after a failure rewrites the
-same partition with the same rows, so a restart neither loses nor repeats
-output.
+Each micro-batch writes into a folder of its own that carries its batch id. A
+batch replayed after a failure writes the same rows again, and readers take
+the first complete folder of each batch, so a restart neither loses nor
+repeats output.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,18 +17,26 @@ from sparkledger.sources import sinks
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    """Write the rows of a batch; a batch without rows leaves a complete, empty folder."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(sinks.new_folder(path, f"{batch_id:012d}"))
+
+
+def _batches(spark: SparkSession, path: str, before: int | None) -> dict[int, str]:
+    """The first complete folder of each batch, optionally only those before a batch id."""
+    first: dict[int, str] = {}
+    for folder in sinks.complete_folders(spark, path):
+        first.setdefault(int(os.path.basename(folder).split("-")[0]), folder)
+    return {batch: folder for batch, folder in first.items() if before is None or batch < before}
+
+
+def _read(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    full = f"{schema}, batch_id long"
+    return spark.read.schema(full).parquet(*folders) if folders else spark.createDataFrame([], full)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """All rows written by batches (optionally only those before a batch id)."""
-    full = f"{schema}, batch_id long"
-    if not sinks.exists(spark, path):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(path)
-    return df if before is None else df.filter(F.col("batch_id") < before)
+    return _read(spark, list(_batches(spark, path, before).values()), schema)
 
 
 def latest_by_key(df: DataFrame, keys) -> DataFrame:
@@ -35,13 +45,7 @@ def latest_by_key(df: DataFrame, keys) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "batch_id")
 
 
-def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a whole table as the version of a batch, and note that the version exists even if it has no rows."""
-    write_batch(df, path, batch_id)
-    write_batch(df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("version")), f"{path}_versions", batch_id)
-
-
-def latest_version(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame:
-    """Rows of the newest snapshot older than ``before``, which may be an empty one."""
-    top = read_batches(spark, f"{path}_versions", "version long", before).agg(F.max("version")).first()[0]
-    return read_batches(spark, path, schema, before).filter(F.col("batch_id") == F.lit(top)).drop("batch_id")
+def latest_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the newest batch (older than ``before``), for batches that write a whole table each."""
+    batches = _batches(spark, path, before)
+    return _read(spark, [batches[max(batches)]] if batches else [], schema).drop("batch_id")

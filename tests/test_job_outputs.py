@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.plans import jobs
+from sparkledger.sources import sinks
 from sparkledger.sources.tables import read_table
 
 
@@ -20,31 +21,37 @@ def test_report_export_writes_one_folder_per_layout_with_headers(spark, sf0001,
     layouts = {r.layout for r in manifest.collect()}
     assert layouts == {"trial_balance", "balances", "vat", "assets", "inventory", "advances", "journal"}
     for layout in layouts:
-        folder = tmp_path / "export" / layout
-        parts = glob.glob(str(folder / "part-*.csv"))
+        folder = sinks.newest_version(spark, str(tmp_path / "export" / layout))
+        parts = sorted(glob.glob(os.path.join(folder.removeprefix("file:"), "part-*.csv")))
         assert parts
         with open(parts[0], encoding="utf-8") as f:
             assert "entity_id" in f.readline().strip().split(",")
-        written = spark.read.option("header", "true").csv(str(folder))
+        written = spark.read.option("header", "true").csv(folder)
         counts = {r.entity_id: r["count"] for r in written.groupBy("entity_id").count().collect()}
         want = {str(r.entity_id): r.row_count for r in manifest.filter(F.col("layout") == layout).collect()}
         assert counts == want
+        if layout == "assets":
+            assert {"purchase_date", "life_years", "method"} <= set(written.columns)
+        if layout == "journal":
+            dates = [r.posted_at for part in parts for r in spark.read.option("header", "true").csv(part).collect()]
+            assert dates == sorted(dates, reverse=True)
 
 
 def test_period_close_writes_dated_vouchers_and_one_event_per_entity(spark, sf0001, tmp_path):
     out = str(tmp_path / "close")
     lines = jobs.period_close(spark, sf0001, out_dir=out)
-    written = spark.read.parquet(os.path.join(out, "2025-12-31", "lines"))
+    newest = lambda name: spark.read.parquet(sinks.newest_version(spark, os.path.join(out, "2025-12-31", name)))
+    written = newest("lines")
     n = written.count()
     assert n == lines.count()
     assert {r.posted_at.date().isoformat() for r in written.select("posted_at").distinct().collect()} == {"2025-12-31"}
     sums = written.groupBy("voucher_id").agg(F.sum("debit").alias("d"), F.sum("credit").alias("c"))
     assert sums.filter(F.col("d") != F.col("c")).count() == 0
-    events = spark.read.parquet(os.path.join(out, "2025-12-31", "audit"))
+    events = newest("audit")
     assert sorted(r.entity_id for r in events.collect()) == sorted(
         r.entity_id for r in lines.select("entity_id").distinct().collect())
     jobs.period_close(spark, sf0001, out_dir=out)
-    assert spark.read.parquet(os.path.join(out, "2025-12-31", "lines")).count() == n
+    assert newest("lines").count() == n
 
 
 def test_depreciation_run_appends_each_year_once(spark, sf0001, tmp_path):
