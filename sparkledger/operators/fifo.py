@@ -87,10 +87,12 @@ def fifo_costing(moves: DataFrame) -> DataFrame:
     issues = pos.filter(F.col("direction") == "out").join(_lot_totals(lots), list(KEYS), "left")
     lt = F.coalesce(F.col("lot_total"), F.lit(0))
     issues = issues.withColumn("x1", F.least("start", lt).cast(POS)).withColumn("x2", F.least("end", lt).cast(POS))
-    probes = issues.select(F.concat(F.lit("s:"), F.col("move_id").cast("string")).alias("probe_id"), *KEYS,
-                           F.col("x1").alias("x")).unionByName(
-        issues.select(F.concat(F.lit("e:"), F.col("move_id").cast("string")).alias("probe_id"), *KEYS,
-                      F.col("x2").alias("x")))
+    # Issues beyond the stock match nothing and cost nothing, so they need no lookup.
+    matching = issues.filter(F.col("x2") > F.col("x1"))
+    probes = matching.select(F.concat(F.lit("s:"), F.col("move_id").cast("string")).alias("probe_id"), *KEYS,
+                             F.col("x1").alias("x")).unionByName(
+        matching.select(F.concat(F.lit("e:"), F.col("move_id").cast("string")).alias("probe_id"), *KEYS,
+                        F.col("x2").alias("x")))
     f = _cost_at(probes, lots).select(
         F.substring("probe_id", 3, 40).cast("long").alias("move_id"), F.substring("probe_id", 1, 1).alias("end_kind"),
         "f", "lot_moved_at")

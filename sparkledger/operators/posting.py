@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.constants import (
@@ -30,6 +30,7 @@ from sparkledger.constants import (
 from sparkledger.functions.codes import blank_to_null, canonical_code, code_offset, main_code
 from sparkledger.functions.money import MONEY, SUM_MONEY, total
 from sparkledger.operators.legs import LEG_TYPE, expand_legs, leg, legs, signed_leg
+from sparkledger.operators.windows import running_sums
 
 ACCOUNT_FIELDS = (
     "debit_account", "credit_account", "account", "payment_account", "sales_account",
@@ -156,10 +157,11 @@ def rejection_reason(kind_col: str = "kind") -> Column:
 
 def asset_sale_availability(docs: DataFrame, assets: DataFrame) -> DataFrame:
     """doc_id of each asset sale that may post: the asset exists for the same entity, is
-    active, and this is its earliest otherwise valid sale by (posted_at, doc_id)."""
+    active, and this is its earliest sale by (posted_at, doc_id). A sale that is rejected for its
+    amount still counts as the earliest: later ones wait until it is corrected."""
     a = assets.select("asset_id", F.col("entity_id").alias("asset_entity"),
                       F.lower(F.trim("status")).alias("asset_status"))
-    sales = docs.filter((C("kind") == "asset_sale") & C("reason").isNull()).join(a, "asset_id", "inner").filter(
+    sales = docs.filter(C("kind") == "asset_sale").join(a, "asset_id", "inner").filter(
         (C("asset_entity") == C("entity_id")) & (C("asset_status") == "active"))
     # The earliest sale as an aggregate (partial per task) rather than a window over each asset.
     first = sales.groupBy("asset_id").agg(F.min(F.struct("posted_at", "doc_id")).alias("first"))
@@ -324,44 +326,31 @@ def periodic_cogs(counts: DataFrame, journal: DataFrame) -> DataFrame:
     """COGS from a stock count: opening 153 stock + purchases − closing value.
 
     opening = Σ(Dr − Cr) on main code 153 before period_start; purchases =
-    Σ debit from period_start up to the count's posted_at. Both come from a
-    daily aggregate of the 153 lines: whole days are looked up as of a date
-    with a window over (entity, day) rows, and only the count's own day is
-    read at line level, so no count is paired with all of its entity's lines.
+    Σ debit from period_start up to the count's posted_at. Each count puts two
+    marks without amounts among its entity's stock lines, and the running sums
+    at the marks answer it. The sums run within an hour and entity, so no count
+    is paired with lines and no entity's history sits in one task.
     """
     docs = counts.filter(C("period_start").isNotNull() & C("amount").isNotNull()).select(
         "doc_id", "entity_id", "posted_at", "period_start", C("amount").alias("closing"))
-    stock = journal.filter(main_code("account_code") == 153).select(
-        "entity_id", "posted_at", "debit", "credit", F.to_date("posted_at").alias("day"))
-    daily = stock.groupBy("entity_id", "day").agg(
-        total(C("debit") - C("credit")).alias("d_net"), total("debit").alias("d_debit"))
-    # Cumulative totals of all days strictly before each lookup date.
-    probes = docs.select("doc_id", "entity_id", F.col("period_start").alias("day"), F.lit("open").alias("probe")) \
-        .unionByName(docs.select("doc_id", "entity_id", F.to_date("posted_at").alias("day"), F.lit("upto").alias("probe")))
-    seq = daily.select("entity_id", "day", "d_net", "d_debit", F.lit(None).cast("string").alias("doc_id"),
-                       F.lit(None).cast("string").alias("probe"), F.lit(0).alias("order")) \
-        .unionByName(probes.select("entity_id", "day", F.lit(None).cast(SUM_MONEY).alias("d_net"),
-                                   F.lit(None).cast(SUM_MONEY).alias("d_debit"), "doc_id", "probe",
-                                   F.lit(-1).alias("order")))
-    run = Window.partitionBy("entity_id").orderBy("day", "order").rowsBetween(Window.unboundedPreceding, 0)
-    cum = seq.select("doc_id", "probe",
-                     F.coalesce(F.sum("d_net").over(run), F.lit(0)).alias("net_before"),
-                     F.coalesce(F.sum("d_debit").over(run), F.lit(0)).alias("debit_before")).filter(
-        C("probe").isNotNull())
-    piv = cum.groupBy("doc_id").agg(
-        F.max(F.when(C("probe") == "open", C("net_before"))).alias("opening"),
-        F.max(F.when(C("probe") == "open", C("debit_before"))).alias("debit_to_start"),
-        F.max(F.when(C("probe") == "upto", C("debit_before"))).alias("debit_to_day"),
-    )
-    same_day = docs.select("doc_id", "entity_id", "posted_at", F.to_date("posted_at").alias("day")).join(
-        stock.select("entity_id", "day", C("posted_at").alias("line_at"), "debit"), ["entity_id", "day"], "inner"
-    ).filter(C("line_at") <= C("posted_at")).groupBy("doc_id").agg(total("debit").alias("day_debit"))
-    out = docs.join(piv, "doc_id", "left").join(same_day, "doc_id", "left")
+    moved = journal.filter(main_code("account_code") == 153).groupBy("entity_id", C("posted_at").alias("at")).agg(
+        total(C("debit") - C("credit")).alias("net"), total("debit").alias("bought")).withColumn("order", F.lit(0))
+    # The opening mark stands before the lines of its moment, the count's own mark behind them.
+    marks = docs.select("entity_id", "doc_id", F.explode(F.array(
+        F.struct(C("period_start").cast("timestamp").alias("at"), F.lit(-1).alias("order")),
+        F.struct(C("posted_at").alias("at"), F.lit(1).alias("order")))).alias("mark")).select("entity_id", "doc_id", "mark.*")
+    zero = F.lit(0).cast(SUM_MONEY)
+    seq = moved.withColumn("doc_id", F.lit(None).cast("string")).unionByName(marks.withColumns({"net": zero, "bought": zero}))
+    sums = running_sums(seq, ["entity_id"], F.date_trunc("hour", "at"), ["at", "order"], ["net", "bought"]).filter(C("doc_id").isNotNull())
+    at_start = C("order") == -1
+    found = sums.groupBy("doc_id").agg(
+        F.max(F.when(at_start, C("net_run"))).alias("opening"),
+        F.max(F.when(at_start, C("bought_run"))).alias("bought_before"),
+        F.max(F.when(~at_start, C("bought_run"))).alias("bought_after"))
     opening = F.coalesce("opening", F.lit(0)).cast(SUM_MONEY)
-    purchases = (F.coalesce(C("debit_to_day"), F.lit(0)) + F.coalesce(C("day_debit"), F.lit(0))
-                 - F.coalesce(C("debit_to_start"), F.lit(0)))
-    purchases = F.when(C("posted_at") < C("period_start").cast("timestamp"), F.lit(0)).otherwise(purchases)
-    return out.select(
+    bought = F.coalesce(C("bought_after") - C("bought_before"), F.lit(0))
+    purchases = F.when(C("posted_at") < C("period_start").cast("timestamp"), F.lit(0)).otherwise(bought)
+    return docs.join(found, "doc_id", "left").select(
         "doc_id", "entity_id", opening.alias("opening"), purchases.cast(SUM_MONEY).alias("purchases"),
         C("closing").cast(MONEY).alias("closing"),
         (opening + purchases - C("closing")).cast(SUM_MONEY).alias("cogs"))

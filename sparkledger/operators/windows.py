@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of anchor rows per as-of bucket.
+# Target number of rows, anchors and probes together, per as-of bucket.
 ASOF_BUCKET_ROWS = 50_000
 
 
@@ -42,14 +42,14 @@ def asof_lookup(probes: DataFrame, anchors: DataFrame, keys, probe_id: str, prob
     strictly below the probe's position (same keys), or null.
 
     Positions are split into equal-width buckets per key, sized so a bucket
-    holds about ``bucket_rows`` anchors; each probe is resolved inside its
+    holds about ``bucket_rows`` anchors and probes; each probe is resolved inside its
     bucket, and a probe with no anchor before it in the bucket takes the
     last anchor of the earlier buckets. Every probe meets only the anchors of
     one bucket, never all anchors of its key.
     """
     keys = list(keys)
-    stats = anchors.groupBy(*keys).agg(
-        F.max(anchor_pos).alias("_span"), F.count(F.lit(1)).alias("_n"))
+    places = anchors.select(*keys, F.col(anchor_pos).alias("_at")).unionByName(probes.select(*keys, F.col(probe_pos).alias("_at")))
+    stats = places.groupBy(*keys).agg(F.max("_at").alias("_span"), F.count(F.lit(1)).alias("_n"))
     stats = stats.withColumn("_k", F.ceil(F.col("_n") / F.lit(bucket_rows))).withColumn(
         "_w", F.when(F.col("_span") > 0, F.col("_span").cast("double") / F.col("_k")))
 

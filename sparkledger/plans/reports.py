@@ -66,47 +66,49 @@ def journal_listing(journal: DataFrame, accounts: DataFrame) -> DataFrame:
     ).orderBy(F.col("posted_at").desc(), F.col("voucher_id").desc(), F.col("line_id").asc())
 
 
-def account_ledger(journal: DataFrame) -> DataFrame:
+def account_ledger(journal: DataFrame, codes: list[str] | None = None) -> DataFrame:
     """T-account ledger: ordered movements with sequence, running balance and account totals.
 
-    The running balance is computed in two levels so that no single task
-    holds a whole hot account: lines are windowed within (entity, account,
-    day), and a small per-day aggregate supplies the running totals of all
-    earlier days.
+    ``codes`` limits it to these canonical account codes. The running balance
+    is computed in two levels so that no single task holds a whole hot account
+    or a busy day: lines are windowed within (entity, account, hour), and a
+    small per-hour aggregate supplies the running totals of all earlier hours.
     """
+    if codes is not None:
+        journal = journal.filter(F.col("account_code").isin(*codes))
     j = journal.select("entity_id", "account_code", "line_id", "voucher_id", "posted_at", "debit", "credit") \
-        .withColumn("day", F.to_date("posted_at"))
+        .withColumn("hour", F.date_trunc("hour", "posted_at"))
     keys = ["entity_id", "account_code"]
-    daily = j.groupBy(*keys, "day").agg(
-        total(F.col("debit") - F.col("credit")).alias("day_net"),
-        F.count(F.lit(1)).alias("day_count"),
-        total("debit").alias("day_debit"),
-        total("credit").alias("day_credit"),
+    hourly = j.groupBy(*keys, "hour").agg(
+        total(F.col("debit") - F.col("credit")).alias("hour_net"),
+        F.count(F.lit(1)).alias("hour_count"),
+        total("debit").alias("hour_debit"),
+        total("credit").alias("hour_credit"),
     )
-    before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
-    prefix = daily.select(
-        *keys, "day",
-        F.coalesce(F.sum("day_net").over(before), F.lit(0)).cast(SUM_MONEY).alias("net_before"),
-        F.coalesce(F.sum("day_count").over(before), F.lit(0)).alias("count_before"),
-        F.sum("day_count").over(whole).cast("long").alias("movement_count"),
-        F.sum("day_debit").over(whole).cast(SUM_MONEY).alias("debit_total"),
-        F.sum("day_credit").over(whole).cast(SUM_MONEY).alias("credit_total"),
+    prefix = hourly.select(
+        *keys, "hour",
+        F.coalesce(F.sum("hour_net").over(before), F.lit(0)).cast(SUM_MONEY).alias("net_before"),
+        F.coalesce(F.sum("hour_count").over(before), F.lit(0)).alias("count_before"),
+        F.sum("hour_count").over(whole).cast("long").alias("movement_count"),
+        F.sum("hour_debit").over(whole).cast(SUM_MONEY).alias("debit_total"),
+        F.sum("hour_credit").over(whole).cast(SUM_MONEY).alias("credit_total"),
     )
-    in_day = Window.partitionBy(*keys, "day").orderBy("posted_at", "voucher_id", "line_id")
+    in_hour = Window.partitionBy(*keys, "hour").orderBy("posted_at", "voucher_id", "line_id")
     lines = j.select(
         "*",
-        F.row_number().over(in_day).alias("rn"),
+        F.row_number().over(in_hour).alias("rn"),
         F.sum(F.col("debit") - F.col("credit")).over(
-            in_day.rowsBetween(Window.unboundedPreceding, 0)).alias("run_in_day"),
+            in_hour.rowsBetween(Window.unboundedPreceding, 0)).alias("run_in_hour"),
     )
-    out = lines.join(prefix, [*keys, "day"], "inner")
+    out = lines.join(prefix, [*keys, "hour"], "inner")
     final = F.col("debit_total") - F.col("credit_total")
     return out.select(
         "entity_id", "account_code", "line_id", "posted_at",
         (F.col("count_before") + F.col("rn")).cast("int").alias("seq"),
         "debit", "credit",
-        (F.col("net_before") + F.col("run_in_day")).cast(SUM_MONEY).alias("running_balance"),
+        (F.col("net_before") + F.col("run_in_hour")).cast(SUM_MONEY).alias("running_balance"),
         "movement_count", "debit_total", "credit_total",
         _side(final, "closed").alias("balance_side"),
     )

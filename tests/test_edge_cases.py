@@ -1,15 +1,19 @@
 """Worked examples at the edges: late headers, emptied snapshots, large sums and rounding."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal as D
 
 import pytest
 
 from sparkledger.functions.money import percentage
-from sparkledger.operators import closing, posting, vat
+from sparkledger.operators import closing, fifo, posting, vat
 from sparkledger.plans import analytics, jobs, reports
+from sparkledger.sources import sinks
+from sparkledger.sources.journal import build_journal
 from sparkledger.sources.tables import SCHEMAS
 from sparkledger.streaming import jobs as streams
+from sparkledger.streaming.sinks import latest_version, read_batches, write_batch
+from tests.helpers import make_docs, make_journal_tables
 
 DAY = datetime(2025, 6, 1)
 
@@ -111,3 +115,57 @@ def test_account_filters_reach_the_line_scan(spark, data_dir):
     scan = plan[plan.index("account_code"):]
     filters = [x for x in scan.splitlines() if "Filter" in x and "account_code" in x]
     assert filters and "Exchange" not in filters[-1] and plan.rindex("Filter") > plan.index("Exchange")
+
+
+def test_a_later_asset_sale_waits_for_the_earliest_one(spark):
+    docs = make_docs(spark, [
+        {"doc_id": "a", "kind": "asset_sale", "asset_id": 1, "amount": D(0), "posted_at": datetime(2024, 1, 1)},
+        {"doc_id": "b", "kind": "asset_sale", "asset_id": 1, "amount": D(50), "posted_at": datetime(2024, 1, 2)},
+        {"doc_id": "c", "kind": "asset_sale", "asset_id": 2, "amount": D(50), "posted_at": datetime(2024, 1, 2)},
+    ])
+    assets = spark.createDataFrame([(i, 1, "press", "253", None, D(100), 5, None, "active") for i in (1, 2)], SCHEMAS["fixed_assets"])
+    reasons = {r.doc_id: r.reason for r in posting.document_rejects(docs, assets).collect()}
+    assert reasons == {"a": "non_positive_amount", "b": "asset_not_available"}
+
+
+def test_stock_counts_split_purchases_at_the_exact_moment(spark):
+    vouchers, lines = make_journal_tables(spark, [
+        (1, 1, "2023-12-31T23:59:59", "purchase", [("153", 100, 0)]),
+        (2, 1, "2024-01-01T00:00:00", "purchase", [("153.01", 20, 0)]),
+        (3, 1, "2024-01-15T10:00:00", "purchase", [("153", 5, 0)]),
+        (4, 1, "2024-01-15T10:00:01", "purchase", [("153", 1000, 0)]),
+        (5, 2, "2024-01-02T00:00:00", "purchase", [("153", 7, 0)]),
+    ])
+    count = {"kind": "stock_count", "amount": D(30), "period_start": date(2024, 1, 1)}
+    docs = make_docs(spark, [
+        {"doc_id": "in", **count}, {"doc_id": "other", "entity_id": 3, **count},
+        {"doc_id": "early", **count, "posted_at": datetime(2023, 12, 1)}])
+    got = {r.doc_id: (r.opening, r.purchases, r.cogs) for r in posting.periodic_cogs(docs, build_journal(vouchers, lines)).collect()}
+    assert got == {"in": (100, 25, 95), "other": (0, 0, -30), "early": (100, 0, 70)}
+
+
+def test_issues_far_beyond_the_stock_match_only_what_there_is(spark):
+    at = datetime(2024, 1, 1)
+    moves = [(0, 1, "P", "in", D(5), D(2), at)] + [(i, 1, "P", "out", D(1), None, at) for i in range(1, 201)]
+    rows = fifo.fifo_costing(spark.createDataFrame(moves, SCHEMAS["stock_moves"])).collect()
+    assert len(rows) == 200
+    assert sorted(r.move_id for r in rows if r.matched_qty) == [1, 2, 3, 4, 5]
+    assert sum(r.cost for r in rows) == 10 and sum(r.shortfall for r in rows) == 195
+
+
+def test_a_write_leaves_what_the_folder_held(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    for n in (3, 2):
+        sinks.write_version(spark.range(n), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+    assert len(sinks.complete_folders(spark, str(tmp_path))) == 2
+    assert spark.read.parquet(sinks.newest_version(spark, str(tmp_path))).count() == 2
+
+
+def test_a_replayed_batch_counts_once(spark, tmp_path):
+    path = str(tmp_path / "log")
+    for batch, n in ((0, 3), (1, 2), (1, 2), (2, 0)):
+        write_batch(spark.range(n), path, batch)
+    assert read_batches(spark, path, "id long").count() == 5
+    assert latest_version(spark, path, "id long", 2).count() == 2
+    assert latest_version(spark, path, "id long").count() == 0
