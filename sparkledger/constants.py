@@ -75,3 +75,7 @@ DOCUMENT_KINDS = (
     "long_term_loan", "debt_reclassification", "severance_provision",
     "long_term_repayment", "advance", "deposit", "asset_sale", "stock_count",
 )
+
+# Foreign-currency revaluation: cash, receivables, payables and loans; exchange gains and losses.
+REVALUED_ACCOUNTS = (100, 102, 120, 121, 300, 320, 321, 400)
+EXCHANGE_GAIN, EXCHANGE_LOSS = "646", "656"
