@@ -9,6 +9,7 @@ next one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkledger.llm.corpus import read_corpus
 from sparkledger.llm.line_dedup import drop_repeated_passages
@@ -36,8 +37,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated so that small sources weigh more, each at least once."""
-    return mix_sources(docs).select(*docs.columns)
+    """Documents repeated so that small sources weigh more, each at least once, in the order of the mixture.
+
+    Blocks follow each other, and within a block the documents of all sources are
+    shuffled. ``mix_order`` alone wouldn't do that, since each source fills a block
+    from a range of its own.
+    """
+    order = ["mix_block", F.xxhash64("mix_order")]
+    return mix_sources(docs).repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
