@@ -8,7 +8,7 @@ next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.llm.corpus import read_corpus
@@ -20,6 +20,13 @@ from sparkledger.llm.resampling import resample
 from sparkledger.llm.tokens import tokenizer_path
 from sparkledger.session import checkpointed
 
+#: Found in texts that have a word at all.
+WORD = r"[^\x20\x09-\x0D]"
+
+
+def _has_word() -> Column:
+    return F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that importance resampling selects."""
@@ -27,13 +34,15 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that occur in earlier ones."""
-    return drop_repeated_passages(docs).select(*docs.columns)
+    """Documents without passages that occur in earlier ones; those with nothing else go."""
+    left = drop_repeated_passages(docs)
+    return left.filter(_has_word() | (F.size("removed_lines") == 0)).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """The first document of each group of near duplicates; all texts without a word are one group."""
+    wordless = docs.filter(~_has_word()).orderBy(F.col("doc_id").asc_nulls_last()).limit(1)
+    return drop_near_duplicates(docs.filter(_has_word())).unionByName(wordless)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
