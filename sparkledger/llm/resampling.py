@@ -13,6 +13,8 @@ from sparkledger.llm.ngram_ratio import RatioModel, fit_ratio
 from sparkledger.llm.words import find_words, slices
 from sparkledger.session import checkpointed
 
+#: Every text is drawn as if it had so many n-grams, so that its length doesn't decide.
+DRAWN_GRAMS = 1000
 
 def kth_largest(values: DataFrame, column: str, k: int, bins: int = 1024) -> float:
     """The k-th largest value, found by counting in ever smaller ranges; nothing is sorted or collected."""
@@ -34,7 +36,7 @@ def kth_largest(values: DataFrame, column: str, k: int, bins: int = 1024) -> flo
 
 
 def _weighed(docs: DataFrame, model: RatioModel, seed: int) -> DataFrame:
-    """Documents with ``_weight`` (log importance weight), ``_ratio`` (per n-gram) and ``_draw`` (weight and Gumbel noise)."""
+    """Documents with ``_weight`` (log importance weight), ``_ratio`` (per n-gram) and ``_draw`` (weight at equal length, and Gumbel noise)."""
     names, text = docs.columns, docs.columns.index("text")
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,17 +49,19 @@ def _weighed(docs: DataFrame, model: RatioModel, seed: int) -> DataFrame:
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     # A hash of the id between 0 and 1, both excluded, takes the place of a random number, so every run draws alike.
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
-    return docs.mapInArrow(weigh, f"{fields}, _weight double, _ratio double").withColumn("_draw", F.col("_weight") - F.log(-F.log(uniform)))
+    return docs.mapInArrow(weigh, f"{fields}, _weight double, _ratio double").withColumn("_draw", DRAWN_GRAMS * F.col("_ratio") - F.log(-F.log(uniform)))
 
 
 def resample(docs: DataFrame, labels: DataFrame, keep: int | None = None, seed: int = 7) -> DataFrame:
     """Every document with its log importance weight and whether the draw selects it.
 
     The weight is the ratio of two generative models of hashed n-grams, of
-    documents rated good in ``labels`` and of all documents. Gumbel noise on the
-    log weights and the ``keep`` largest sums make a draw without replacement in
-    proportion to the weights. By default as many documents are kept as pass
-    the cut that best parts good from bad among the rated ones.
+    documents rated good in ``labels`` and of all documents. For the draw, each
+    log weight is brought to the same length of text. Gumbel noise on these and the
+    ``keep`` largest sums make a draw without replacement in proportion to the
+    weights at that length. By default as many documents are kept as pass the cut
+    that best parts good from bad among the rated ones. The cut is on the same
+    scale, so only documents close to it are left to chance.
 
     Returns the columns of ``docs``, ``log_weight`` and ``selected``, which
     take the place of columns of these names. A null

@@ -3,10 +3,14 @@
 import os
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.llm import quality_rules, resampling
+from sparkledger.llm.ngram_ratio import BUCKET_BITS, RatioModel, _grams
+from sparkledger.llm.words import find_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -63,6 +67,17 @@ def test_resampling_keeps_good_documents(rated):
     assert resampling.resample(docs, labels, keep=500).filter("selected").count() == 500
 
 
+def test_length_does_not_decide_the_draw(spark, monkeypatch):
+    # Long texts a little below 0 pass the cut of -0.1, short ones far below it don't.
+    model = RatioModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 0.0, cut=-0.1)
+    for text, weight in (("aaaa" * 2, -0.02), ("bbbb" * 2, -0.5)):
+        model.weights[_grams(find_words(pa.array([text])))[0][4:]] = weight
+    monkeypatch.setattr(resampling, "fit_ratio", lambda docs, labels: model)
+    docs = spark.createDataFrame([(i, "a" * 100_000 if i % 2 else "b" * 200) for i in range(60)], "doc_id long, text string")
+    got = {r.doc_id for r in resampling.resample(docs, docs).filter("selected").collect()}
+    assert got == set(range(1, 60, 2))
+
+
 def test_resampling_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1.0), (1, None, 1.0), (None, "text", None), (2, "", 0.5)], "doc_id long, text string, log_weight double")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
