@@ -1,15 +1,15 @@
 """Language-model scores of whole texts by a weighted backoff automaton.
 
-The model's unigrams cover every word of the corpus, so their counts stay
-distributed. The automaton holds only n-grams of words with a fixed least share
-of all tokens. There can be at most 1 / share such words, whatever the size of
-the corpus, so every task can hold it.
+The automaton's states are histories of up to two words. Where a history hasn't
+been seen before a word, it backs off to the shorter one. In logarithms, what a
+text gathers on its way is a sum with one weight for each n-gram in it. So no
+task has to hold the automaton: its weights are a table by n-gram that grows
+with the corpus, and the texts look theirs up slice by slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from math import log10
 
 import numpy as np
@@ -18,17 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.llm.corpus import read_corpus
-from sparkledger.llm.words import Words, distinct, find_words, slices, small_batches
+from sparkledger.llm.words import Words, distinct, find_words, mix, slices, small_batches
 from sparkledger.session import checkpointed
 
-#: A word becomes part of the automaton's alphabet from this share of the training tokens on.
-WORD_SHARE = 1e-4
-#: An n-gram becomes an arc from this share on.
-GRAM_SHARE = 2e-6
+#: An n-gram of two or more words has a weight of its own from this count on, whatever the size of the corpus.
+LEAST_COUNT = 2
 ORDER = 3
 DISCOUNT = 0.75
+#: Training tokens for each slice of the n-grams.
+SLICE_TOKENS = 2_000_000
 #: The hash that stands for the end of a text.
 END = np.uint64(0x51ED270B76A1F3C5)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -36,46 +37,31 @@ def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-@dataclass
-class Automaton:
-    """States are histories of up to two frequent words; state 0 has none.
+def joined(history: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams, from those of all their words but the last and of all but the first."""
+    return mix(history * _STEP + shorter)
 
-    ``arcs[state]`` maps a word's number to the log probability of the word there
-    and to the next state. Without an arc the traversal adds ``backoff[state]`` and
-    tries again from ``failure[state]``, down to state 0, where the unigrams decide.
-    ``start`` gives each word's own state.
-    """
 
-    alphabet: np.ndarray
-    arcs: list[dict[int, tuple[float, int]]] = field(default_factory=lambda: [{}])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    failure: list[int] = field(default_factory=lambda: [0])
-    start: dict[int, int] = field(default_factory=dict)
-
-    def traverse(self, numbers: list[int]) -> tuple[float, list[int]]:
-        """Log probability gathered on the way, and the places whose words the unigrams decide."""
-        arcs, backoff, failure, start = self.arcs, self.backoff, self.failure, self.start
-        total, state, left = 0.0, 0, []
-        for at, word in enumerate(numbers):
-            while state:
-                arc = arcs[state].get(word)
-                if arc is not None:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = failure[state]
-            else:
-                left.append(at)
-                state = start.get(word, 0)
-        return total, left
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's number in the alphabet, or -1."""
-        if not len(self.alphabet):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.alphabet, hashes), len(self.alphabet) - 1)
-        return np.where(self.alphabet[at] == hashes, at, -1)
+def _longer(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From all n-grams of one length, in order, those of the next: ``history``, ``shorter`` and the text they are in."""
+    inside = owner[1:] == owner[:-1]
+    return keys[:-1][inside], keys[1:][inside], owner[1:][inside]
+
+
+def _by_slice(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the keys by slice, the slices in use, and where each begins and ends in that order."""
+    place = (keys % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    cuts = np.searchsorted(place[order], np.arange(parts + 1))
+    return order, np.flatnonzero(np.diff(cuts)), cuts
+
+
+def _blobs(values: np.ndarray, used: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.array([values[cuts[s]:cuts[s + 1]].tobytes() for s in used], pa.binary())
+
+
+def _joined_blobs(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
 def _training(docs: DataFrame, training) -> DataFrame:
@@ -109,80 +95,83 @@ def word_counts(docs: DataFrame, training) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _gram_counts(docs: DataFrame, training, alphabet: np.ndarray) -> DataFrame:
-    """Counts of the runs of two and three words of the alphabet: ``gram`` (their numbers, packed) and ``n``."""
-    base, model = np.int64(len(alphabet) + 1), Automaton(alphabet)
+def gram_counts(docs: DataFrame, training, parts: int) -> DataFrame:
+    """Runs of two and more words seen ``LEAST_COUNT`` times: ``size`` (words), ``word`` (hash), ``history``, ``shorter`` and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(2, ORDER + 1)]
+        waiting = 0
+
+        def merged() -> Iterator[pa.RecordBatch]:
+            for size, found in enumerate(held, 2):
+                history, shorter = (np.concatenate(x) for x in zip(*found))
+                keys, at, rank = distinct(joined(history, shorter))
+                order, used, cuts = _by_slice(keys, parts)
+                n = np.bincount(rank, minlength=len(keys)).astype(np.uint32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(used), size, np.int32)), pa.array(used.astype(np.int32)),
+                     *[_blobs(v[order], used, cuts) for v in (history[at], shorter[at], n)]], names=["size", "slice", "history", "shorter", "n"])
+                found.clear()
+
         for batch in batches:
             for a, b in slices(batch.column(0)):
-                tokens, first = _sequence(find_words(batch.column(0)[a:b], lower=True))
-                w = model.numbers(tokens) + 1
-                w = np.insert(w, first[1:], 0)  # no run crosses two texts
-                two = np.where((w[:-1] > 0) & (w[1:] > 0), w[:-1] * base + w[1:], 0)
-                three = np.where((two[:-1] > 0) & (two[1:] > 0), two[:-1] * base + w[2:], 0)
-                grams, n = np.unique(np.concatenate([two[two > 0], three[three > 0]]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
-
-    return _training(docs, training).filter("training").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def build_automaton(docs: DataFrame, training, counts: DataFrame, tokens: int, distinct_words: int) -> tuple[Automaton, np.ndarray]:
-    """The automaton and the unigram log probabilities of its alphabet.
-
-    Kept n-grams have their count less a discount; what that and the n-grams left
-    out set free is the state's backoff weight, spread as the shorter history
-    says. So each state's probabilities sum to one.
+                keys, first = _sequence(find_words(batch.column(0)[a:b], lower=True))
+                owner = np.repeat(np.arange(b - a), np.diff(first))
+                for found in held:
+                    history, shorter, owner = _longer(keys, owner)
+                    found.append((history, shorter))
+                    keys = joined(history, shorter)
+                    waiting += len(keys)
+                if waiting > 6_000_000:
+                    yield from merged()
+                    waiting = 0
+        if waiting:
+            yield from merged()
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        history, shorter = (_joined_blobs(parts.column(c), np.uint64) for c in ("history", "shorter"))
+        keys, at, rank = distinct(joined(history, shorter))
+        n = np.bincount(rank, _joined_blobs(parts.column("n"), np.uint32)).astype(np.int64)
+        often = np.flatnonzero(n >= LEAST_COUNT)
+        at = at[often]
+        return pa.table([pa.array(np.full(len(often), parts.column("size")[0].as_py(), np.int32)),
+                         *[pa.array(v.view(np.int64)) for v in (keys[often], history[at], shorter[at], n[often])]],
+                        names=["size", "word", "history", "shorter", "n"])
+
+    rows = _training(docs, training).filter("training").mapInArrow(count, "size int, slice int, history binary, shorter binary, n binary")
+    return rows.groupBy("size", "slice").applyInArrow(add_up, "size int, word long, history long, shorter long, n long")
+
+
+def gram_weights(counts: DataFrame, grams: DataFrame, tokens: int, distinct_words: int) -> DataFrame:
+    """The automaton as a table: ``word`` (hash of an n-gram), ``n`` (of single words), ``arc`` and ``backoff``.
+
+    An n-gram can have several rows, whose values add up. Its ``arc`` is what its
+    last word gains over backing off, and its ``backoff`` is the weight of leaving
+    it as a history. Kept n-grams have their count less a discount; what that and
+    the n-grams left out set free is spread as the shorter history says. So each
+    history's probabilities sum to one.
     """
-    frequent = counts.filter(F.col("n") >= max(2.0, WORD_SHARE * tokens)).toPandas()  # at most 1 / WORD_SHARE rows
-    hashes = frequent.word.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    alphabet, own = hashes[order], frequent.n.to_numpy(np.int64)[order]
-    unigram = np.log10((own + 1) / (tokens + distinct_words + 1))
-    model, base = Automaton(alphabet), len(alphabet) + 1
-    if not len(alphabet):
-        return model, unigram
-    least = max(2.0, GRAM_SHARE * tokens)
-    table = _gram_counts(docs, training, alphabet).filter(F.col("n") >= least).toPandas()  # at most ORDER / GRAM_SHARE rows
-    table = table.sort_values("gram")  # pairs come before runs of three, as their numbers are smaller
-    end = int(model.numbers(np.array([END]))[0])
-    count = dict(zip(table.gram.tolist(), table.n.tolist()))
-    histories: dict[int, list[int]] = {}
-    for gram in count:
-        histories.setdefault(gram // base, []).append(gram)
-    states: dict[int, int] = {}
-    for history in sorted(histories):
-        states[history] = len(model.arcs)
-        model.arcs.append({})
-        model.backoff.append(0.0)
-        model.failure.append(0 if history < base else states.get(history % base, 0))
-    model.start = {history - 1: state for history, state in states.items() if history < base}
-
-    def chance(state: int, word: int) -> float:
-        weight = 0.0
-        while state:
-            if word in model.arcs[state]:
-                return weight + model.arcs[state][word][0]
-            weight += model.backoff[state]
-            state = model.failure[state]
-        return weight + float(unigram[word])
-
-    for history in sorted(histories):
-        state = states[history]
-        total = int(own[history - 1]) if history < base else count[history]
-        kept = sum(count[g] for g in histories[history])
-        free = (total - kept + DISCOUNT * len(histories[history])) / total
-        model.backoff[state] = log10(free)
-        for gram in histories[history]:
-            word = gram % base - 1
-            p = (count[gram] - DISCOUNT) / total + free * 10 ** chance(model.failure[state], word)
-            longer = gram if gram < base * base else gram % (base * base)
-            model.arcs[state][word] = (log10(p), states.get(longer, states.get(gram % base, 0)) if word != end else 0)
-    return model, unigram
-
-
-def _walk(model: Automaton, unigram: np.ndarray, scale: float, slices_of_words: int):
-    """Traverse the texts; leave the words outside the alphabet to the slice of the vocabulary that counts them."""
+    none = F.lit(0.0)
+    below = counts.select("word", "n", ((F.col("n") + 1) / F.lit(float(tokens + distinct_words + 1))).alias("p"))
+    table = counts.select("word", "n", none.alias("arc"), none.alias("backoff"))
+    for size in range(2, ORDER + 1):
+        found = grams.filter(F.col("size") == size)
+        kept = found.groupBy("history").agg(F.sum("n").alias("kept"), F.count("*").alias("kinds"))
+        free = (F.col("total") - F.col("kept") + DISCOUNT * F.col("kinds")) / F.col("total")
+        histories = checkpointed(kept.join(below.select(F.col("word").alias("history"), F.col("n").alias("total")), "history")
+                                 .select("history", "total", free.alias("free")))
+        rows = found.join(histories, "history").join(below.select(F.col("word").alias("shorter"), F.col("p").alias("p_shorter")), "shorter")
+        spread = F.col("free") * F.col("p_shorter")
+        rows = rows.withColumn("spread", spread).withColumn("p", (F.col("n") - DISCOUNT) / F.col("total") + F.col("spread"))
+        below = checkpointed(rows.select("word", "n", "p", F.log10(F.col("p") / F.col("spread")).alias("arc")))
+        zero = F.lit(0).cast("long").alias("n")
+        table = table.unionByName(below.select("word", zero, "arc", none.alias("backoff")))
+        table = table.unionByName(histories.select(F.col("history").alias("word"), zero, none.alias("arc"), F.log10("free").alias("backoff")))
+    return table
+
+
+def _walk(scale: float, parts: int):
+    """Send each stretch of texts' n-grams to the slices that know their weights."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -190,78 +179,69 @@ def _walk(model: Automaton, unigram: np.ndarray, scale: float, slices_of_words:
         for batch in batches:
             for a, b in slices(batch.column(2)):
                 part = batch.slice(a, b - a)
-                tokens, first = _sequence(find_words(part.column(2), lower=True))
-                numbers = model.numbers(tokens)
-                known = numbers >= 0
-                single = np.where(known, unigram[numbers] if len(unigram) else 0.0, -scale)
-                base = np.add.reduceat(single, first[:-1])
-                score, listed = np.empty(b - a), numbers.tolist()
-                for i in range(b - a):
-                    total, left = model.traverse(listed[first[i]:first[i + 1]])
-                    score[i] = total + single[np.array(left, np.int64) + first[i]].sum()
+                keys, first = _sequence(find_words(part.column(2), lower=True))
                 count = np.diff(first)
-                rare = np.flatnonzero(~known)
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                rows = {"chunk": [chunk], "slice": [int(chunk % slices_of_words)]}
-                full = {"ids": one(part.column(0)), "held_out": one(part.column(1)), "n_tokens": one(pa.array(count)),
-                        "n_known": one(pa.array(np.add.reduceat(known.astype(np.int64), first[:-1]))),
-                        "base": one(pa.array(base)), "score": one(pa.array(score))}
-                yield pa.RecordBatch.from_arrays([pa.array(rows["chunk"]), pa.array(rows["slice"], pa.int32()), *full.values(),
-                                                  *[pa.nulls(1, pa.binary())] * 4], names=[*rows, *full, "words", "sizes", "owners", "times"])
-                if len(rare):
-                    owner = np.repeat(np.arange(b - a), count)[rare]
-                    keys, _, rank = distinct(tokens[rare])
-                    pairs, times = np.unique(rank * np.int64(b - a) + owner, return_counts=True)
-                    word, owner = pairs // (b - a), (pairs % (b - a)).astype(np.uint32)
-                    place = (keys % np.uint64(slices_of_words)).astype(np.int64)
-                    sizes, order = np.bincount(word), np.argsort(place, kind="stable")
-                    begin = np.cumsum(sizes) - sizes
-                    # The places of each slice's entries, word by word.
-                    moved = np.repeat(begin[order] - (np.cumsum(sizes[order]) - sizes[order]), sizes[order]) + np.arange(len(pairs))
-                    owner, times = owner[moved], times[moved].astype(np.uint32)
-                    cuts = np.searchsorted(place[order], np.arange(slices_of_words + 1))
-                    inner = np.concatenate([[0], np.cumsum(sizes[order])])[cuts]
-                    used = np.flatnonzero(np.diff(cuts))
-                    blob = lambda values, at: pa.array([values[at[s]:at[s + 1]].tobytes() for s in used], pa.binary())
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(used), chunk)), pa.array(used.astype(np.int32)), *[pa.nulls(len(used), c.type) for c in full.values()],
-                        blob(keys[order], cuts), blob(sizes[order].astype(np.uint32), cuts), blob(owner, inner), blob(times, inner),
-                    ], names=[*rows, *full, "words", "sizes", "owners", "times"])
+                full = {"ids": one(part.column(0)), "held_out": one(part.column(1)), "n_tokens": one(pa.array(count)), "base": one(pa.array(-scale * count))}
+                names = ["chunk", "slice", *full, "words", "sizes", "owners", "times"]
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([chunk % parts], pa.int32()), *full.values(), *[pa.nulls(1, pa.binary())] * 4], names=names)
+                owner = np.repeat(np.arange(b - a), count)
+                found = [(keys, owner)]
+                for _ in range(2, ORDER + 1):
+                    history, shorter, owner = _longer(keys, owner)
+                    keys = joined(history, shorter)
+                    found.append((keys, owner))
+                keys, _, rank = distinct(np.concatenate([k for k, _ in found]))
+                pairs, times = np.unique(rank * np.int64(b - a) + np.concatenate([o for _, o in found]), return_counts=True)
+                word, owner = pairs // (b - a), (pairs % (b - a)).astype(np.uint32)
+                order, used, cuts = _by_slice(keys, parts)
+                sizes = np.bincount(word)
+                begin = np.cumsum(sizes) - sizes
+                # The places of each slice's entries, word by word.
+                moved = np.repeat(begin[order] - (np.cumsum(sizes[order]) - sizes[order]), sizes[order]) + np.arange(len(pairs))
+                inner = np.concatenate([[0], np.cumsum(sizes[order])])[cuts]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(used), chunk)), pa.array(used.astype(np.int32)), *[pa.nulls(len(used), c.type) for c in full.values()],
+                    _blobs(keys[order], used, cuts), _blobs(sizes[order].astype(np.uint32), used, cuts),
+                    _blobs(owner[moved], used, inner), _blobs(times[moved].astype(np.uint32), used, inner)], names=names)
                 chunk += 1
     return walk
 
 
-def _look_up(parts: pa.Table, counts: pa.Table) -> pa.Table:
-    """Add up, for each text, what the counts of one slice of the vocabulary say about its words."""
-    words = counts.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    words, n = words[order], counts.column("n").to_numpy()[order]
-    known, logs = [], []
-    for w, s, o, t in zip(*[parts.column(c).to_pylist() for c in ("words", "sizes", "owners", "times")]):
-        if w is None:
-            known.append(None)
-            logs.append(None)
+def _look_up(parts: pa.Table, weights: pa.Table) -> pa.Table:
+    """Add up, for each text, what one slice of the weights says about its n-grams."""
+    words, _, rank = distinct(weights.column("word").to_numpy().view(np.uint64))
+    n, weight = (np.bincount(rank, weights.column(c).to_numpy(), len(words)) for c in ("n", "weight"))
+    sums: dict[str, list[bytes | None]] = {"known": [], "logs": [], "gains": []}
+    for row in zip(*[parts.column(c) for c in ("words", "sizes", "owners", "times")]):
+        if not row[0].is_valid:
+            for column in sums.values():
+                column.append(None)
             continue
-        w, s, o, t = np.frombuffer(w, np.uint64), np.frombuffer(s, np.uint32), np.frombuffer(o, np.uint32), np.frombuffer(t, np.uint32)
+        w, s, o, t = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, (np.uint64, np.uint32, np.uint32, np.uint32)))
         at = np.minimum(np.searchsorted(words, w), max(0, len(words) - 1))
-        c = np.where(words[at] == w, n[at], 0) if len(words) else np.zeros(len(w), np.int64)
-        each = np.repeat(c, s)
-        known.append(np.bincount(o, t * (each > 0)).astype(np.int64).tobytes())
-        logs.append(np.bincount(o, t * np.log10(each + 1.0)).tobytes())
-    return parts.drop_columns(["slice", "words", "sizes", "owners", "times"]).append_column("known", pa.array(known, pa.binary())).append_column("logs", pa.array(logs, pa.binary()))
+        hit = words[at] == w if len(words) else np.zeros(len(w), bool)
+        each, gain = (np.repeat(np.where(hit, v[at], 0.0) if len(words) else np.zeros(len(w)), s) for v in (n, weight))
+        sums["known"].append(np.bincount(o, t * (each > 0)).astype(np.int64).tobytes())
+        sums["logs"].append(np.bincount(o, t * np.log10(each + 1.0)).tobytes())
+        sums["gains"].append(np.bincount(o, t * gain).tobytes())
+    out = parts.drop_columns(["slice", "words", "sizes", "owners", "times"])
+    for name, column in sums.items():
+        out = out.append_column(name, pa.array(column, pa.binary()))
+    return out
 
 
 def _add_up(parts: pa.Table) -> pa.Table:
     """The texts of one chunk, with the sums from all slices."""
     at = next(i for i, ids in enumerate(parts.column("n_tokens").is_valid().to_pylist()) if ids)
-    row = {c: parts.column(c).slice(at, 1).combine_chunks() for c in ("ids", "held_out", "n_tokens", "n_known", "base", "score")}
+    row = {c: parts.column(c).slice(at, 1).combine_chunks() for c in ("ids", "held_out", "n_tokens", "base")}
     row = {c: (v.chunk(0) if isinstance(v, pa.ChunkedArray) else v).flatten() for c, v in row.items()}
-    known, logs = row["n_known"].to_numpy().copy(), np.zeros(len(row["ids"]))
-    for k, s in zip(parts.column("known").to_pylist(), parts.column("logs").to_pylist()):
-        if k is not None:
-            known[:len(k) // 8] += np.frombuffer(k, np.int64)
-            logs[:len(s) // 8] += np.frombuffer(s, np.float64)
-    return pa.table([row["ids"], row["held_out"], row["n_tokens"], pa.array(known), pa.array(row["base"].to_numpy() + logs), pa.array(row["score"].to_numpy() + logs)],
+    total = {"known": np.zeros(len(row["ids"]), np.int64), "logs": row["base"].to_numpy().copy(), "gains": np.zeros(len(row["ids"]))}
+    for name, sums in total.items():
+        for part in parts.column(name).to_pylist():
+            if part is not None:
+                sums[:len(part) // 8] += np.frombuffer(part, sums.dtype)
+    return pa.table([row["ids"], row["held_out"], row["n_tokens"], *map(pa.array, (total["known"], total["logs"], total["logs"] + total["gains"]))],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
 
@@ -269,10 +249,9 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """Log probabilities of all texts under a model learned from those that aren't held out.
 
     Words are runs without ASCII white space, A to Z in lower case; each text
-    ends with an end token. One pass counts all words, a second one the n-grams of
-    the frequent words, and a third one runs every text through the automaton.
-    The counts of the other words are looked up by slices of the vocabulary, to
-    which each stretch of texts sends every such word once.
+    ends with an end token. One pass counts all words, a second one all runs of two
+    and three words, and a third one sends each text's n-grams to the slices of
+    the table of weights. Each stretch of texts sends every n-gram once.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (smoothed unigrams alone) and
@@ -286,15 +265,17 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     held_out = F.coalesce(held_out, F.lit(False))
     counts = checkpointed(word_counts(docs, ~held_out))
     distinct_words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    model, unigram = build_automaton(docs, ~held_out, counts, tokens, distinct_words)
-    scale = log10(tokens + distinct_words + 1)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // 4_000_000)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // SLICE_TOKENS)
+    grams = checkpointed(gram_counts(docs, ~held_out, parts))
+    weights = gram_weights(counts, grams, tokens, distinct_words)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    totals = f"chunk long, ids array<{kind}>, held_out array<boolean>, n_tokens array<long>, n_known array<long>, base array<double>, score array<double>"
+    totals = f"chunk long, ids array<{kind}>, held_out array<boolean>, n_tokens array<long>, base array<double>"
     walked = docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
-        _walk(model, unigram, scale, parts), totals.replace("chunk long,", "chunk long, slice int,") + ", words binary, sizes binary, owners binary, times binary")
-    sliced = counts.withColumn("slice", F.expr(f"cast(pmod(pmod(word, {parts}) + if(word < 0, {(1 << 64) % parts}, 0), {parts}) as int)"))
-    looked_up = walked.groupBy("slice").cogroup(sliced.groupBy("slice")).applyInArrow(_look_up, totals + ", known binary, logs binary")
+        _walk(log10(tokens + distinct_words + 1), parts),
+        totals.replace("chunk long,", "chunk long, slice int,") + ", words binary, sizes binary, owners binary, times binary")
+    sliced = weights.select("word", "n", (F.col("arc") + F.col("backoff")).alias("weight"),
+                            F.expr(f"cast(pmod(pmod(word, {parts}) + if(word < 0, {(1 << 64) % parts}, 0), {parts}) as int)").alias("slice"))
+    looked_up = walked.groupBy("slice").cogroup(sliced.groupBy("slice")).applyInArrow(_look_up, totals + ", known binary, logs binary, gains binary")
     scored = looked_up.groupBy("chunk").applyInArrow(
         _add_up, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

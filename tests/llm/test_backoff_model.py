@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,17 +44,53 @@ def test_every_state_gives_probabilities_that_sum_to_one(spark):
     docs = spark.createDataFrame([(i, text[i:]) for i in range(12)], "doc_id long, text string")
     counts = bm.word_counts(docs, F.lit(True)).cache()
     size, total = counts.agg(F.count("*"), F.sum("n")).first()
-    model, unigram = bm.build_automaton(docs, F.lit(True), counts, total, size)
-    assert len(model.arcs) > 10
-    rest = 1 - sum(10 ** unigram)
-
-    def chance(state, word):
-        weight = 0.0
-        while state:
-            if word in model.arcs[state]:
-                return 10 ** (weight + model.arcs[state][word][0])
-            weight, state = weight + model.backoff[state], model.failure[state]
-        return 10 ** weight * (10 ** unigram[word] if word >= 0 else rest)
-
-    for state in range(len(model.arcs)):
-        assert sum(chance(state, w) for w in range(-1, len(unigram))) == pytest.approx(1)
+    grams = bm.gram_counts(docs, F.lit(True), 3).cache()
+    arc, backoff = {}, {}
+    for r in bm.gram_weights(counts, grams, total, size).collect():
+        arc[r.word] = arc.get(r.word, 0) + r.arc
+        backoff[r.word] = backoff.get(r.word, 0) + r.backoff
+    unigram = {r.word: (r.n + 1) / (total + size + 1) for r in counts.collect()}
+    key = lambda a, b: int(bm.joined(np.array([a]).view(np.uint64), np.array([b]).view(np.uint64)).view(np.int64)[0])
+    pairs = [(r.history, r.shorter, r.word) for r in grams.filter("size = 2").collect()]
+    assert len(pairs) > 10
+
+    def chance(history, word):  # after one word
+        return 10 ** (backoff.get(history, 0) + arc.get(key(history, word), 0)) * unigram[word]
+
+    rest = 1 - sum(unigram.values())
+    for a, b, pair in pairs:
+        assert sum(chance(a, w) for w in unigram) + 10 ** backoff[a] * rest == pytest.approx(1)
+        free = 10 ** backoff.get(pair, 0)
+        longer = sum(free * 10 ** arc.get(key(pair, key(b, w)), 0) * chance(b, w) for w in unigram)
+        assert longer + free * 10 ** backoff.get(b, 0) * rest == pytest.approx(1)
+
+
+def plain_score(text, count, total, words):
+    """The same model, one probability after another."""
+    def chance(history, word):
+        if not history:
+            return (count[word,] + 1) / (total + words + 1)
+        shorter, seen = chance(history[1:], word), count[history]
+        after = [n for g, n in count.items() if len(g) == len(history) + 1 and g[:-1] == history and n >= 2]
+        if not after:
+            return shorter
+        own = count[(*history, word)]
+        return (own - 0.75 if own >= 2 else 0) / seen + (seen - sum(after) + 0.75 * len(after)) / seen * shorter
+    t = tokens(text)
+    return sum(math.log10(chance(tuple(t[max(0, i - 2):i]), w)) for i, w in enumerate(t))
+
+
+def test_scores_equal_a_plain_model_and_rare_phrases_count_in_a_large_corpus(spark):
+    # Texts made up for the test: a phrase seen five times among 300,000 other words.
+    rows = [(i, "the cat sat on the mat " * 1000, False) for i in range(50)] + [(100 + i, f"a velvet quasar hums {i}", False) for i in range(5)]
+    rows += [(200, "the velvet quasar hums on", True), (201, "never seen the mat", True), (202, "", True), (203, "velvet quasar", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
+    count = Counter()
+    for _, text, held in rows:
+        t = [] if held else tokens(text)
+        count.update(tuple(t[i:i + k]) for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    single = [n for g, n in count.items() if len(g) == 1]
+    got = {r.doc_id: r for r in bm.score_texts(docs, F.col("held")).collect()}
+    for i, text, _ in rows[49:]:
+        assert math.isclose(got[i].score, plain_score(text, count, sum(single), len(single)), rel_tol=1e-9)
+    assert got[203].score > got[203].base_score + 2
