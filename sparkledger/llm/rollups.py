@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparkledger.llm.corpus import read_corpus
 from sparkledger.llm.tokens import TokenTable, tokenizer_path
 from sparkledger.llm.words import slices, small_batches
-from sparkledger.session import fresh_dir
+from sparkledger.session import checkpointed, fresh_dir
 
 KEYS = ["source", "lang", "tokenizer_version"]
 LOG_SCHEMA = ("source string, lang string, tokenizer_version string, documents long, tokens long, "
@@ -82,9 +82,25 @@ def totals(spark: SparkSession, log_dir: str) -> DataFrame:
     return sums.filter((F.col("documents") != 0) | (F.col("tokens") != 0))
 
 
+def commit_history(counts: DataFrame, log_dir: str) -> None:
+    """Bring every document into the log by a series of batches that ends in its count.
+
+    All documents come first. A third of them are counted with an end token,
+    which a revision takes off; its batch is committed twice, as after a lost reply.
+    Another third is deleted and delivered anew.
+    """
+    third = F.pmod(F.xxhash64("doc_id"), F.lit(3))
+    ended = F.col("n_tokens") + 1
+    change = lambda rows, op, old=F.lit(0): rows.withColumns({"op": F.lit(op), "old_tokens": old})
+    commit_batch(change(counts.withColumn("n_tokens", F.when(third == 1, ended).otherwise(F.col("n_tokens"))), "insert"), log_dir, "initial")
+    for _ in range(2):
+        commit_batch(change(counts.filter(third == 1), "revise", ended), log_dir, "revised")
+    commit_batch(change(counts.filter(third == 2), "delete"), log_dir, "deleted")
+    commit_batch(change(counts.filter(third == 2), "insert"), log_dir, "delivered anew")
+
+
 def corpus_token_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Token totals of a new log after the batch that inserts every document."""
+    """Token totals of a new log after inserts, revisions and deletes that leave every document in it."""
     log_dir = fresh_dir(spark, "token_totals")
-    counts = token_counts(read_corpus(spark, base, "documents"), tokenizer_path("word_bpe_49k.json"))
-    commit_batch(counts.withColumns({"op": F.lit("insert"), "old_tokens": F.lit(0)}), log_dir, "initial")
+    commit_history(checkpointed(token_counts(read_corpus(spark, base, "documents"), tokenizer_path("word_bpe_49k.json"))), log_dir)
     return totals(spark, log_dir)

@@ -90,3 +90,14 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, docs, tmp_path):
     assert result() == {}
     rollups.commit_batch(inserts.limit(0), log, "4")
     assert result() == {}
+
+
+def test_corpus_totals_come_from_changes_of_every_kind(spark, tmp_path, monkeypatch):
+    log = str(tmp_path / "log")
+    monkeypatch.setattr(rollups, "fresh_dir", lambda spark, job: log)
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    got = {(r.source, r.lang): (r.documents, r.tokens) for r in rollups.corpus_token_totals(spark, base).collect()}
+    counts = rollups.token_counts(rollups.read_corpus(spark, base, "documents"), tokenizer_path("word_bpe_49k.json"))
+    assert got == {(r.source, r.lang): (r.n, r.t) for r in counts.groupBy("source", "lang").agg(F.count("*").alias("n"), F.sum("n_tokens").alias("t")).collect()}
+    attempts = spark.read.parquet(log).groupBy("batch_id").agg(F.countDistinct("attempt").alias("n"), F.min("documents").alias("least")).collect()
+    assert len(attempts) == 4 and max(r.n for r in attempts) == 2 and min(r.least for r in attempts) < 0
