@@ -12,14 +12,13 @@ from sparkledger.llm import packing, rollups
 from sparkledger.llm.tokens import TokenTable, tokenizer_path
 
 # Texts made up for the tests: empty, odd white space, contractions, accents, marks and a very long one.
-TEXTS = [None, "", "   ", "It's a Test, isn't it?", "é“quoted”é\x1cx don't\n\n12ab34.c", "<|endoftext|> a\x01b \x01", "x" * 5000,
+TEXTS = [None, "", "   ", "It's a Test, isn't it?", "é“quoted”é\x1cx don't\n\n12ab34.c", "<|endoftext|> a\x01b \x01", "end<|endoftext|>ing <|startoftext|><| x> a<b", "x" * 5000,
          "The THE the.the; Ça été—naïve word", "word " * 70_000, "one\ttwo\x0bthree"]
 
 
 def plain(name):
     from tokenizers import Tokenizer
     t = Tokenizer.from_file(tokenizer_path(name))
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids
 
 
