@@ -4,7 +4,8 @@ The automaton's states are histories of up to two words. Where a history hasn't
 been seen before a word, it backs off to the shorter one. In logarithms, what a
 text gathers on its way is a sum with one weight for each n-gram in it. So no
 task has to hold the automaton: its weights are a table by n-gram that grows
-with the corpus, and the texts look theirs up slice by slice.
+with the corpus. The commonest n-grams, of which there is a fixed number at
+most, are looked up where a text is read, and all others slice by slice.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ ORDER = 3
 DISCOUNT = 0.75
 #: Training tokens for each slice of the n-grams.
 SLICE_TOKENS = 2_000_000
+#: An n-gram is common if it is at least this share of the training tokens. So there are at most ``ORDER / COMMON`` of them.
+COMMON = 1e-5
 #: The hash that stands for the end of a text.
 END = np.uint64(0x51ED270B76A1F3C5)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -170,21 +173,32 @@ def gram_weights(counts: DataFrame, grams: DataFrame, tokens: int, distinct_word
     return table
 
 
-def _walk(scale: float, parts: int):
-    """Send each stretch of texts' n-grams to the slices that know their weights."""
+def common_weights(weights: DataFrame, counts: DataFrame, grams: DataFrame, tokens: int) -> np.ndarray:
+    """Three rows: the sorted hashes of the common n-grams (their bits, held as doubles), ``n`` and ``weight``."""
+    often = F.col("n") >= COMMON * tokens
+    words = counts.filter(often).select("word").unionByName(grams.filter(often).select("word"))
+    found = weights.join(F.broadcast(words), "word").groupBy("word").agg(F.sum("n").alias("n"), F.sum(F.col("arc") + F.col("backoff")).alias("weight")).toPandas()
+    keys = found.word.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return np.stack([keys[order].view(np.float64), found.n.to_numpy(np.float64)[order], found.weight.to_numpy(np.float64)[order]])
+
+
+def _sums(owner: np.ndarray, times: np.ndarray, n: np.ndarray, weight: np.ndarray, texts: int) -> list[np.ndarray]:
+    """For each text: its tokens known from training, the logs of their counts, and what longer histories gain."""
+    return [np.bincount(owner, times * v, texts) for v in (n > 0, np.log10(n + 1.0), weight)]
+
+
+def _walk(scale: float, parts: int, common: np.ndarray):
+    """Add up the weights of common n-grams, and send the others of each stretch of texts to the slices that know them."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        chunk = TaskContext.get().partitionId() << 32
+        chunk, known = TaskContext.get().partitionId() << 32, common[0].view(np.uint64)
         for batch in batches:
             for a, b in slices(batch.column(2)):
                 part = batch.slice(a, b - a)
                 keys, first = _sequence(find_words(part.column(2), lower=True))
                 count = np.diff(first)
-                one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                full = {"ids": one(part.column(0)), "held_out": one(part.column(1)), "n_tokens": one(pa.array(count)), "base": one(pa.array(-scale * count))}
-                names = ["chunk", "slice", *full, "words", "sizes", "owners", "times"]
-                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([chunk % parts], pa.int32()), *full.values(), *[pa.nulls(1, pa.binary())] * 4], names=names)
                 owner = np.repeat(np.arange(b - a), count)
                 found = [(keys, owner)]
                 for _ in range(2, ORDER + 1):
@@ -194,11 +208,21 @@ def _walk(scale: float, parts: int):
                 keys, _, rank = distinct(np.concatenate([k for k, _ in found]))
                 pairs, times = np.unique(rank * np.int64(b - a) + np.concatenate([o for _, o in found]), return_counts=True)
                 word, owner = pairs // (b - a), (pairs % (b - a)).astype(np.uint32)
+                at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
+                hit = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+                here, at = hit[word], at[word]
+                sums = _sums(owner[here], times[here], common[1, at[here]], common[2, at[here]], b - a)
+                one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+                full = {"ids": one(part.column(0)), "held_out": one(part.column(1)), "n_tokens": one(pa.array(count)), "known": one(pa.array(sums[0])),
+                        "logs": one(pa.array(sums[1] - scale * count)), "gains": one(pa.array(sums[2]))}
+                names = ["chunk", "slice", *full, "words", "sizes", "owners", "times"]
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([chunk % parts], pa.int32()), *full.values(), *[pa.nulls(1, pa.binary())] * 4], names=names)
+                sizes = np.bincount(word, minlength=len(keys))[~hit]
+                keys, owner, times = keys[~hit], owner[~here], times[~here]
                 order, used, cuts = _by_slice(keys, parts)
-                sizes = np.bincount(word)
                 begin = np.cumsum(sizes) - sizes
                 # The places of each slice's entries, word by word.
-                moved = np.repeat(begin[order] - (np.cumsum(sizes[order]) - sizes[order]), sizes[order]) + np.arange(len(pairs))
+                moved = np.repeat(begin[order] - (np.cumsum(sizes[order]) - sizes[order]), sizes[order]) + np.arange(len(owner))
                 inner = np.concatenate([[0], np.cumsum(sizes[order])])[cuts]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(used), chunk)), pa.array(used.astype(np.int32)), *[pa.nulls(len(used), c.type) for c in full.values()],
@@ -209,39 +233,36 @@ def _walk(scale: float, parts: int):
 
 
 def _look_up(parts: pa.Table, weights: pa.Table) -> pa.Table:
-    """Add up, for each text, what one slice of the weights says about its n-grams."""
+    """Add up what one slice of the weights says about the n-grams of each text that has any that it knows."""
     words, _, rank = distinct(weights.column("word").to_numpy().view(np.uint64))
     n, weight = (np.bincount(rank, weights.column(c).to_numpy(), len(words)) for c in ("n", "weight"))
-    sums: dict[str, list[bytes | None]] = {"known": [], "logs": [], "gains": []}
+    texts, sums = [], []
     for row in zip(*[parts.column(c) for c in ("words", "sizes", "owners", "times")]):
-        if not row[0].is_valid:
-            for column in sums.values():
-                column.append(None)
+        if not row[0].is_valid or not len(words):
+            texts.append(None)
+            sums.append(None)
             continue
         w, s, o, t = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, (np.uint64, np.uint32, np.uint32, np.uint32)))
-        at = np.minimum(np.searchsorted(words, w), max(0, len(words) - 1))
-        hit = words[at] == w if len(words) else np.zeros(len(w), bool)
-        each, gain = (np.repeat(np.where(hit, v[at], 0.0) if len(words) else np.zeros(len(w)), s) for v in (n, weight))
-        sums["known"].append(np.bincount(o, t * (each > 0)).astype(np.int64).tobytes())
-        sums["logs"].append(np.bincount(o, t * np.log10(each + 1.0)).tobytes())
-        sums["gains"].append(np.bincount(o, t * gain).tobytes())
+        at = np.minimum(np.searchsorted(words, w), len(words) - 1)
+        hit = np.repeat(words[at] == w, s)
+        at = np.repeat(at, s)[hit]
+        touched, owner = np.unique(o[hit], return_inverse=True)
+        texts.append(touched.tobytes())
+        sums.append(np.concatenate(_sums(owner, t[hit], n[at], weight[at], len(touched))).tobytes())
     out = parts.drop_columns(["slice", "words", "sizes", "owners", "times"])
-    for name, column in sums.items():
-        out = out.append_column(name, pa.array(column, pa.binary()))
-    return out
+    return out.append_column("texts", pa.array(texts, pa.binary())).append_column("sums", pa.array(sums, pa.binary()))
 
 
 def _add_up(parts: pa.Table) -> pa.Table:
     """The texts of one chunk, with the sums from all slices."""
     at = next(i for i, ids in enumerate(parts.column("n_tokens").is_valid().to_pylist()) if ids)
-    row = {c: parts.column(c).slice(at, 1).combine_chunks() for c in ("ids", "held_out", "n_tokens", "base")}
+    row = {c: parts.column(c).slice(at, 1).combine_chunks() for c in ("ids", "held_out", "n_tokens", "known", "logs", "gains")}
     row = {c: (v.chunk(0) if isinstance(v, pa.ChunkedArray) else v).flatten() for c, v in row.items()}
-    total = {"known": np.zeros(len(row["ids"]), np.int64), "logs": row["base"].to_numpy().copy(), "gains": np.zeros(len(row["ids"]))}
-    for name, sums in total.items():
-        for part in parts.column(name).to_pylist():
-            if part is not None:
-                sums[:len(part) // 8] += np.frombuffer(part, sums.dtype)
-    return pa.table([row["ids"], row["held_out"], row["n_tokens"], *map(pa.array, (total["known"], total["logs"], total["logs"] + total["gains"]))],
+    total = np.stack([row[c].to_numpy() for c in ("known", "logs", "gains")])
+    for texts, sums in zip(parts.column("texts").to_pylist(), parts.column("sums").to_pylist()):
+        if texts:
+            total[:, np.frombuffer(texts, np.uint32)] += np.frombuffer(sums).reshape(3, -1)
+    return pa.table([row["ids"], row["held_out"], row["n_tokens"], *map(pa.array, (np.rint(total[0]).astype(np.int64), total[1], total[1] + total[2]))],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
 
@@ -251,7 +272,8 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     Words are runs without ASCII white space, A to Z in lower case; each text
     ends with an end token. One pass counts all words, a second one all runs of two
     and three words, and a third one sends each text's n-grams to the slices of
-    the table of weights. Each stretch of texts sends every n-gram once.
+    the table of weights, but for common ones. A slice answers for the texts that it
+    knows an n-gram of, so what is sent and returned grows with the texts alone.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (smoothed unigrams alone) and
@@ -268,14 +290,15 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // SLICE_TOKENS)
     grams = checkpointed(gram_counts(docs, ~held_out, parts))
     weights = gram_weights(counts, grams, tokens, distinct_words)
+    common = common_weights(weights, counts, grams, tokens)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    totals = f"chunk long, ids array<{kind}>, held_out array<boolean>, n_tokens array<long>, base array<double>"
+    totals = f"chunk long, ids array<{kind}>, held_out array<boolean>, n_tokens array<long>, known array<double>, logs array<double>, gains array<double>"
     walked = docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
-        _walk(log10(tokens + distinct_words + 1), parts),
+        _walk(log10(tokens + distinct_words + 1), parts, common),
         totals.replace("chunk long,", "chunk long, slice int,") + ", words binary, sizes binary, owners binary, times binary")
     sliced = weights.select("word", "n", (F.col("arc") + F.col("backoff")).alias("weight"),
                             F.expr(f"cast(pmod(pmod(word, {parts}) + if(word < 0, {(1 << 64) % parts}, 0), {parts}) as int)").alias("slice"))
-    looked_up = walked.groupBy("slice").cogroup(sliced.groupBy("slice")).applyInArrow(_look_up, totals + ", known binary, logs binary, gains binary")
+    looked_up = walked.groupBy("slice").cogroup(sliced.groupBy("slice")).applyInArrow(_look_up, totals + ", texts binary, sums binary")
     scored = looked_up.groupBy("chunk").applyInArrow(
         _add_up, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
