@@ -14,15 +14,23 @@ from sparkledger.llm.byte_gru import ByteGru
 from sparkledger.llm.corpus import read_corpus
 from sparkledger.llm.words import Memo, distinct, find_words, mix, per_text, slices, small_batches
 
-#: The network learns from about this many documents of each language, and from this many words of each.
+#: The network learns from about this many documents of each language, and from this many words, or pieces of long ones, of each.
 TRAINING_DOCS, TRAINING_WORDS = 1500, 64
 STEPS, BATCH = 900, 512
-#: Bytes that the network reads at once; it starts afresh at each word, and longer words are cut.
+#: Bytes that the network reads at once; it starts afresh at each word, and at each piece of a longer one.
 PIECE = 24
 UNKNOWN = "und"
 _LETTER = np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", np.uint8))
 
 
+def _pieces(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words cut into pieces: the word that each is from, where it begins, and its size."""
+    count = -(-(ends - starts) // PIECE)
+    word = np.repeat(np.arange(len(starts)), count)
+    begin = starts[word] + (np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)) * PIECE
+    return word, begin, np.minimum(PIECE, ends[word] - begin)
+
+
 def training_words(docs: DataFrame, learn: Column) -> DataFrame:
     """``lang`` and ``word`` (bytes) of a sample: whole documents are drawn by a hash of their ids, then words spread over each."""
     rated = docs.filter(F.coalesce(learn, F.lit(False)) & F.col("lang").isNotNull())
@@ -36,11 +44,13 @@ def training_words(docs: DataFrame, learn: Column) -> DataFrame:
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 words = find_words(batch.column(1)[a:b])
-                order = np.lexsort((mix(words.hashes + np.arange(len(words.hashes), dtype=np.uint64)), words.owner))
-                place = np.arange(len(order)) - np.repeat(words.first[:-1], words.counts)
-                chosen = order[place < TRAINING_WORDS]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b].take(pa.array(words.owner[chosen])), pa.array([words.word(i)[:PIECE] for i in chosen], pa.binary())],
-                                                 names=["lang", "word"])
+                word, begin, size = _pieces(words.starts, words.ends)
+                text = words.owner[word]
+                order = np.lexsort((mix(words.hashes[word] + np.arange(len(word), dtype=np.uint64)), text))
+                count = np.bincount(text, minlength=b - a)
+                chosen = order[np.arange(len(order)) - np.repeat(np.cumsum(count) - count, count) < TRAINING_WORDS]
+                found = [words.data[i:i + n].tobytes() for i, n in zip(begin[chosen], size[chosen])]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b].take(pa.array(text[chosen])), pa.array(found, pa.binary())], names=["lang", "word"])
 
     return drawn.select("lang", "text").mapInArrow(pick, "lang string, word binary")
 
@@ -85,17 +95,14 @@ def identify(docs: DataFrame, learn: Column) -> DataFrame:
 
     def read_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Sums of the log probabilities at each word's bytes."""
-        pieces = -(-(ends - starts) // PIECE)
-        owner = np.repeat(np.arange(len(starts)), pieces)
-        begin = starts[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PIECE
-        size = np.minimum(PIECE, ends[owner] - begin)
+        owner, begin, size = _pieces(starts, ends)
         out = np.zeros((len(owner), len(languages)))
         for length in np.unique(size):
             same = np.flatnonzero(size == length)
             for at in range(0, len(same), 4096):
                 part = same[at:at + 4096]
                 out[part] = net.log_probabilities(data[begin[part][:, None] + np.arange(length)]).sum(1)
-        return np.add.reduceat(out, np.cumsum(pieces) - pieces, axis=0)
+        return np.add.reduceat(out, np.searchsorted(owner, np.arange(len(starts))), axis=0)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, names = Memo(), np.array([*languages, UNKNOWN], object)

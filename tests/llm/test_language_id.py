@@ -45,3 +45,12 @@ def test_odd_rows(spark):
     assert got[103].lang_pred in ("en", "de") and got[104].lang_pred != "und" and all(0 <= r.score <= 1 for r in got.values())
     assert {r.lang_pred for r in language_id.identify(frame, F.lit(False)).collect()} == {"und"}
     assert language_id.identify(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_text_without_spaces_is_learned_from_throughout(spark):
+    # Made up for the test: two languages that differ only far into their words.
+    rows = [(i, "x" * 24 * (i % 5 + 1) + ("abcdefghijkl" if i % 2 else "nopqrstuvwyz") * 90, ("one", "two")[i % 2]) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = language_id.training_words(frame, F.lit(True)).toPandas()
+    assert len(sample) > 1500 and sample.word.map(len).max() == language_id.PIECE
+    assert all(r.lang_pred == ("one", "two")[r.doc_id % 2] for r in language_id.identify(frame, F.col("doc_id") < 40).collect())
