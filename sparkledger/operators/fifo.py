@@ -19,7 +19,8 @@ from sparkledger.session import checkpointed
 
 KEYS = ("entity_id", "product")
 POS = "decimal(22,4)"
-VAL = "decimal(30,8)"
+#: Wide enough for the largest quantity at the largest price.
+VAL = "decimal(36,8)"
 
 
 def normalise_moves(moves: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def move_positions(moves: DataFrame, stage: bool = True) -> DataFrame:
     out = (r.withColumn("rank", F.col("_one_run").cast("int"))
            .withColumn("end", F.col("quantity_run").cast(POS))
            .withColumn("start", (F.col("quantity_run") - F.col("quantity")).cast(POS))
-           .withColumn("cost_before", (F.col("_value_run") - F.col("_value")).cast(VAL))
+           .withColumn("cost_before", (F.col("_value_run").cast(VAL) - F.col("_value")).cast(VAL))
            .drop("_one", "_value", "_one_run", "quantity_run", "_value_run"))
     return checkpointed(out) if stage else out
 
@@ -68,7 +69,7 @@ def _cost_at(probes: DataFrame, lots: DataFrame) -> DataFrame:
     """F(x) for each probe (probe_id, entity_id, product, x): cost of the first x lot units."""
     anchors = lots.select(*KEYS, "start", F.struct(
         F.col("start").alias("start"), F.col("end").alias("end"),
-        F.coalesce(F.col("unit_price"), F.lit(0)).cast("decimal(16,4)").alias("price"),
+        F.coalesce(F.col("unit_price"), F.lit(0)).cast("decimal(18,4)").alias("price"),
         F.col("cost_before").alias("cost_before"), F.col("moved_at").alias("moved_at")).alias("lot"))
     hit = asof_lookup(probes, anchors, KEYS, "probe_id", "x", "start", "lot")
     cost = F.when(F.col("asof").isNull() | (F.col("x") <= 0), F.lit(0)).otherwise(

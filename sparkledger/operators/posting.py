@@ -68,19 +68,33 @@ def _prepared_columns() -> tuple[dict, dict]:
     derived = {
         "action_norm": F.lower(F.trim("action")),
         "rate": rate,
-        "vat": F.round(C("net") * rate / 100, 2).cast(MONEY),
+        "vat": _money(C("net") * rate / 100),
         "cost0": F.coalesce(C("cost"), F.lit(0)).cast(MONEY),
-        "fx_d": F.round(C("debit") * fx, 2).cast(MONEY),
-        "fx_c": F.round(C("credit") * fx, 2).cast(MONEY),
+        "fx_d": _money(C("debit") * fx),
+        "fx_c": _money(C("credit") * fx),
         "new": F.coalesce(C("new_amount"), C("amount")).cast(MONEY),
-        "gross": F.round(C("quantity") * C("price"), 2).cast(MONEY),
-        "sec_cost": F.round(C("quantity") * F.coalesce(C("unit_cost"), C("price")), 2).cast(MONEY),
+        "gross": _money(F.try_multiply("quantity", "price")),
+        "sec_cost": _money(F.try_multiply(C("quantity"), F.coalesce(C("unit_cost"), C("price")))),
         "commission0": F.coalesce(C("commission"), F.lit(0)).cast(MONEY),
         "kept": _kept_elements(C("lines")),
     }
     return accounts, derived
 
 
+def _money(amount: Column) -> Column:
+    """Rounded to cents; null if it has too many digits for an amount of money."""
+    return F.round(amount, 2).try_cast(MONEY)
+
+
+def _too_large(k: Column, uses_vat: Column) -> Column:
+    """An amount that the document's lines need has too many digits, so it can't be posted."""
+    absent = lambda *amounts: F.expr(" or ".join(f"{a} is null" for a in amounts))
+    over = lambda amount: amount.try_cast(MONEY).isNull()
+    return ((uses_vat & (absent("vat") | over(C("net") + C("vat"))))
+            | ((k == "simple") & absent("fx_d", "fx_c"))
+            | (k.isin(*SECURITIES) & (absent("gross", "sec_cost") | over(C("gross") + C("sec_cost") + C("commission0")))))
+
+
 def _kept_elements(lines: Column) -> Column:
     """Array elements with an account and a positive amount, canonical code, side and rounded amount.
 
@@ -152,6 +166,7 @@ def rejection_reason(kind_col: str = "kind") -> Column:
         .when(((k == "simple") & (C("fx_d") != C("fx_c")))
               | ((k == "compound") & compound_gap) | ((k == "opening") & opening_gap), "imbalance")
         .when(is_deliver & (C("net") + C("vat") - C("amount") < 0), "delivery_below_advance")
+        .when(_too_large(k, uses_vat), "amount_too_large")
     )
 
 

@@ -15,16 +15,20 @@ def _vat_sides(journal: DataFrame) -> DataFrame:
     return journal.groupBy("entity_id").agg(
         total(F.when(code == "191", net)).alias("input_vat"),
         total(F.when(code == "391", -net)).alias("output_vat"),
+        F.max("posted_at").alias("last_posted"),
     )
 
 
 def vat_position(journal: DataFrame) -> DataFrame:
-    """Input and output VAT, the gap, each side's share and carried_forward or payable."""
+    """Input and output VAT, the gap, each side's share and carried_forward or payable.
+
+    Where the two sides nearly cancel, a share can have too many digits for its column; it is null then.
+    """
     v = _vat_sides(journal)
     s = F.col("input_vat") + F.col("output_vat")
 
     def share(x):
-        return F.when(s != 0, percentage(x, s)).cast("decimal(10,2)")
+        return F.when(s != 0, percentage(x, s)).try_cast("decimal(10,2)")
 
     return v.select(
         "entity_id", "input_vat", "output_vat",
@@ -51,7 +55,8 @@ def vat_settlement(journal: DataFrame) -> DataFrame:
     """Offset output against input VAT; the gap goes to 190 (carried forward) or 360 (payable).
 
     Negative amounts post on the other side; zero lines are dropped, so a
-    second run over the journal plus these lines posts nothing.
+    second run over the journal plus these lines posts nothing. ``last_posted`` is
+    the time of the entity's latest line.
     """
     v = _vat_sides(journal)
     i, o = F.col("input_vat"), F.col("output_vat")
@@ -61,5 +66,5 @@ def vat_settlement(journal: DataFrame) -> DataFrame:
         leg(1, "190", "D", F.when(i > o, i - o).otherwise(F.lit(0))),
         leg(1, "360", "C", F.when(o > i, o - i).otherwise(F.lit(0))),
     )
-    out = expand_legs(v.withColumn("legs", arr), "legs", ["entity_id"], SUM_MONEY)
-    return out.select("entity_id", "account_code", "debit", "credit")
+    out = expand_legs(v.withColumn("legs", arr), "legs", ["entity_id", "last_posted"], SUM_MONEY)
+    return out.select("entity_id", "account_code", "debit", "credit", "last_posted")

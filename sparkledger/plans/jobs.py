@@ -235,14 +235,18 @@ def vat_cleared_check(spark: SparkSession, base: str) -> DataFrame:
     return vat.vat_cleared_check(_journal(spark, base))
 
 
-def vat_settlement(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Settle VAT per entity and write one settlement voucher per entity dated as_of."""
+def vat_settlement(spark: SparkSession, base: str, as_of: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Settle VAT per entity and write one settlement voucher per entity.
+
+    It covers all lines and is dated the day of the entity's last one, or covers
+    lines up to ``as_of`` and is dated that day.
+    """
     lines = vat.vat_settlement(journal_ops.as_of_filter(_journal(spark, base), as_of))
-    dated = lines.select(
-        "*", F.format_string("vat:%d:%s", F.col("entity_id"), F.lit(as_of)).alias("voucher_id"),
-        F.lit(as_of).cast("timestamp").alias("posted_at"))
-    written = sinks.write_version(dated, sinks.sub(output_dir(spark, "vat_settlement", out_dir, base), as_of))
-    return written.select(*lines.columns)
+    day = F.to_date("last_posted") if as_of is None else F.lit(as_of).cast("date")
+    dated = lines.withColumn("posted_at", day.cast("timestamp")).drop("last_posted").withColumn(
+        "voucher_id", F.format_string("vat:%d:%s", F.col("entity_id"), F.date_format("posted_at", "yyyy-MM-dd")))
+    written = sinks.write_version(dated, sinks.sub(output_dir(spark, "vat_settlement", out_dir, base), as_of or "all"))
+    return written.select("entity_id", "account_code", "debit", "credit")
 
 
 def closing_preview(spark: SparkSession, base: str, as_of: str = CLOSE_AS_OF) -> DataFrame:
@@ -386,9 +390,22 @@ def asset_register(spark: SparkSession, base: str) -> DataFrame:
     return assets_ops.asset_register(_t(spark, base, "fixed_assets"), _journal(spark, base))
 
 
-def depreciation_next_charge(spark: SparkSession, base: str) -> DataFrame:
-    """Next year's depreciation charge of every active asset."""
-    nc = assets_ops.depreciation_next_charge(_t(spark, base, "fixed_assets"), _journal(spark, base))
+def _depreciated_journal(spark: SparkSession, base: str, posted_dir: str | None, before: str | None = None) -> DataFrame:
+    """The journal and the lines of earlier depreciation runs in ``posted_dir``, those dated before a day if one is given."""
+    journal = _journal(spark, base).select("asset_id", "voucher_id", "account_code", "debit", "credit", "source", "posted_at")
+    if posted_dir is None or not sinks.exists(spark, sinks.sub(posted_dir, "lines")):
+        return journal
+    lines = spark.read.parquet(sinks.sub(posted_dir, "lines"))
+    if before is not None:
+        lines = lines.filter(F.col("posted_at") < F.lit(before).cast("timestamp"))
+    # Hashed ids below 0 can't meet those of loaded vouchers.
+    lines = lines.withColumns({"voucher_id": -1 - F.shiftrightunsigned(F.xxhash64("voucher_id"), 1), "source": F.lit("depreciation")})
+    return journal.unionByName(lines.select(*journal.columns))
+
+
+def depreciation_next_charge(spark: SparkSession, base: str, posted_dir: str | None = None) -> DataFrame:
+    """Next year's depreciation charge of every active asset, after the runs that wrote to ``posted_dir``."""
+    nc = assets_ops.depreciation_next_charge(_t(spark, base, "fixed_assets"), _depreciated_journal(spark, base, posted_dir))
     return nc.select("asset_id", "entity_id", "year_no", "charge")
 
 
@@ -397,12 +414,18 @@ def depreciation_schedule(spark: SparkSession, base: str) -> DataFrame:
     return assets_ops.depreciation_schedule(_t(spark, base, "fixed_assets"))
 
 
-def depreciation_run(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Post next year's depreciation; one voucher per asset and year, appended once."""
-    nc = assets_ops.depreciation_next_charge(_t(spark, base, "fixed_assets"), _journal(spark, base))
+def depreciation_run(spark: SparkSession, base: str, out_dir: str | None = None, as_of: str = CLOSE_AS_OF) -> DataFrame:
+    """Post next year's depreciation at ``as_of``; one voucher per asset and year, appended once.
+
+    A run builds on those for earlier dates in the same folder, so each date posts
+    one more year, and a rerun for a date posts nothing more.
+    """
+    root = output_dir(spark, "depreciation_run", out_dir, base)
+    nc = assets_ops.depreciation_next_charge(_t(spark, base, "fixed_assets"), _depreciated_journal(spark, base, root, as_of))
     lines = assets_ops.depreciation_lines(nc)
-    keyed = lines.withColumn("voucher_id", F.format_string("depreciation:%d:%d", F.col("asset_id"), F.col("year_no")))
-    sinks.append_new(keyed, sinks.sub(output_dir(spark, "depreciation_run", out_dir, base), "lines"), ["voucher_id"])
+    keyed = lines.withColumns({"voucher_id": F.format_string("depreciation:%d:%d", F.col("asset_id"), F.col("year_no")),
+                               "posted_at": F.lit(as_of).cast("timestamp")})
+    sinks.append_new(keyed, sinks.sub(root, "lines"), ["voucher_id"])
     return lines
 
 
@@ -472,8 +495,13 @@ def _post(spark, base, kinds):
     return posting.post_kinds(_docs(spark, base), kinds).select(*posting.LINE_COLUMNS)
 
 
-def post_sale(spark: SparkSession, base: str) -> DataFrame:
-    """Lines of accepted sale documents (sale voucher and cost-of-goods voucher)."""
+def post_sale(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Lines of accepted sale documents (sale voucher and cost-of-goods voucher).
+
+    Sales whose cost is above 1.5 times their net price are posted too, and written as ``warnings``.
+    """
+    sales = posting.validate_documents(_docs(spark, base).filter(F.col("kind") == "sale"), None)
+    sinks.write_version(posting.high_cost_sales(sales), sinks.sub(output_dir(spark, "post_sale", out_dir, base), "warnings"))
     return _post(spark, base, ["sale"])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.constants import EXCHANGE_GAIN, EXCHANGE_LOSS, REVALUED_ACCOUNTS
@@ -22,6 +22,17 @@ def foreign_lines(journal: DataFrame) -> DataFrame:
     return journal.filter(main_code("account_code").isin(*REVALUED_ACCOUNTS) & F.col("currency").isin(*fx.CURRENCIES))
 
 
+def _at_rate(amount: Column, rate: Column) -> Column:
+    """An amount times a rate, rounded half-up to cents once.
+
+    The product of two decimals may already be rounded to fit, so whole cents are
+    multiplied by whole millionths. Null for a balance of 10^18 or more.
+    """
+    exact = F.abs(amount * 100).try_cast("decimal(20,0)") * (rate * 1_000_000).cast("decimal(17,0)") + F.lit(500_000)
+    cents = ((exact - exact % 1_000_000) / 1_000_000).try_cast("decimal(28,0)")
+    return (F.when(amount < 0, -cents).otherwise(cents) * F.lit("0.01").cast("decimal(2,2)")).try_cast(SUM_MONEY)
+
+
 def revalue(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Balance of each entity, account and currency at its voucher rates and at the closing rate.
 
@@ -34,7 +45,7 @@ def revalue(lines: DataFrame, rates: DataFrame) -> DataFrame:
         total(F.round(net / F.col("fx_rate"), 2)).cast(SUM_MONEY).alias("foreign_balance"), total(net).cast(SUM_MONEY).alias("book_balance"))
     # The rates are as few as the currencies that foreign_lines lets through.
     closing = rates.select("currency", F.col("rate").alias("closing_rate"))
-    revalued = F.round(F.col("foreign_balance") * F.col("closing_rate"), 2).cast(SUM_MONEY)
+    revalued = _at_rate(F.col("foreign_balance"), F.col("closing_rate"))
     return balances.join(F.broadcast(closing), "currency", "left").select(
         "entity_id", "account_code", "currency", "foreign_balance", "book_balance", "closing_rate",
         revalued.alias("revalued"), (revalued - F.col("book_balance")).cast(SUM_MONEY).alias("difference"))

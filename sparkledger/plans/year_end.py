@@ -108,7 +108,7 @@ def year_end_run(spark: SparkSession, base: str, as_of: str = "2025-12-31", out_
     totals = checkpointed(reduce(DataFrame.unionByName, [
         account_totals(journal, "before"), account_totals(written["documents"], "documents"),
         account_totals(written["depreciation"], "depreciation")]))
-    write(as_vouchers(vat.vat_settlement(totals), F.format_string("vat:%d:%s", "entity_id", F.lit(as_of)), "vat", as_of), "vat")
+    write(as_vouchers(vat.vat_settlement(totals).drop("last_posted"), F.format_string("vat:%d:%s", "entity_id", F.lit(as_of)), "vat", as_of), "vat")
     totals = totals.unionByName(account_totals(written["vat"], "vat"))
     write(reports.income_statement(totals), "income_statement")
     write(as_vouchers(closing.period_close(totals, as_of), F.format_string("close:%d:%s:%s", "entity_id", F.lit(as_of), "stage"),
