@@ -1,18 +1,21 @@
-"""Journal maintenance: deleting vouchers with all their lines.
+"""Deleting vouchers with all their lines.
 
-A delete writes a new snapshot of headers and lines into a fresh folder, so
-the snapshot being read is never overwritten.
+A delete only writes markers, one for each voucher. The tables stay as they
+are, and readers leave marked vouchers out, so what is deleted decides the work
+and not the size of the journal. The tables and the markers together are the
+new snapshot. ``clean_up`` later takes marked vouchers out of a loaded journal
+for good, rewriting only the fiscal years that hold any.
 """
 
 from __future__ import annotations
 
-import uuid
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.session import fresh_dir
-from sparkledger.sources import sinks
+from sparkledger.session import checkpointed
+from sparkledger.sources import journal, sinks
 
 
 def delete_outcomes(vouchers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -25,18 +28,41 @@ def delete_outcomes(vouchers: DataFrame, requests: DataFrame) -> DataFrame:
     return r.select("entity_id", "voucher_id", outcome.alias("outcome"))
 
 
-def voucher_delete(spark: SparkSession, vouchers: DataFrame, lines: DataFrame, requests: DataFrame,
-                   out_root: str) -> DataFrame:
-    """Apply delete requests; write the new snapshot and audit events; return the outcomes."""
-    outcomes = delete_outcomes(vouchers, requests)
-    snapshot = fresh_dir(spark, "voucher_delete") if out_root is None else sinks.sub(
-        out_root, "snapshots", uuid.uuid4().hex)
-    deleted = outcomes.filter(F.col("outcome") == "deleted").select("voucher_id")
-    vouchers.join(deleted, "voucher_id", "left_anti").write.parquet(sinks.sub(snapshot, "ledger_vouchers.parquet"))
-    lines.join(deleted, "voucher_id", "left_anti").write.parquet(sinks.sub(snapshot, "ledger_lines.parquet"))
-    audit = outcomes.filter(F.col("outcome") != "not_found").select(
-        "entity_id",
+def delete_events(outcomes: DataFrame) -> DataFrame:
+    """An audit event for each deletion and each refusal."""
+    return outcomes.filter(F.col("outcome") != "not_found").select(
+        "entity_id", "voucher_id",
         F.when(F.col("outcome") == "deleted", "DELETE").otherwise("DELETE_REFUSED").alias("action"),
         F.format_string("voucher %d: %s", F.col("voucher_id"), F.col("outcome")).alias("details"))
-    audit.write.parquet(sinks.sub(snapshot, "audit"))
+
+
+def voucher_delete(vouchers: DataFrame, requests: DataFrame, root: str) -> DataFrame:
+    """Mark the vouchers that may be deleted under ``root``, write audit events, and return each request's outcome."""
+    outcomes = checkpointed(delete_outcomes(vouchers, requests))
+    marked = outcomes.filter("outcome = 'deleted'").select("voucher_id").distinct()
+    marked.write.parquet(sinks.new_folder(sinks.sub(root, journal.DELETIONS)))
+    sinks.write_version(delete_events(outcomes).drop("voucher_id"), sinks.sub(root, "audit"))
     return outcomes
+
+
+def clean_up(spark: SparkSession, out_dir: str) -> list[int]:
+    """Write the fiscal years that hold marked vouchers anew without them; returns these years.
+
+    ``read_loaded_journal`` reads them in place of the loaded ones. Nothing that was written before changes.
+    """
+    marked = journal.deleted_vouchers(spark, out_dir)
+    if marked is None:
+        return []
+    held = journal.loaded_lines(spark, out_dir)
+    years = [r[0] for r in held.join(marked, "voucher_id", "left_semi").select("fiscal_year").distinct().collect()]
+    for year in years:
+        kept = journal.without_deleted(held.filter(F.col("fiscal_year") == year), marked)
+        kept.sortWithinPartitions("entity_id", "posted_at", "voucher_id", "line_id").write.parquet(
+            sinks.new_folder(os.path.join(out_dir, journal.CLEANED), str(year)))
+    return sorted(years)
+
+
+def snapshot(spark: SparkSession, root: str, *tables: DataFrame) -> list[DataFrame]:
+    """Tables with a ``voucher_id``, without the vouchers marked under ``root``."""
+    marked = journal.deleted_vouchers(spark, root)
+    return [t if marked is None else journal.without_deleted(t, marked) for t in tables]

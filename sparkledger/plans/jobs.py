@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkledger.functions.money import clean_amounts as clean_amount_columns
 from sparkledger.functions.text import fold_turkish
 from sparkledger.operators import assets as assets_ops
-from sparkledger.operators import closing, fifo, posting, reconcile, vat
+from sparkledger.operators import closing, fifo, maintenance, posting, reconcile, vat
 from sparkledger.plans import analytics, reports
 from sparkledger.plans.month_ends import dated_trial_balance, restated_balances
 from sparkledger.session import checkpointed, output_dir
@@ -106,10 +106,36 @@ def ledger_load(spark: SparkSession, base: str, out_dir: str | None = None) -> D
 
 
 def voucher_delete(spark: SparkSession, base: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Delete requested vouchers: outcomes, audit events and a new journal snapshot."""
-    from sparkledger.operators.maintenance import voucher_delete as run
-    return run(spark, _t(spark, base, "ledger_vouchers"), _t(spark, base, "ledger_lines"), requests,
-               output_dir(spark, "voucher_delete", out_dir, base))
+    """Mark requested vouchers as deleted and write audit events; returns each request's outcome.
+
+    The tables and the markers are the new snapshot; ``maintenance.snapshot`` reads them together.
+    """
+    return maintenance.voucher_delete(_t(spark, base, "ledger_vouchers"), requests, output_dir(spark, "voucher_delete", out_dir, base))
+
+
+def complete_audit_log(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """One log of all events: those logged, and those of postings, record changes, voucher deletions and the period close.
+
+    The log is written with the audit log's columns, so ``analytics.audit_trail``
+    lists it. Ids of added events are hashes of what they are about, so a rerun gives
+    the same events. Deletions are dated by the recording of their voucher.
+    """
+    docs, vouchers = _docs(spark, base), _t(spark, base, "ledger_vouchers")
+    columns = ["origin", "ref", "entity_id", "action", "details", "logged_at"]
+    event = lambda df, origin, ref: df.withColumns({"origin": F.lit(origin), "ref": F.col(ref).cast("string")})
+    posted = posting.audit_events_of(posting.validate_documents(docs, _t(spark, base, "fixed_assets")))
+    changed = counterparties.audit_events(_t(spark, base, "counterparty_changes")).withColumn("details", F.format_string("record %s: %s", "counterparty_id", "name"))
+    deleted = maintenance.delete_events(maintenance.delete_outcomes(vouchers, _t(spark, base, "delete_requests")))
+    deleted = deleted.join(vouchers.select("voucher_id", F.col("recorded_at").alias("logged_at")), "voucher_id").withColumn(
+        "about", F.concat_ws(":", "entity_id", "voucher_id"))
+    closed = closing.period_close(_journal(spark, base), CLOSE_AS_OF).select("entity_id").distinct().withColumns({
+        "about": F.col("entity_id"), "action": F.lit("CLOSE_PERIOD"), "details": F.lit(f"closed period ending {CLOSE_AS_OF}"),
+        "logged_at": F.lit(CLOSE_AS_OF).cast("timestamp")})
+    log = event(_t(spark, base, "audit_log"), "log", "log_id").select("log_id", *columns)
+    for rows in (event(posted, "document", "doc_id"), event(changed, "counterparty", "seq"), event(deleted, "deletion", "about"), event(closed, "closing", "about")):
+        log = log.unionByName(rows.withColumn("log_id", F.shiftrightunsigned(F.xxhash64("origin", "ref"), 1)).select("log_id", *columns))
+    written = sinks.write_version(log, sinks.sub(output_dir(spark, "complete_audit_log", out_dir, base), "log"))
+    return written.select("origin", "ref", "entity_id", "action", "logged_at")
 
 
 # Reports

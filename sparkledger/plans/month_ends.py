@@ -93,6 +93,11 @@ def add_lines(spark: SparkSession, root: str, lines: DataFrame, batch: str, thro
     _write(carried_forward(carried, until), sinks.sub(root, "month_ends", name))
 
 
+def remove_lines(spark: SparkSession, root: str, lines: DataFrame, batch: str) -> None:
+    """Take lines out of the kept balances again, for example those of deleted vouchers."""
+    add_lines(spark, root, lines.withColumns({c: -F.col(c) for c in ("debit", "credit")}), batch)
+
+
 def month_end_balances(spark: SparkSession, root: str) -> DataFrame:
     """Debit and credit totals of every account at each month end; ``month`` is the month's first day."""
     return _read(spark, root, "month_ends").groupBy(*ACCOUNT, "month").agg(*_sums())

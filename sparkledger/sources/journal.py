@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.codes import canonical_code
 from sparkledger.functions.money import MONEY, RATE, zero_if_null
+from sparkledger.session import bounded_broadcast
 from sparkledger.sources import sinks
 from sparkledger.sources.tables import read_table
 
@@ -122,10 +123,41 @@ JOURNAL_SCHEMA = (
 )
 
 
-def read_loaded_journal(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest journal that ``ledger_load`` wrote under ``out_dir``; fiscal_year filters prune folders."""
+#: Folders beside a loaded journal: markers of deleted vouchers, and fiscal years written anew without them.
+DELETIONS, CLEANED = "deletions", "cleaned"
+
+
+def deleted_vouchers(spark: SparkSession, root: str) -> DataFrame | None:
+    """``voucher_id`` of all vouchers marked as deleted under ``root``; None if there are no markers."""
+    folders = sinks.complete_folders(spark, os.path.join(root, DELETIONS))
+    return spark.read.schema("voucher_id long").parquet(*folders).distinct() if folders else None
+
+
+def without_deleted(rows: DataFrame, marked: DataFrame) -> DataFrame:
+    """Rows of vouchers that aren't marked. Markers are broadcast unless there are too many."""
+    return rows.join(bounded_broadcast(marked), "voucher_id", "left_anti").select(*rows.columns)
+
+
+def loaded_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest loaded journal, marked vouchers included unless their fiscal year was cleaned up since."""
     folder = sinks.newest_version(spark, os.path.join(out_dir, "ledger"))
-    return _read_part(spark, folder, "journal", JOURNAL_SCHEMA).select(*LEDGER_COLUMNS)
+    loaded_at = os.path.basename(folder).split("-")[1]
+    cleaned = {}
+    for name in sinks.complete_folders(spark, os.path.join(out_dir, CLEANED)):
+        year, written_at, _ = os.path.basename(name).split("-")
+        if written_at > loaded_at:
+            cleaned[int(year)] = name
+    lines = _read_part(spark, folder, "journal", JOURNAL_SCHEMA).select(*LEDGER_COLUMNS)
+    if not cleaned:
+        return lines
+    anew = spark.read.schema(JOURNAL_SCHEMA).parquet(*cleaned.values()).select(*LEDGER_COLUMNS)
+    return lines.filter(~F.col("fiscal_year").isin(*cleaned)).unionByName(anew)
+
+
+def read_loaded_journal(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest journal that ``ledger_load`` wrote under ``out_dir``, without deleted vouchers; fiscal_year filters prune folders."""
+    lines, marked = loaded_lines(spark, out_dir), deleted_vouchers(spark, out_dir)
+    return lines if marked is None else without_deleted(lines, marked)
 
 
 def as_of_filter(journal: DataFrame, as_of: str | None) -> DataFrame:

@@ -45,6 +45,7 @@ SCHEMAS = {
     ),
     "fx_bulletins": "bulletin_id long, fetched_at timestamp, xml string",
     "checklist_events": "seq long, entity_id long, step_index int, done boolean, changed_at timestamp",
+    "delete_requests": "entity_id long, voucher_id long",
     "audit_log": "log_id long, entity_id long, action string, details string, logged_at timestamp",
     "answer_keys": "scenario_id string, side string, account_code string, amount decimal(18,2), tolerance decimal(18,2)",
     "submissions": (

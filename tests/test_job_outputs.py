@@ -6,8 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sparkledger.operators import maintenance
 from sparkledger.plans import jobs
+from sparkledger.plans.analytics import audit_trail
 from sparkledger.sources import sinks
+from sparkledger.sources.journal import loaded_lines, read_loaded_journal
 from sparkledger.sources.tables import read_table
 
 
@@ -72,17 +75,47 @@ def test_voucher_delete_snapshot_drops_only_deleted_vouchers(spark, sf0001, tmp_
     out = str(tmp_path / "del")
     outcomes = jobs.voucher_delete(spark, sf0001, victims, out_dir=out)
     assert {r.outcome for r in outcomes.collect()} == {"deleted"}
-    snap = glob.glob(os.path.join(out, "snapshots", "*"))
-    assert len(snap) == 1
-    kept = spark.read.parquet(os.path.join(snap[0], "ledger_vouchers.parquet"))
+    kept, lines = maintenance.snapshot(spark, out, vouchers, read_table(spark, sf0001, "ledger_lines"))
     assert kept.count() == vouchers.count() - 3
     gone = {r.voucher_id for r in victims.collect()}
-    lines = spark.read.parquet(os.path.join(snap[0], "ledger_lines.parquet"))
     assert lines.filter(F.col("voucher_id").isin(*gone)).count() == 0
     raw = read_table(spark, sf0001, "ledger_lines")
     assert lines.count() == raw.filter(~F.col("voucher_id").isin(*gone)).count()
 
 
+def test_deleting_ten_vouchers_writes_ten_markers_and_cleaning_up_their_years_only(spark, sf0001, tmp_path):
+    out = str(tmp_path / "books")
+    loaded = jobs.ledger_load(spark, sf0001, out_dir=out)
+    year = loaded.filter("fiscal_year = 2024").select("entity_id", "voucher_id").distinct().orderBy("voucher_id").limit(10)
+    gone = [r.voucher_id for r in year.collect()]
+    want = sorted(r.line_id for r in loaded.filter(~F.col("voucher_id").isin(gone)).collect())
+    assert jobs.voucher_delete(spark, sf0001, year, out_dir=out).count() == 10
+    assert spark.read.parquet(os.path.join(out, "deletions", "*")).count() == 10
+    lines = lambda: sorted(r.line_id for r in read_loaded_journal(spark, out).select("line_id").collect())
+    assert lines() == want
+    assert maintenance.clean_up(spark, out) == [2024]
+    assert lines() == want
+    assert loaded_lines(spark, out).filter(F.col("voucher_id").isin(gone)).count() == 0
+    assert maintenance.clean_up(spark, out) == []
+    jobs.ledger_load(spark, sf0001, out_dir=out)
+    assert lines() == want
+
+
+def test_all_events_are_in_one_log(spark, sf0001, tmp_path):
+    run = lambda: jobs.complete_audit_log(spark, sf0001, out_dir=str(tmp_path))
+    events = {(r.origin, r.ref): r for r in run().collect()}
+    assert run().count() == len(events) and all(r.logged_at is not None for r in events.values())
+    log = spark.read.parquet(sinks.newest_version(spark, str(tmp_path / "log")))
+    assert audit_trail(log).select("log_id").distinct().count() == len(events)
+    count = lambda origin: sum(o == origin for o, _ in events)
+    assert count("log") == read_table(spark, sf0001, "audit_log").count()
+    assert count("document") == read_table(spark, sf0001, "source_docs").select("doc_id").distinct().count()
+    assert count("counterparty") == jobs.counterparty_audit_events(spark, sf0001, out_dir=str(tmp_path / "c")).count()
+    assert count("closing") == jobs.period_close(spark, sf0001, out_dir=str(tmp_path / "p")).select("entity_id").distinct().count()
+    outcomes = maintenance.delete_outcomes(read_table(spark, sf0001, "ledger_vouchers"), read_table(spark, sf0001, "delete_requests"))
+    assert count("deletion") == outcomes.filter("outcome != 'not_found'").count() > 0
+
+
 @pytest.mark.parametrize("fmt", ["json", "csv"])
 def test_journal_reads_the_same_from_text_formats(spark, sf0001, tmp_path, fmt):
     from sparkledger.plans.reports import trial_balance

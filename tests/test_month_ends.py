@@ -33,7 +33,7 @@ def test_any_day_equals_the_full_sum_also_after_back_dated_and_deleted_lines(spa
     month_ends.add_lines(spark, root, journal, "rest")  # a batch counts once
     assert check(journal) == []
     gone = F.col("voucher_id") % 7 == 0
-    month_ends.add_lines(spark, root, journal.filter(gone).withColumns({"debit": -F.col("debit"), "credit": -F.col("credit")}), "deleted")
+    month_ends.remove_lines(spark, root, journal.filter(gone), "deleted")
     assert check(journal.filter(~gone)) == []
 
 
