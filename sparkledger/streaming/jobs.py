@@ -19,7 +19,7 @@ from sparkledger.functions.money import SUM_MONEY, total, zero_if_null
 from sparkledger.operators import closing, posting
 from sparkledger.session import output_dir
 from sparkledger.sources import counterparties, sinks
-from sparkledger.sources.journal import clean_headers
+from sparkledger.sources.journal import clean_headers, clean_lines
 from sparkledger.sources.tables import SCHEMAS, read_stream, read_table
 from sparkledger.streaming.sinks import latest_by_key, latest_version, read_batches, write_batch
 
@@ -29,7 +29,7 @@ CASH_ACCOUNTS = ("100", "102")
 # Version of the state and sink layout the streams keep. A change to what a
 # stream stores bumps it, so a query never resumes from state written under
 # other rules.
-STATE_VERSION = 5
+STATE_VERSION = 6
 
 
 def _root(spark: SparkSession, job: str, base: str, out_dir: str | None) -> str:
@@ -146,52 +146,43 @@ JOURNAL_SCHEMA = (
     "line_id long, voucher_id long, entity_id long, posted_at timestamp, account_code string, "
     "debit decimal(18,2), credit decimal(18,2), fiscal_year int"
 )
-PENDING_SCHEMA = "line_id long, voucher_id long, account_code string, debit decimal(18,2), credit decimal(18,2)"
-HEADER_SCHEMA = "voucher_id long, entity_id long, posted_at timestamp"
+
+
+def matched_lines(vouchers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Journal lines from a stream of headers and one of lines, whichever comes first.
+
+    The join keeps both sides in the state store, so no batch reads earlier files
+    again. It has no time limit: a header may follow its lines at any time.
+    """
+    heads = clean_headers(vouchers).select("voucher_id", "entity_id", "posted_at")
+    unique = lines.dropDuplicates(["line_id"]).select(
+        "line_id", "voucher_id", canonical_code("account_code").alias("account_code"),
+        zero_if_null("debit").alias("debit"), zero_if_null("credit").alias("credit"))
+    return unique.join(heads, "voucher_id").select(
+        "line_id", "voucher_id", "entity_id", "posted_at", "account_code", "debit", "credit", F.year("posted_at").alias("fiscal_year"))
 
 
 def stream_ledger_ingest(spark: SparkSession, base: str, out_dir: str | None = None,
                          max_files: int | None = None) -> DataFrame:
-    """Join lines to headers as both arrive; unmatched lines wait in a pending set.
+    """Join the streams of headers and lines into the journal, in any order of arrival.
 
-    Headers and lines are one tagged stream, de-duplicated by key in the
-    state store. Each batch joins the pending lines plus its new lines to all
-    headers seen so far; matches are emitted once, the rest stay pending (the
-    quarantine once the streams are drained).
+    The journal is a table that each batch appends to once, also after a restart,
+    and that other streams can follow. ``stream_quarantine`` gives the lines
+    that still have no header.
     """
     root = _root(spark, "stream_ledger_ingest", base, out_dir)
-    heads_path, pending_path, journal_path = (sinks.sub(root, x) for x in ("headers", "pending", "journal"))
-    h = read_stream(spark, base, "ledger_vouchers", max_files)
-    h = clean_headers(h).select(F.lit("H").alias("tag"), F.concat(F.lit("H"), F.col("voucher_id").cast("string")).alias("key"),
-                                "voucher_id", "entity_id", "posted_at",
-                                *[F.lit(None).cast(t).alias(c) for c, t in (
-                                    ("line_id", "long"), ("account_code", "string"), ("debit", "decimal(18,2)"),
-                                    ("credit", "decimal(18,2)"))])
-    ln = read_stream(spark, base, "ledger_lines", max_files).select(
-        F.lit("L").alias("tag"), F.concat(F.lit("L"), F.col("line_id").cast("string")).alias("key"), "voucher_id",
-        F.lit(None).cast("long").alias("entity_id"), F.lit(None).cast("timestamp").alias("posted_at"), "line_id",
-        canonical_code("account_code").alias("account_code"), zero_if_null("debit").alias("debit"),
-        zero_if_null("credit").alias("credit"))
-    events = h.unionByName(ln).dropDuplicates(["key"])
-
-    def merge(batch: DataFrame, k: int) -> None:
-        write_batch(batch.filter(F.col("tag") == "H").select("voucher_id", "entity_id", "posted_at"), heads_path, k)
-        heads = read_batches(spark, heads_path, HEADER_SCHEMA, k + 1).drop("batch_id")
-        waiting = latest_version(spark, pending_path, PENDING_SCHEMA, k).unionByName(
-            batch.filter(F.col("tag") == "L").select("line_id", "voucher_id", "account_code", "debit", "credit"))
-        matched = waiting.join(heads, "voucher_id", "inner").withColumn("fiscal_year", F.year("posted_at"))
-        write_batch(matched.select("line_id", "voucher_id", "entity_id", "posted_at", "account_code", "debit",
-                                   "credit", "fiscal_year"), journal_path, k)
-        write_batch(waiting.join(heads.select("voucher_id"), "voucher_id", "left_anti"), pending_path, k)
-
-    _run(events.writeStream.foreachBatch(merge), sinks.sub(root, "checkpoint"))
-    return read_batches(spark, journal_path, JOURNAL_SCHEMA).drop("batch_id")
+    journal = sinks.sub(root, "journal")
+    rows = matched_lines(read_stream(spark, base, "ledger_vouchers", max_files), read_stream(spark, base, "ledger_lines", max_files))
+    _run(rows.writeStream.format("parquet").option("path", journal), sinks.sub(root, "checkpoint"))
+    waiting = clean_lines(read_table(spark, base, "ledger_lines")).distinct().join(
+        read_table(spark, base, "ledger_vouchers").select("voucher_id"), "voucher_id", "left_anti")
+    sinks.write_version(waiting.select("line_id", "voucher_id", "account_code", "debit", "credit", F.lit("orphan").alias("reason")), sinks.sub(root, "quarantine"))
+    return spark.read.schema(JOURNAL_SCHEMA).parquet(journal)
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Lines still waiting for a header after the last batch."""
-    return latest_version(spark, sinks.sub(root, "pending"), PENDING_SCHEMA).withColumn(
-        "reason", F.lit("orphan"))
+    """Lines without a header when the ingest last ran."""
+    return spark.read.parquet(sinks.newest_version(spark, sinks.sub(root, "quarantine")))
 
 
 # Document posting
@@ -228,22 +219,31 @@ def stream_document_posting(spark: SparkSession, base: str, out_dir: str | None
 
 # Daily cash inflow with a lateness bound
 
+INFLOW_SCHEMA = "entity_id long, day date, inflow decimal(28,2)"
+
+
+def daily_inflow(journal: DataFrame, lateness_days: int) -> DataFrame:
+    """Debits to cash and bank per entity and day of a journal stream.
+
+    A day is closed once a line is posted more than ``lateness_days`` after its end:
+    its total leaves the state store, and lines that come later still are left out.
+    """
+    cash = journal.filter(F.col("account_code").isin(*CASH_ACCOUNTS)).withWatermark("posted_at", f"{lateness_days} days")
+    return cash.groupBy("entity_id", F.window("posted_at", "1 day").alias("day")).agg(total("debit").alias("inflow")).select(
+        "entity_id", F.to_date("day.start").alias("day"), "inflow")
+
+
 def stream_daily_cash_inflow(spark: SparkSession, base: str, out_dir: str | None = None,
                              lateness_days: int = 150, max_files: int | None = None) -> DataFrame:
-    """Debits to cash and bank per entity and day, kept current from the line stream.
+    """Debits to cash and bank per entity and day, kept current from the journal stream.
 
-    The stream keeps totals per voucher, and the view joins them to the headers
-    as they stand, so lines may come before their headers. Vouchers recorded
-    more than ``lateness_days`` after their accounting date are left out here;
-    they remain in the journal and in the batch reports.
+    It follows the journal that ``stream_ledger_ingest`` appends to, which this job
+    brings up to date first. Lines left out here for being late remain in the journal.
     """
     root = _root(spark, "stream_daily_cash_inflow", base, out_dir)
-    log = sinks.sub(root, "updates")
-    lines = read_stream(spark, base, "ledger_lines", max_files).filter(canonical_code("account_code").isin(*CASH_ACCOUNTS))
-    _run(voucher_totals_stream(lines).writeStream.outputMode("update").foreachBatch(lambda df, k: write_batch(df, log, k)),
+    ingest, log = sinks.sub(root, "ingest"), sinks.sub(root, "updates")
+    stream_ledger_ingest(spark, base, ingest, max_files)
+    journal = spark.readStream.schema(JOURNAL_SCHEMA).parquet(sinks.sub(ingest, "journal"))
+    _run(daily_inflow(journal, lateness_days).writeStream.outputMode("update").foreachBatch(lambda df, k: write_batch(df, log, k)),
          sinks.sub(root, "checkpoint"))
-    latest = latest_by_key(read_batches(spark, log, VOUCHER_SCHEMA), ["voucher_id", "account_code"])
-    heads = read_table(spark, base, "ledger_vouchers").filter(
-        F.coalesce(F.datediff("recorded_at", "posted_at"), F.lit(0)) <= lateness_days)
-    return latest.join(heads.select("voucher_id", "entity_id", F.to_date("posted_at").alias("day")), "voucher_id").groupBy(
-        "entity_id", "day").agg(total("debit_total").alias("inflow"))
+    return latest_by_key(read_batches(spark, log, INFLOW_SCHEMA), ["entity_id", "day"])

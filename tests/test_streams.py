@@ -111,3 +111,29 @@ def test_daily_cash_stream_within_its_lateness_bound(spark, data_dir, tmp_path):
     last = max(d for _, d in want)
     recent = {k for k in want if (last - k[1]).days < 30}
     assert {k: got.get(k) for k in recent} == {k: want[k] for k in recent}
+
+
+def test_closed_days_leave_the_state_and_late_lines_are_left_out(spark, tmp_path):
+    # Made-up cash lines; each list is one batch.
+    batches = [[("2025-01-01", 10), ("2025-01-02", 20)], [("2025-03-01", 5)], [("2025-01-01", 99), ("2025-02-25", 7)], [("2025-05-01", 1)]]
+    journal, totals, rows = str(tmp_path / "journal"), {}, []
+    for i, lines in enumerate(batches):
+        values = ", ".join(f"({100 * i + k}, 1, 1, timestamp'{day} 10:00:00', '102', {amount}.00, 0.00, 2025)" for k, (day, amount) in enumerate(lines))
+        frame = spark.sql(f"select * from values {values} t(line_id, voucher_id, entity_id, posted_at, account_code, debit, credit, fiscal_year)")
+        names = [c.strip().split(" ", 1) for c in stream_jobs.JOURNAL_SCHEMA.replace("(18,2)", "(18.2)").split(",")]
+        frame.select(*[F.col(c).cast(t.replace("18.2", "18,2")) for c, t in names]).coalesce(1).write.mode("append").parquet(journal)
+        found = stream_jobs.daily_inflow(spark.readStream.schema(stream_jobs.JOURNAL_SCHEMA).parquet(journal), 30)
+        keep = lambda df, _: totals.update({str(r.day): r.inflow for r in df.collect()})
+        query = found.writeStream.outputMode("update").option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).foreachBatch(keep).start()
+        query.awaitTermination()
+        rows.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    assert totals == {"2025-01-01": 10, "2025-01-02": 20, "2025-03-01": 5, "2025-02-25": 7, "2025-05-01": 1}
+    assert rows[0] == 2 and rows[-1] == 1
+
+
+def test_no_batch_of_the_ingest_reads_earlier_headers_again(spark, split_tables, tmp_path):
+    base, _ = split_tables
+    plain = stream_jobs.matched_lines(*[stream_jobs.read_stream(spark, base, t) for t in ("ledger_vouchers", "ledger_lines")])
+    assert plain.isStreaming and "StreamingRelation" in plain._jdf.queryExecution().logical().toString()
+    runs = [stream_jobs.stream_ledger_ingest(spark, base, out_dir=str(tmp_path)).count() for _ in range(2)]
+    assert runs[0] == runs[1]
