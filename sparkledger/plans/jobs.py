@@ -32,8 +32,8 @@ def _t(spark, base, name):
     return read_table(spark, base, name)
 
 
-def _journal(spark, base):
-    return journal_ops.read_journal(spark, base)
+def _journal(spark, base, assets=False):
+    return journal_ops.read_journal(spark, base, assets=assets)
 
 
 def _accounts(spark, base):
@@ -246,7 +246,7 @@ def period_trial_balance(spark: SparkSession, base: str) -> DataFrame:
 def report_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven report layouts and return rows written per entity and layout."""
     from sparkledger.sources.export import report_export as run
-    return run(_journal(spark, base), _accounts(spark, base), _t(spark, base, "fixed_assets"),
+    return run(_journal(spark, base, assets=True), _accounts(spark, base), _t(spark, base, "fixed_assets"),
                output_dir(spark, "report_export", out_dir, base))
 
 
@@ -414,12 +414,12 @@ def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def asset_register(spark: SparkSession, base: str) -> DataFrame:
     """Every fixed asset with accumulated depreciation, net book value and status."""
-    return assets_ops.asset_register(_t(spark, base, "fixed_assets"), _journal(spark, base))
+    return assets_ops.asset_register(_t(spark, base, "fixed_assets"), _journal(spark, base, assets=True))
 
 
 def _depreciated_journal(spark: SparkSession, base: str, posted_dir: str | None, before: str | None = None) -> DataFrame:
     """The journal and the lines of earlier depreciation runs in ``posted_dir``, those dated before a day if one is given."""
-    journal = _journal(spark, base).select("asset_id", "voucher_id", "account_code", "debit", "credit", "source", "posted_at")
+    journal = _journal(spark, base, assets=True).select("asset_id", "voucher_id", "account_code", "debit", "credit", "source", "posted_at")
     if posted_dir is None or not sinks.exists(spark, sinks.sub(posted_dir, "lines")):
         return journal
     lines = spark.read.parquet(sinks.sub(posted_dir, "lines"))
@@ -473,7 +473,7 @@ def fifo_stock_valuation(spark: SparkSession, base: str) -> DataFrame:
 
 def subledger_tie_out(spark: SparkSession, base: str) -> DataFrame:
     """Stock, asset and counterparty records of each entity against their ledger accounts."""
-    journal, changes = _journal(spark, base), _t(spark, base, "counterparty_changes")
+    journal, changes = _journal(spark, base, assets=True), _t(spark, base, "counterparty_changes")
     moves, assets = _t(spark, base, "stock_moves"), _t(spark, base, "fixed_assets")
     entities = _t(spark, base, "ledger_vouchers").select("entity_id")
     for table in (moves, assets, changes):
@@ -501,7 +501,7 @@ def document_posting(spark: SparkSession, base: str, out_dir: str | None = None)
     # Each document is validated and posted once; every sink reads the checkpointed copies.
     validated = checkpointed(posting.validate_documents(docs, assets))
     # One pass over the journal: the lines posting needs are staged and feed both disposals and counts.
-    journal = checkpointed(posting.posting_journal(_journal(spark, base)))
+    journal = checkpointed(posting.posting_journal(_journal(spark, base, assets=True)))
     lines, rejects = posting.post_documents(docs, assets, journal, validated)
     lines = checkpointed(lines)
     root = output_dir(spark, "document_posting", out_dir, base)
@@ -599,7 +599,7 @@ def post_asset_disposal(spark: SparkSession, base: str) -> DataFrame:
     docs = _docs(spark, base).filter(F.col("kind") == "asset_sale")
     assets = _t(spark, base, "fixed_assets")
     valid = posting.validate_documents(docs, assets).filter(F.col("reason").isNull())
-    return posting.post_asset_sales(valid, assets, _journal(spark, base)).select(*posting.LINE_COLUMNS)
+    return posting.post_asset_sales(valid, assets, _journal(spark, base, assets=True)).select(*posting.LINE_COLUMNS)
 
 
 def periodic_cogs(spark: SparkSession, base: str) -> DataFrame:

@@ -137,7 +137,7 @@ def dated_trial_balance(spark: SparkSession, base: str, day: str = "2024-08-17",
     """Trial balance at the end of a day, from month-end balances that a first run keeps in ``out_dir``."""
     root = out_dir or fresh_dir(spark, "month_ends")
     if last_month(spark, root) is None:
-        add_lines(spark, root, read_journal(spark, base), "journal")
+        add_lines(spark, root, read_journal(spark, base, assets=False), "journal")
     return reports.trial_balance(balances_on(spark, root, datetime.date.fromisoformat(day)), read_table(spark, base, "accounts"))
 
 
@@ -150,7 +150,7 @@ def restated_balances(spark: SparkSession, base: str, out_dir: str | None = None
     what was known when the month ended.
     """
     root = out_dir or fresh_dir(spark, "restated_balances")
-    lines = checkpointed(read_journal(spark, base, ("voucher_id", "entity_id", "posted_at", "recorded_at")).select(
+    lines = checkpointed(read_journal(spark, base, ("voucher_id", "entity_id", "posted_at", "recorded_at"), assets=False).select(
         *ACCOUNT, "posted_at", _month("posted_at").alias("first"), F.add_months(_month("recorded_at"), -1).alias("until"), "debit", "credit"))
     is_late = F.col("until") >= F.col("first")
     late = lines.filter(is_late).groupBy(*ACCOUNT, "first", "until").agg(

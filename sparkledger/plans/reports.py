@@ -29,6 +29,10 @@ from sparkledger.session import bounded_broadcast, checkpointed
 from sparkledger.sources.chart import chart_names
 
 
+#: Lines of an account that one task may put in order.
+ACCOUNT_LINES = 1_000_000
+
+
 def _side(balance, zero_word: str):
     return (F.when(balance > 0, "debit").when(balance < 0, "credit").otherwise(zero_word))
 
@@ -69,16 +73,17 @@ def journal_listing(journal: DataFrame, accounts: DataFrame) -> DataFrame:
 def account_ledger(journal: DataFrame, codes: list[str] | None = None) -> DataFrame:
     """T-account ledger: ordered movements with sequence, running balance and account totals.
 
-    ``codes`` limits it to these canonical account codes. The running balance
-    is computed in two levels so that no single task holds a whole hot account
-    or a busy day: lines are windowed within (entity, account, hour), and a
-    small per-hour aggregate supplies the running totals of all earlier hours.
+    ``codes`` limits it to these canonical account codes. An account with more
+    than ``ACCOUNT_LINES`` lines isn't left to one task: the running balance then comes
+    in two levels, from lines windowed within (entity, account, hour) and a
+    small per-hour aggregate with the running totals of all earlier hours.
     """
     if codes is not None:
         journal = journal.filter(F.col("account_code").isin(*codes))
-    j = journal.select("entity_id", "account_code", "line_id", "voucher_id", "posted_at", "debit", "credit") \
-        .withColumn("hour", F.date_trunc("hour", "posted_at"))
     keys = ["entity_id", "account_code"]
+    j = checkpointed(journal.select(*keys, "line_id", "voucher_id", "posted_at", "debit", "credit"))
+    busiest = j.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    j = j.withColumn("hour", F.date_trunc("hour", "posted_at") if busiest > ACCOUNT_LINES else F.lit(0))
     hourly = j.groupBy(*keys, "hour").agg(
         total(F.col("debit") - F.col("credit")).alias("hour_net"),
         F.count(F.lit(1)).alias("hour_count"),

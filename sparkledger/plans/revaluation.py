@@ -72,7 +72,7 @@ def fx_revaluation(spark: SparkSession, base: str, as_of: str = "2025-12-31", ou
     (``unrated``), in a folder named for the date.
     """
     root = sinks.sub(output_dir(spark, "fx_revaluation", out_dir, base), as_of)
-    lines = checkpointed(foreign_lines(as_of_filter(read_journal(spark, base), as_of)).select(
+    lines = checkpointed(foreign_lines(as_of_filter(read_journal(spark, base, assets=False), as_of)).select(
         "line_id", "voucher_id", "entity_id", "posted_at", "account_code", "currency", "fx_rate", "debit", "credit"))
     bulletins = read_table(spark, base, "fx_bulletins").filter(F.col("fetched_at") < F.date_add(F.lit(as_of).cast("date"), 1))
     rows = sinks.write_version(revalue(lines, fx.fx_rates_latest(fx.fx_rates_refresh(bulletins))), sinks.sub(root, "balances"))

@@ -52,21 +52,23 @@ def clean_headers(vouchers: DataFrame) -> DataFrame:
     )
 
 
-def build_journal(vouchers: DataFrame, lines: DataFrame, header_cols=HEADER_COLUMNS) -> DataFrame:
+def build_journal(vouchers: DataFrame, lines: DataFrame, header_cols=HEADER_COLUMNS, assets: bool = True) -> DataFrame:
     """Drop repeated lines, then inner-join them to headers; canonical codes, zero-filled amounts.
 
     Lines are hash-partitioned on voucher_id once: the de-duplication runs
     inside that partitioning and the join reuses it. Repeated lines are exact
     copies, so they go by a plain distinct, which lets filters on accounts
     reach the line scan as those on header columns reach the header scan.
+    Without ``assets``, ``asset_id`` is neither read nor compared.
     """
     heads = clean_headers(vouchers).select(*header_cols)
-    unique_lines = clean_lines(lines).repartition("voucher_id").distinct()
+    clean = clean_lines(lines) if assets else clean_lines(lines).drop("asset_id")
+    unique_lines = clean.repartition("voucher_id").distinct()
     return unique_lines.join(heads, "voucher_id", "inner")
 
 
-def read_journal(spark: SparkSession, base: str, header_cols=HEADER_COLUMNS) -> DataFrame:
-    return build_journal(read_table(spark, base, "ledger_vouchers"), read_table(spark, base, "ledger_lines"), header_cols)
+def read_journal(spark: SparkSession, base: str, header_cols=HEADER_COLUMNS, assets: bool = True) -> DataFrame:
+    return build_journal(read_table(spark, base, "ledger_vouchers"), read_table(spark, base, "ledger_lines"), header_cols, assets)
 
 
 LEDGER_COLUMNS = (

@@ -90,3 +90,11 @@ def test_approx_quantiles_are_amounts_near_the_exact_rank(spark, sf001):
             target = math.ceil(q * n)
             lo, hi = xs.index(v) + 1, n - xs[::-1].index(v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_a_busy_account_gives_the_same_ledger_hour_by_hour(spark, data_dir, monkeypatch):
+    from sparkledger.plans import jobs, reports
+    base = f"{data_dir}/sf0.001"
+    whole = sorted(map(tuple, jobs.account_ledger(spark, base).collect()))
+    monkeypatch.setattr(reports, "ACCOUNT_LINES", 10)
+    assert sorted(map(tuple, jobs.account_ledger(spark, base).collect())) == whole
