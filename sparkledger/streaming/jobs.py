@@ -21,7 +21,7 @@ from sparkledger.session import output_dir
 from sparkledger.sources import counterparties, sinks
 from sparkledger.sources.journal import clean_headers, clean_lines
 from sparkledger.sources.tables import SCHEMAS, read_stream, read_table
-from sparkledger.streaming.sinks import latest_by_key, latest_version, read_batches, write_batch
+from sparkledger.streaming.sinks import latest_version, read_batches, read_upserts, upsert_batch, write_batch
 
 CASH_ACCOUNTS = ("100", "102")
 
@@ -40,6 +40,14 @@ def _root(spark: SparkSession, job: str, base: str, out_dir: str | None) -> str:
     return sinks.sub(output_dir(spark, job), f"v{STATE_VERSION}", tag)
 
 
+def _keep_latest(spark: SparkSession, rows: DataFrame, root: str, schema: str, keys: list[str]) -> DataFrame:
+    """Drain an aggregate that reports changed rows into a log under ``root``; returns the latest row of each key."""
+    log = sinks.sub(root, "updates")
+    _run(rows.writeStream.outputMode("update").foreachBatch(lambda df, k: upsert_batch(df, log, k, schema, keys)),
+         sinks.sub(root, "checkpoint"))
+    return read_upserts(spark, log, schema, keys)
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True, timeout: int | None = None):
     w = query_builder.option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if available_now else w).start()
@@ -69,11 +77,8 @@ def stream_trial_balance(spark: SparkSession, base: str, out_dir: str | None = N
     that comes before its header counts as soon as the header is there.
     """
     root = _root(spark, "stream_trial_balance", base, out_dir)
-    log = sinks.sub(root, "updates")
     totals = voucher_totals_stream(read_stream(spark, base, "ledger_lines", max_files))
-    _run(totals.writeStream.outputMode("update").foreachBatch(lambda df, k: write_batch(df, log, k)),
-         sinks.sub(root, "checkpoint"))
-    latest = latest_by_key(read_batches(spark, log, VOUCHER_SCHEMA), ["voucher_id", "account_code"])
+    latest = _keep_latest(spark, totals, root, VOUCHER_SCHEMA, ["voucher_id", "account_code"])
     tb = latest.join(read_table(spark, base, "ledger_vouchers").select("voucher_id", "entity_id"), "voucher_id").groupBy(
         "entity_id", "account_code").agg(total("debit_total").alias("debit_total"), total("credit_total").alias("credit_total"))
     return tb.withColumn("balance", (F.col("debit_total") - F.col("credit_total")).cast(SUM_MONEY))
@@ -88,12 +93,9 @@ def stream_audit_activity(spark: SparkSession, base: str, out_dir: str | None =
                           max_files: int | None = None) -> DataFrame:
     """Audit actions per entity and action kept current from the audit log stream."""
     root = _root(spark, "stream_audit_activity", base, out_dir)
-    log = sinks.sub(root, "updates")
     agg = read_stream(spark, base, "audit_log", max_files).groupBy("entity_id", "action").agg(
         F.count(F.lit(1)).alias("events"), F.max("logged_at").alias("last_logged_at"))
-    _run(agg.writeStream.outputMode("update").foreachBatch(lambda df, k: write_batch(df, log, k)),
-         sinks.sub(root, "checkpoint"))
-    return latest_by_key(read_batches(spark, log, AUDIT_SCHEMA), ["entity_id", "action"])
+    return _keep_latest(spark, agg, root, AUDIT_SCHEMA, ["entity_id", "action"])
 
 
 # Closing checklist
@@ -105,13 +107,9 @@ def stream_closing_checklist(spark: SparkSession, base: str, out_dir: str | None
                              max_files: int | None = None) -> DataFrame:
     """Latest toggle per entity and step, whatever order events arrive in (highest seq wins)."""
     root = _root(spark, "stream_closing_checklist", base, out_dir)
-    log = sinks.sub(root, "updates")
     agg = read_stream(spark, base, "checklist_events", max_files).groupBy("entity_id", "step_index").agg(
         F.max_by("done", "seq").alias("done"), F.max("seq").alias("seq"))
-    _run(agg.writeStream.outputMode("update").foreachBatch(lambda df, k: write_batch(df, log, k)),
-         sinks.sub(root, "checkpoint"))
-    steps = latest_by_key(read_batches(spark, log, STEP_SCHEMA), ["entity_id", "step_index"])
-    return closing.closing_checklist(steps)
+    return closing.closing_checklist(_keep_latest(spark, agg, root, STEP_SCHEMA, ["entity_id", "step_index"]))
 
 
 # Counterparty master merged per micro-batch
@@ -241,9 +239,7 @@ def stream_daily_cash_inflow(spark: SparkSession, base: str, out_dir: str | None
     brings up to date first. Lines left out here for being late remain in the journal.
     """
     root = _root(spark, "stream_daily_cash_inflow", base, out_dir)
-    ingest, log = sinks.sub(root, "ingest"), sinks.sub(root, "updates")
+    ingest = sinks.sub(root, "ingest")
     stream_ledger_ingest(spark, base, ingest, max_files)
     journal = spark.readStream.schema(JOURNAL_SCHEMA).parquet(sinks.sub(ingest, "journal"))
-    _run(daily_inflow(journal, lateness_days).writeStream.outputMode("update").foreachBatch(lambda df, k: write_batch(df, log, k)),
-         sinks.sub(root, "checkpoint"))
-    return latest_by_key(read_batches(spark, log, INFLOW_SCHEMA), ["entity_id", "day"])
+    return _keep_latest(spark, daily_inflow(journal, lateness_days), root, INFLOW_SCHEMA, ["entity_id", "day"])
