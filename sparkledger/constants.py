@@ -79,3 +79,7 @@ DOCUMENT_KINDS = (
 # Foreign-currency revaluation: cash, receivables, payables and loans; exchange gains and losses.
 REVALUED_ACCOUNTS = (100, 102, 120, 121, 300, 320, 321, 400)
 EXCHANGE_GAIN, EXCHANGE_LOSS = "646", "656"
+
+# First digits of the main accounts whose cash flows count as investing and as financing; all others are operating.
+INVESTING_PREFIXES = ("11", "2")
+FINANCING_PREFIXES = ("30", "40", "5")

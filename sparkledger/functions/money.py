@@ -54,3 +54,21 @@ def percentage(part, whole) -> Column:
     up, down = F.abs(part) * F.lit(20000) + F.abs(whole), F.abs(whole) * F.lit(2)
     steps = ((up - up % down) / down).cast("decimal(32,0)")
     return (F.when((part < 0) != (whole < 0), -steps).otherwise(steps) * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(30,2)")
+
+
+def in_proportion(amount, part, whole) -> Column:
+    """amount * part / whole, rounded half-up to cents once; part is a difference of rates and whole a rate above 0.
+
+    Whole cents and millionths are divided with their remainder, since the
+    product itself could be too long for a decimal. Null if the result is.
+    """
+    cents = (F.abs(_col(amount)) * 100).cast("decimal(30,0)")
+    per = (_col(whole) * 1_000_000).cast("decimal(18,0)")
+    times = (F.abs(_col(part)) * 1_000_000).cast("decimal(18,0)")
+    rest = cents % per
+    whole_parts = ((cents - rest) / per).cast("decimal(30,0)")
+    product = (rest.cast("decimal(18,0)") * times).cast("decimal(37,0)")
+    left = product % per
+    small = ((product - left) / per).cast("decimal(19,0)") + F.when(left * 2 >= per, 1).otherwise(0)
+    size = F.try_add(F.try_multiply(whole_parts, times).try_cast("decimal(37,0)"), small)
+    return (F.when((_col(amount) < 0) != (_col(part) < 0), -size).otherwise(size).try_cast("decimal(36,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,2)")

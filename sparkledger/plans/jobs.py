@@ -17,7 +17,10 @@ from sparkledger.functions.text import fold_turkish
 from sparkledger.operators import assets as assets_ops
 from sparkledger.operators import closing, fifo, maintenance, posting, reconcile, vat
 from sparkledger.plans import analytics, reports
+from sparkledger.plans.cash_flow import cash_flow_statement
 from sparkledger.plans.month_ends import dated_trial_balance, restated_balances
+from sparkledger.plans.statements import counterparty_statements
+from sparkledger.plans.vat_returns import monthly_vat_returns
 from sparkledger.session import checkpointed, output_dir
 from sparkledger.sources import chart as chart_ops
 from sparkledger.sources import counterparties, fx, sinks

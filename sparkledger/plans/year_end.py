@@ -32,11 +32,11 @@ def _new_id(*parts: str) -> Column:
     return -1 - F.shiftrightunsigned(F.xxhash64(*parts), 1)
 
 
-def as_vouchers(lines: DataFrame, reference: Column, source: str | Column, as_of: str) -> DataFrame:
+def as_vouchers(lines: DataFrame, reference: Column, source: str | Column, as_of: str | None = None) -> DataFrame:
     """Lines in the journal's columns; ``reference`` names each line's voucher.
 
     Columns that ``lines`` lacks get the value of a plain voucher in local
-    currency, dated ``as_of``.
+    currency, dated ``as_of``, which may be left out if they have their own dates.
     """
     day = F.lit(as_of).cast("timestamp")
     absent = {

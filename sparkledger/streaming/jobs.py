@@ -18,7 +18,7 @@ from sparkledger.functions.codes import canonical_code
 from sparkledger.functions.money import SUM_MONEY, total, zero_if_null
 from sparkledger.operators import closing, posting
 from sparkledger.session import output_dir
-from sparkledger.sources import counterparties, sinks
+from sparkledger.sources import counterparties, fx, sinks
 from sparkledger.sources.journal import clean_headers, clean_lines
 from sparkledger.sources.tables import SCHEMAS, read_stream, read_table
 from sparkledger.streaming.sinks import latest_version, read_batches, read_upserts, upsert_batch, write_batch
@@ -243,3 +243,26 @@ def stream_daily_cash_inflow(spark: SparkSession, base: str, out_dir: str | None
     stream_ledger_ingest(spark, base, ingest, max_files)
     journal = spark.readStream.schema(JOURNAL_SCHEMA).parquet(sinks.sub(ingest, "journal"))
     return _keep_latest(spark, daily_inflow(journal, lateness_days), root, INFLOW_SCHEMA, ["entity_id", "day"])
+
+
+# Rates from bulletin files
+
+RATE_SCHEMA = "bulletin_id long, currency string, rate decimal(18,6), updated_at timestamp"
+BROKEN_SCHEMA = "bulletin_id long, fetched_at timestamp"
+
+
+def stream_fx_rates(spark: SparkSession, folder: str, out_dir: str | None = None, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Buying rates from a folder of bulletin files, and the files that can't be read.
+
+    Each run parses new files only. A broken file is listed and stops nothing.
+    """
+    root = _root(spark, "stream_fx_rates", folder, out_dir)
+    rates, broken = sinks.sub(root, "rates"), sinks.sub(root, "broken")
+
+    def parse(batch: DataFrame, k: int) -> None:
+        write_batch(fx.fx_rates_refresh(batch), rates, k)
+        write_batch(fx.broken_bulletins(batch), broken, k)
+
+    _run(fx.bulletin_files(spark, folder, max_files).writeStream.foreachBatch(parse), sinks.sub(root, "checkpoint"))
+    return (read_batches(spark, rates, RATE_SCHEMA).dropDuplicates(["bulletin_id", "currency"]).drop("batch_id"),
+            read_batches(spark, broken, BROKEN_SCHEMA).drop("batch_id"))
