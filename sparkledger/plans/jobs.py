@@ -18,6 +18,7 @@ from sparkledger.operators import assets as assets_ops
 from sparkledger.operators import closing, fifo, maintenance, posting, reconcile, vat
 from sparkledger.plans import analytics, reports
 from sparkledger.plans.cash_flow import cash_flow_statement
+from sparkledger.plans.duplicate_parties import duplicate_counterparties
 from sparkledger.plans.month_ends import dated_trial_balance, restated_balances
 from sparkledger.plans.statements import counterparty_statements
 from sparkledger.plans.vat_returns import monthly_vat_returns
@@ -168,6 +169,11 @@ def balance_sheet(spark: SparkSession, base: str) -> DataFrame:
     return reports.balance_sheet(_journal(spark, base))
 
 
+def balance_sheet_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Balance sheet amounts by account, group, class and side."""
+    return reports.balance_sheet_levels(_journal(spark, base))
+
+
 def balance_sheet_totals(spark: SparkSession, base: str) -> DataFrame:
     """Class subtotals, both sides, their gap and working capital per entity."""
     return reports.balance_sheet_totals(_journal(spark, base))

@@ -21,7 +21,7 @@ from sparkledger.constants import (
     TAX_RATE,
     VAT_ACCOUNTS,
 )
-from sparkledger.functions.codes import main_code
+from sparkledger.functions.codes import group_code, main_code
 from sparkledger.functions.money import MONEY, SUM_MONEY, percentage, total
 from sparkledger.functions.text import plain_ascii
 from sparkledger.plans.balances import account_balances, classified_balances
@@ -144,6 +144,22 @@ def balance_sheet(journal: DataFrame) -> DataFrame:
     return _sheet_accounts(journal).filter((F.col("shown") != 0) | F.col("is_contra"))
 
 
+def balance_sheet_levels(journal: DataFrame) -> DataFrame:
+    """The balance sheet by account, group, class and side, all from one pass over its accounts.
+
+    Codes below a row's level are null, so the rows under it are those with the same codes and one more.
+    """
+    sheet = balance_sheet(journal).select(
+        "entity_id", F.when(F.col("account_class") <= 2, "assets").otherwise("funding").alias("side"), "account_class",
+        group_code(main_code("account_code")).alias("account_group"), "account_code", "signed")
+    codes = ["side", "account_class", "account_group", "account_code"]
+    sets = [["entity_id", *codes[:depth]] for depth in range(1, 5)]
+    above = [F.when(F.grouping(code) == 0, name) for code, name in (("account_code", "account"), ("account_group", "group"), ("account_class", "class"))]
+    level = F.coalesce(*above, F.lit("side"))
+    return sheet.groupingSets(sets, "entity_id", *codes).agg(
+        level.alias("level"), total("signed").alias("amount"), F.count("*").alias("accounts")).select("entity_id", "level", *codes, "amount", "accounts")
+
+
 def balance_sheet_totals(journal: DataFrame) -> DataFrame:
     """Class subtotals, both sides, their gap, balanced flag and working capital."""
     bs = _sheet_accounts(journal)
