@@ -23,6 +23,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def move(spark: SparkSession, written: str, place: str) -> None:
+    """Give a folder that this run wrote its final place, which must be free."""
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(place)
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"can't move {written} to {place}")
+
+
 def complete_folders(spark: SparkSession, path: str) -> list[str]:
     """Folders right under ``path`` whose write was finished, ordered by name."""
     jvm = spark.sparkContext._jvm

@@ -32,6 +32,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(sinks.new_folder(path, f"{batch_id:012d}"))
 
 
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Add the rows of a batch to a table that streams can follow; a batch that is there already stays as it is.
+
+    The rows are written apart and then moved in as one folder, so readers see a batch whole or not at all.
+    """
+    spark, place = df.sparkSession, sinks.sub(path, f"batch={batch_id}")
+    if sinks.exists(spark, place):
+        return
+    written = sinks.new_folder(sinks.sub(path, "_written"), f"{batch_id:012d}")
+    df.write.parquet(written)
+    sinks.move(spark, written, place)
+
+
 def _batches(spark: SparkSession, path: str, before: int | None) -> dict[int, str]:
     """The first complete folder of each batch, optionally only those before a batch id."""
     first: dict[int, str] = {}

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sparkledger.plans import jobs
 from sparkledger.sources.tables import read_table
 from sparkledger.streaming import jobs as stream_jobs
+from sparkledger.streaming.sinks import append_batch
+from tests.helpers import make_journal_tables
 
 TABLES = ("ledger_vouchers", "ledger_lines", "source_docs", "checklist_events", "counterparty_changes", "audit_log",
           "accounts", "fixed_assets")
@@ -137,3 +139,26 @@ def test_no_batch_of_the_ingest_reads_earlier_headers_again(spark, split_tables,
     assert plain.isStreaming and "StreamingRelation" in plain._jdf.queryExecution().logical().toString()
     runs = [stream_jobs.stream_ledger_ingest(spark, base, out_dir=str(tmp_path)).count() for _ in range(2)]
     assert runs[0] == runs[1]
+
+
+def test_the_ingest_keeps_one_row_of_state_for_each_voucher(spark, tmp_path):
+    # Made-up vouchers. Lines come before, with and after their headers, and some come twice.
+    heads, lines = make_journal_tables(spark, [(v, 1, "2025-01-01", "sale", [("100", 10, 0), ("600", 0, 10), ("153", 5, 0)]) for v in range(1, 7)])
+    steps = [("voucher_id < 3", "voucher_id < 4"), ("voucher_id between 3 and 4", "voucher_id in (1, 5)"), ("voucher_id > 4", "voucher_id > 3")]
+    base, got, query = str(tmp_path), [], None
+    for some_heads, some_lines in steps:
+        heads.filter(some_heads).coalesce(1).write.mode("append").parquet(os.path.join(base, "ledger_vouchers.parquet"))
+        lines.filter(some_lines).coalesce(1).write.mode("append").parquet(os.path.join(base, "ledger_lines.parquet"))
+        found = stream_jobs.matched_lines(*[stream_jobs.read_stream(spark, base, t) for t in ("ledger_vouchers", "ledger_lines")])
+        query = found.writeStream.outputMode("update").option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).foreachBatch(
+            lambda df, _: got.append(sorted(r.line_id for r in df.collect()))).start()
+        query.awaitTermination()
+    assert got == [[1, 2, 3, 4, 5, 6], [7, 8, 9], list(range(10, 19))]
+    assert [op.numRowsTotal for op in query.lastProgress.stateOperators] == [6]
+
+
+def test_a_replayed_batch_adds_nothing_to_a_followed_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for batch, n in ((0, 3), (0, 3), (1, 2)):
+        append_batch(spark.range(n), path, batch)
+    assert spark.read.parquet(path).count() == 5
