@@ -162,3 +162,10 @@ def test_a_replayed_batch_adds_nothing_to_a_followed_table(spark, tmp_path):
     for batch, n in ((0, 3), (0, 3), (1, 2)):
         append_batch(spark.range(n), path, batch)
     assert spark.read.parquet(path).count() == 5
+
+
+def test_the_trial_balance_keeps_one_row_of_state_for_each_account(spark, data_dir, tmp_path, monkeypatch):
+    queries, run = [], stream_jobs._run
+    monkeypatch.setattr(stream_jobs, "_run", lambda *args: queries.append(run(*args)))
+    accounts = stream_jobs.stream_trial_balance(spark, os.path.join(data_dir, "sf0.001"), out_dir=str(tmp_path)).count()
+    assert [op.numRowsTotal for op in queries[-1].lastProgress.stateOperators] == [accounts]
