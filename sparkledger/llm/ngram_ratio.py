@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.llm.words import _SPACE, Words, find_words, per_text, slices, small_batches
+from sparkledger.operators.windows import running_sums
+from sparkledger.session import bounded_broadcast, checkpointed
 
 BUCKET_BITS = 17
-#: Rated documents that the model of good texts and the cut between good and bad are learned from, at most.
-RATED_DOCS = 20_000
 #: Neutral n-grams added to each text, so that a few odd words don't condemn a short one.
 PRIOR_GRAMS = 64
+#: Ranges of the ratio that are put in order apart from each other when the cut is sought.
+CUT_PARTS = 4096
 _FOLD = np.where(_SPACE, 32, np.arange(256)).astype(np.uint32)
 
 
@@ -55,10 +57,30 @@ class RatioModel:
         return total, total / (np.diff(words.offsets) + PRIOR_GRAMS)
 
 
-def rated_sample(labels: DataFrame) -> DataFrame:
-    """Up to ``RATED_DOCS`` rated documents, in an order that doesn't depend on the ratings: ``_rated`` (id) and ``_good``."""
+def rated_documents(labels: DataFrame) -> DataFrame:
+    """Each rated document once: ``_rated`` (id) and ``_good``."""
     rated = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(RATED_DOCS).select(F.col("doc_id").alias("_rated"), (F.col("quality") == 1).alias("_good"))
+    return rated.select(F.col("doc_id").alias("_rated"), (F.col("quality") == 1).alias("_good"))
+
+
+def best_cut(rated: DataFrame) -> float:
+    """The value of ``ratio`` that best parts good rows from bad ones, or minus infinity if either are missing.
+
+    The share of good rows below it and that of bad rows above it have the least sum;
+    of several such values the lowest is taken. All rows count, and none are collected.
+    """
+    values = rated.groupBy("ratio").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    good, bad, low, high = values.agg(F.sum("good"), F.sum("bad"), F.min("ratio"), F.max("ratio")).first()
+    if not good or not bad:
+        return float("-inf")
+    part = F.floor((F.col("ratio") - low) / ((high - low) or 1.0) * CUT_PARTS)
+    sums = running_sums(values, [], part, ["ratio"], ["good", "bad"])
+    loss = F.col("good_run") / F.lit(float(good)) + (1 - F.col("bad_run") / F.lit(float(bad)))
+    least, below = sums.agg(F.min(F.struct(loss.alias("loss"), "ratio"))).first()[0]
+    if least >= 1:
+        return low - 1
+    above = values.filter(F.col("ratio") > below).agg(F.min("ratio")).first()[0]
+    return below + 1 if above is None else (below + above) / 2
 
 
 def fit_ratio(docs: DataFrame, labels: DataFrame) -> RatioModel:
@@ -69,8 +91,8 @@ def fit_ratio(docs: DataFrame, labels: DataFrame) -> RatioModel:
     every ratio is 0, and without bad ones nothing is cut.
     """
     small_batches(docs.sparkSession)
-    sample = rated_sample(labels)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_rated"), "left").select("text", "_good")
+    rated = bounded_broadcast(rated_documents(labels))
+    texts = docs.select("doc_id", "text").join(rated, F.col("doc_id") == F.col("_rated"), "left").select("text", "_good")
     size = 1 << BUCKET_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,12 +122,5 @@ def fit_ratio(docs: DataFrame, labels: DataFrame) -> RatioModel:
                 ratio = model.score(find_words(batch.column(0)[a:b]))[1]
                 yield pa.RecordBatch.from_arrays([pa.array(ratio), batch.column(1)[a:b]], names=["ratio", "good"])
 
-    rated = texts.filter("_good is not null").mapInArrow(rate, "ratio double, good boolean").toPandas()  # at most RATED_DOCS rows, but for repeated ones
-    rated = rated.sort_values("ratio", kind="stable")
-    is_good, value = rated.good.to_numpy(bool), rated.ratio.to_numpy()
-    if is_good.any() and not is_good.all():
-        lost = np.concatenate([[0], np.cumsum(is_good)]) / is_good.sum()
-        kept = 1 - np.concatenate([[0], np.cumsum(~is_good)]) / (~is_good).sum()
-        i = int(np.argmin(lost + kept))
-        model.cut = float(value[0] - 1 if i == 0 else value[-1] + 1 if i == len(value) else (value[i - 1] + value[i]) / 2)
+    model.cut = best_cut(checkpointed(texts.filter("_good is not null").mapInArrow(rate, "ratio double, good boolean")))
     return model

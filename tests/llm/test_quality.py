@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.llm import quality_rules, resampling
-from sparkledger.llm.ngram_ratio import BUCKET_BITS, RatioModel, _grams
+from sparkledger.llm.ngram_ratio import BUCKET_BITS, RatioModel, _grams, best_cut, rated_documents
 from sparkledger.llm.words import find_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,3 +88,21 @@ def test_resampling_odd_rows(spark):
 def test_kth_largest(spark):
     values = spark.range(1000).select((F.col("id") % 100 * 1.5).alias("v"))
     assert [resampling.kth_largest(values, "v", k) for k in (1, 10, 11, 995, 1000)] == [148.5, 148.5, 147.0, 0.0, 0.0]
+
+
+def test_every_rated_document_counts(spark):
+    labels = spark.range(20_500).selectExpr("id doc_id", "cast(id % 2 as int) quality")
+    assert rated_documents(labels.union(labels)).count() == 20_500
+
+
+def test_the_cut_errs_least(spark):
+    rng = np.random.default_rng(5)
+    sets = [[(float(v), bool(g)) for v, g in zip(np.round(rng.normal(size=n), 1), rng.random(n) < 0.5)] for n in (3, 40)]
+    for rows in [*sets, [(1.0, True), (1.0, False)], [(1.0, False), (2.0, True)], [(1.0, True), (2.0, False)], [(1.0, True)], []]:
+        good, bad = [v for v, g in rows if g], [v for v, g in rows if not g]
+        values = sorted({v for v, _ in rows})
+        want = float("-inf")
+        if good and bad:
+            cuts = [values[0] - 1, *[(a + b) / 2 for a, b in zip(values, values[1:])], values[-1] + 1]
+            want = min(cuts, key=lambda c: (round(sum(v < c for v in good) / len(good) + sum(v >= c for v in bad) / len(bad), 9), c))
+        assert best_cut(spark.createDataFrame(rows, "ratio double, good boolean")) == want
