@@ -7,6 +7,7 @@ under the shared folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import tempfile
 import uuid
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 # Largest row count a dimension may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
+#: Rows that a task should put together at most, so that its memory doesn't grow with the tables.
+TASK_ROWS = 1_000_000
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sparkledger") -> SparkSession:
     """A session with the settings the ledger operators assume (UTC, AQE)."""
@@ -89,3 +93,14 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def spread(df: DataFrame, rows: int | None, *keys: str) -> DataFrame:
+    """Repartition by keys; a large table, of which ``rows`` tells the size, gets partitions of ``TASK_ROWS`` or fewer.
+
+    Small ones are left to adaptive execution, which merges partitions by their size on disk.
+    """
+    if rows is None or rows <= 8 * TASK_ROWS:
+        return df.repartition(*keys)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(parts, math.ceil(rows / TASK_ROWS)), *keys)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.codes import canonical_code
 from sparkledger.functions.money import MONEY, RATE, zero_if_null
-from sparkledger.session import bounded_broadcast
+from sparkledger.session import bounded_broadcast, spread
 from sparkledger.sources import sinks
 from sparkledger.sources.tables import read_table
 
@@ -52,23 +52,25 @@ def clean_headers(vouchers: DataFrame) -> DataFrame:
     )
 
 
-def build_journal(vouchers: DataFrame, lines: DataFrame, header_cols=HEADER_COLUMNS, assets: bool = True) -> DataFrame:
+def build_journal(vouchers: DataFrame, lines: DataFrame, header_cols=HEADER_COLUMNS, assets: bool = True, n_lines: int | None = None) -> DataFrame:
     """Drop repeated lines, then inner-join them to headers; canonical codes, zero-filled amounts.
 
     Lines are hash-partitioned on voucher_id once: the de-duplication runs
     inside that partitioning and the join reuses it. Repeated lines are exact
     copies, so they go by a plain distinct, which lets filters on accounts
     reach the line scan as those on header columns reach the header scan.
-    Without ``assets``, ``asset_id`` is neither read nor compared.
+    Without ``assets``, ``asset_id`` is neither read nor compared. ``n_lines``, if
+    known, keeps the lines of one task few however long the table is.
     """
     heads = clean_headers(vouchers).select(*header_cols)
     clean = clean_lines(lines) if assets else clean_lines(lines).drop("asset_id")
-    unique_lines = clean.repartition("voucher_id").distinct()
+    unique_lines = spread(clean, n_lines, "voucher_id").distinct()
     return unique_lines.join(heads, "voucher_id", "inner")
 
 
 def read_journal(spark: SparkSession, base: str, header_cols=HEADER_COLUMNS, assets: bool = True) -> DataFrame:
-    return build_journal(read_table(spark, base, "ledger_vouchers"), read_table(spark, base, "ledger_lines"), header_cols, assets)
+    lines = read_table(spark, base, "ledger_lines")
+    return build_journal(read_table(spark, base, "ledger_vouchers"), lines, header_cols, assets, lines.count())  # counted from the files' footers
 
 
 LEDGER_COLUMNS = (
@@ -95,7 +97,7 @@ def ledger_load(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     vouchers = read_table(spark, base, "ledger_vouchers")
     lines = read_table(spark, base, "ledger_lines")
     heads = clean_headers(vouchers).select(*HEADER_COLUMNS).withColumn("_header", F.lit(True))
-    unique_lines = clean_lines(lines).repartition("voucher_id").distinct()
+    unique_lines = spread(clean_lines(lines), lines.count(), "voucher_id").distinct()
     joined = unique_lines.join(heads, "voucher_id", "left").withColumn("fiscal_year", F.year("posted_at"))
     has_header = F.coalesce(F.col("_header"), F.lit(False))
     rows = joined.select(
