@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.functions.money import RATE, in_proportion, percentage, total, zero_if_null
-from sparkledger.session import bounded_broadcast, checkpointed
+from sparkledger.session import bounded_broadcast, checkpointed, spread
 from sparkledger.sources import fx
 from sparkledger.sources.journal import clean_lines
 from sparkledger.sources.tables import read_table
@@ -27,7 +27,8 @@ def checked_rates(vouchers: DataFrame, lines: DataFrame, rates: DataFrame) -> Da
     valid = (F.col("posted_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("posted_at") < F.col("until")))
     spans = in_force.select(F.col("currency").alias("of_currency"), F.col("day").alias("on_day"), "since", "until", F.col("rate").cast(RATE).alias("bank_rate"))
     rated = foreign.join(bounded_broadcast(spans), (F.col("currency") == F.col("of_currency")) & (F.col("day") == F.col("on_day")) & valid, "left")
-    unique = clean_lines(lines).select("line_id", "voucher_id", "debit").repartition("voucher_id").distinct()
+    wanted = spread(clean_lines(lines).select("line_id", "voucher_id", "debit"), lines.count(), "voucher_id").join(foreign.select("voucher_id"), "voucher_id", "left_semi")
+    unique = wanted.distinct()
     booked = rated.join(unique.groupBy("voucher_id").agg(total("debit").alias("booked")), "voucher_id", "left")
     entered, bank, amount = F.col("entered_rate"), F.col("bank_rate"), zero_if_null("booked", "decimal(28,2)")
     both = entered.isNotNull() & bank.isNotNull()
