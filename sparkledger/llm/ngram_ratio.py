@@ -22,6 +22,8 @@ from sparkledger.session import bounded_broadcast, checkpointed
 BUCKET_BITS = 17
 #: Neutral n-grams added to each text, so that a few odd words don't condemn a short one.
 PRIOR_GRAMS = 64
+#: Rated ids that are sent to every task. More than these are joined by a shuffle, which moves all texts.
+SENT_IDS = 4_000_000
 #: Ranges of the ratio that are put in order apart from each other when the cut is sought.
 CUT_PARTS = 4096
 _FOLD = np.where(_SPACE, 32, np.arange(256)).astype(np.uint32)
@@ -91,7 +93,7 @@ def fit_ratio(docs: DataFrame, labels: DataFrame) -> RatioModel:
     every ratio is 0, and without bad ones nothing is cut.
     """
     small_batches(docs.sparkSession)
-    rated = bounded_broadcast(rated_documents(labels))
+    rated = bounded_broadcast(rated_documents(labels), SENT_IDS)
     texts = docs.select("doc_id", "text").join(rated, F.col("doc_id") == F.col("_rated"), "left").select("text", "_good")
     size = 1 << BUCKET_BITS
 
