@@ -14,6 +14,7 @@ from sparkledger.sources.tables import read_table
 
 REPORTS = (
     "dated_trial_balance",
+    "voucher_balance_check",
 )
 
 
