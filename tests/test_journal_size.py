@@ -15,6 +15,7 @@ from sparkledger.sources.tables import read_table
 REPORTS = (
     "dated_trial_balance",
     "voucher_balance_check",
+    "balance_sheet",
 )
 
 
