@@ -16,6 +16,7 @@ REPORTS = (
     "dated_trial_balance",
     "voucher_balance_check",
     "balance_sheet",
+    "balance_sheet_levels",
 )
 
 
