@@ -17,6 +17,7 @@ REPORTS = (
     "voucher_balance_check",
     "balance_sheet",
     "balance_sheet_levels",
+    "balance_sheet_totals",
 )
 
 
