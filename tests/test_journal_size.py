@@ -18,6 +18,7 @@ REPORTS = (
     "balance_sheet",
     "balance_sheet_levels",
     "balance_sheet_totals",
+    "period_trial_balance",
 )
 
 
