@@ -19,6 +19,7 @@ REPORTS = (
     "balance_sheet_levels",
     "balance_sheet_totals",
     "period_trial_balance",
+    "approx_amount_quantiles",
 )
 
 
