@@ -20,6 +20,7 @@ REPORTS = (
     "balance_sheet_totals",
     "period_trial_balance",
     "approx_amount_quantiles",
+    "close_cost_reflection",
 )
 
 
