@@ -21,6 +21,7 @@ REPORTS = (
     "period_trial_balance",
     "approx_amount_quantiles",
     "close_cost_reflection",
+    "close_income_accounts",
 )
 
 
