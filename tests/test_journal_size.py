@@ -22,6 +22,7 @@ REPORTS = (
     "approx_amount_quantiles",
     "close_cost_reflection",
     "close_income_accounts",
+    "close_tax_and_result",
 )
 
 
