@@ -23,6 +23,7 @@ REPORTS = (
     "close_cost_reflection",
     "close_income_accounts",
     "close_tax_and_result",
+    "complete_audit_log",
 )
 
 
