@@ -24,6 +24,7 @@ REPORTS = (
     "close_income_accounts",
     "close_tax_and_result",
     "complete_audit_log",
+    "period_close",
 )
 
 
