@@ -25,6 +25,7 @@ REPORTS = (
     "close_tax_and_result",
     "complete_audit_log",
     "period_close",
+    "trial_balance",
 )
 
 
