@@ -26,6 +26,7 @@ REPORTS = (
     "complete_audit_log",
     "period_close",
     "trial_balance",
+    "trial_balance_totals",
 )
 
 
