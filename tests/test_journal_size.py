@@ -27,6 +27,7 @@ REPORTS = (
     "period_close",
     "trial_balance",
     "trial_balance_totals",
+    "income_statement",
 )
 
 
