@@ -28,6 +28,7 @@ REPORTS = (
     "trial_balance",
     "trial_balance_totals",
     "income_statement",
+    "annual_comparison",
 )
 
 
