@@ -1,22 +1,23 @@
 """Language-model scores of whole texts by a weighted backoff automaton.
 
 The automaton's states are histories of up to two words. Where a history hasn't
-been seen before a word, it backs off to the shorter one. In logarithms, what a
-text gathers on its way is a sum with one weight for each n-gram in it. So no
-task has to hold the automaton: its weights are a table by n-gram that grows
-with the corpus. The commonest n-grams, of which there is a fixed number at
-most, are looked up where a text is read, and all others slice by slice.
+been seen before a word, it backs off to the shorter one. No task has to hold the
+automaton, which grows with the corpus: ``score_texts`` looks up, slice by slice,
+the part that a chunk of texts passes through. ``automaton`` gives all of it as a
+table; in logarithms, what a text gathers on its way is the sum of the weights of
+its n-grams there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log10
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from sparkledger.llm.corpus import read_corpus
 from sparkledger.llm.words import Words, distinct, find_words, mix, slices, small_batches
@@ -27,9 +28,11 @@ LEAST_COUNT = 2
 ORDER = 3
 DISCOUNT = 0.75
 #: Training tokens for each slice of the n-grams.
-SLICE_TOKENS = 2_000_000
-#: An n-gram is common if it is at least this share of the training tokens. So there are at most ``ORDER / COMMON`` of them.
-COMMON = 1e-5
+SLICE_TOKENS = 1_000_000
+#: Tokens of the texts that are looked up together, unless a single text has more.
+CHUNK_TOKENS = 1_000_000
+#: The bits of a longer n-gram's hash that lookups go by. Words are looked up by all 64.
+KEY_BITS = np.uint64((1 << 64) - (1 << 8))
 #: The hash that stands for the end of a text.
 END = np.uint64(0x51ED270B76A1F3C5)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -173,134 +176,227 @@ def gram_weights(counts: DataFrame, grams: DataFrame, tokens: int, distinct_word
     return table
 
 
-def common_weights(weights: DataFrame, counts: DataFrame, grams: DataFrame, tokens: int) -> np.ndarray:
-    """Three rows: the sorted hashes of the common n-grams (their bits, held as doubles), ``n`` and ``weight``."""
-    often = F.col("n") >= COMMON * tokens
-    words = counts.filter(often).select("word").unionByName(grams.filter(often).select("word"))
-    found = weights.join(F.broadcast(words), "word").groupBy("word").agg(F.sum("n").alias("n"), F.sum(F.col("arc") + F.col("backoff")).alias("weight")).toPandas()
-    keys = found.word.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return np.stack([keys[order].view(np.float64), found.n.to_numpy(np.float64)[order], found.weight.to_numpy(np.float64)[order]])
-
-
-def _sums(owner: np.ndarray, times: np.ndarray, n: np.ndarray, weight: np.ndarray, texts: int) -> list[np.ndarray]:
-    """For each text: its tokens known from training, the logs of their counts, and what longer histories gain."""
-    return [np.bincount(owner, times * v, texts) for v in (n > 0, np.log10(n + 1.0), weight)]
-
-
-def _walk(scale: float, parts: int, common: np.ndarray):
-    """Add up the weights of common n-grams, and send the others of each stretch of texts to the slices that know them."""
+def automaton(docs: DataFrame, held_out) -> DataFrame:
+    """The whole model as a table (see ``gram_weights``), learned from the texts that aren't held out."""
+    training = ~F.coalesce(held_out, F.lit(False))
+    small_batches(docs.sparkSession)
+    counts = checkpointed(word_counts(docs, training))
+    distinct_words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    return gram_weights(counts, checkpointed(gram_counts(docs, training, _slices(docs.sparkSession, tokens))), tokens, distinct_words)
+
+
+def _slices(spark: SparkSession, tokens: int) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // SLICE_TOKENS)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove each query's shuffle files when the query ends, not when the session's garbage is collected."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Compressed whole numbers: all their lowest bytes, then all the next ones, and so on."""
+    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(blob: bytes) -> np.ndarray:
+    n = int.from_bytes(blob[:8], "little")
+    planes = np.frombuffer(pa.decompress(blob[8:], 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of texts, their tokens as numbers in the chunk's own list of words, the commonest first."""
+    from pyspark import TaskContext
+    chunk, held, size = TaskContext.get().partitionId() << 32, [], 0
+
+    def merged() -> pa.RecordBatch:
+        ids, held_out, count, tokens = zip(*held)
+        words, _, rank = distinct(np.concatenate(tokens))
+        order = np.argsort(-np.bincount(rank), kind="stable")
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([chunk]), one(pa.concat_arrays(ids)), one(pa.concat_arrays(held_out)), one(pa.array(np.concatenate(count))),
+             pa.array([words[order].tobytes()], pa.binary()), pa.array([packed(place[rank])], pa.binary())],
+            names=["chunk", "ids", "held_out", "n_tokens", "words", "tokens"])
+
+    for batch in batches:
+        for a, b in slices(batch.column(2), 1 << 20):
+            tokens, first = _sequence(find_words(batch.column(2)[a:b], lower=True))
+            if held and size + len(tokens) > CHUNK_TOKENS:
+                yield merged()
+                chunk, held, size = chunk + 1, [], 0
+            held.append((batch.column(0)[a:b], batch.column(1)[a:b], np.diff(first), tokens))
+            size += len(tokens)
+    if held:
+        yield merged()
+
+
+class _Chunk:
+    """The n-grams of a chunk: all single words in order, then all pairs, and so on.
+
+    ``keys`` are the distinct ones, sorted, ``at`` is a place of each, and ``rank``
+    tells which of them is at each place. ``longer`` has, for each length from two
+    on, the places of the n-grams' histories, those of all their words but the
+    first, and the tokens that they end with.
+    """
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-        chunk, known = TaskContext.get().partitionId() << 32, common[0].view(np.uint64)
+    def __init__(self, row: dict):
+        self.row, self.count = row, np.array(row["n_tokens"], np.int64)
+        self.owner = np.repeat(np.arange(len(self.count)), self.count)
+        keys = np.frombuffer(row["words"], np.uint64)[unpacked(row["tokens"]).astype(np.int64)]
+        last, found, self.longer, start = np.arange(len(keys)), [keys], [], 0
+        for _ in range(2, ORDER + 1):
+            at = np.flatnonzero(self.owner[last[1:]] == self.owner[last[:-1]])
+            last = last[at + 1]
+            self.longer.append((start + at, start + at + 1, last))
+            start += len(keys)
+            keys = joined(keys[at], keys[at + 1])
+            found.append(keys & KEY_BITS)
+        self.keys, self.at, self.rank = distinct(np.concatenate(found))
+
+    def trained(self) -> np.ndarray:
+        """How often each n-gram is in the chunk's training texts."""
+        learn = ~np.array(self.row["held_out"], bool)[self.owner]
+        return np.bincount(self.rank, np.concatenate([learn, *[learn[last] for _, _, last in self.longer]]), len(self.keys))
+
+    def kept(self, n: np.ndarray) -> np.ndarray:
+        """Counts in all training texts, without those of n-grams that have no weight of their own."""
+        return np.where((self.at < len(self.owner)) | (n >= LEAST_COUNT), n, 0)
+
+    def histories(self, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The history of each place from the first pair on, and the distinct ones that a kept n-gram may follow."""
+        history = self.rank[np.concatenate([h for h, _, _ in self.longer])]
+        return history, np.flatnonzero((np.bincount(history, minlength=len(self.keys)) > 0) & (n >= LEAST_COUNT))
+
+
+_ASKED = "chunk long, slice int, keys binary, figures array<binary>"
+_ANSWERED = "chunk long, slice int, figures array<binary>"
+
+
+def _ask(chunk: int, keys: np.ndarray, figures: list[np.ndarray], parts: int) -> pa.Table:
+    """One row for each slice of the hashes' range: the sorted keys in it, as gaps, and the chunk's figures for them."""
+    low = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+    cuts = np.append(np.searchsorted(keys, low), len(keys))
+    used = np.flatnonzero(np.diff(cuts))
+    spans = [slice(cuts[s], cuts[s + 1]) for s in used]
+    return pa.table([pa.array(np.full(len(used), chunk)), pa.array(used.astype(np.int32)),
+                     pa.array([packed(np.diff(keys[x], prepend=low[s])) for s, x in zip(used, spans)], pa.binary()),
+                     pa.array([[packed(f[x]) for f in figures] for x in spans], pa.list_(pa.binary()))], names=["chunk", "slice", "keys", "figures"])
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """For each chunk's keys the figures of all chunks together, and a one where this chunk is to speak for the key."""
+    keys = [np.cumsum(unpacked(k)) for k in asked.column("keys").to_pylist()]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    _, at, rank = distinct(np.concatenate(keys))
+    speaks = np.zeros(len(rank), np.uint64)
+    speaks[at] = 1
+    sums = [np.bincount(rank, np.concatenate([unpacked(f) for f in column]))[rank] for column in zip(*asked.column("figures").to_pylist())]
+    figures = [list(map(packed, row)) for row in zip(*[np.split(f, ends) for f in (*sums, speaks)])]
+    return pa.table([asked.column("chunk"), asked.column("slice"), pa.array(figures, pa.list_(pa.binary()))], names=["chunk", "slice", "figures"])
+
+
+def _figures(answers: pa.Table, width: int) -> list[np.ndarray]:
+    """The answers of all slices in the order of the keys."""
+    rows = answers.sort_by("slice").column("figures").to_pylist()
+    return [np.concatenate([unpacked(f) for f in column]).astype(np.float64) for column in zip(*rows)] or [np.zeros(0)] * width
+
+
+def _ask_counts(parts: int):
+    def about(row: dict) -> pa.Table:
+        chunk = _Chunk(row)
+        return _ask(row["chunk"], chunk.keys, [chunk.trained()], parts)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column(2)):
-                part = batch.slice(a, b - a)
-                keys, first = _sequence(find_words(part.column(2), lower=True))
-                count = np.diff(first)
-                owner = np.repeat(np.arange(b - a), count)
-                found = [(keys, owner)]
-                for _ in range(2, ORDER + 1):
-                    history, shorter, owner = _longer(keys, owner)
-                    keys = joined(history, shorter)
-                    found.append((keys, owner))
-                keys, _, rank = distinct(np.concatenate([k for k, _ in found]))
-                pairs, times = np.unique(rank * np.int64(b - a) + np.concatenate([o for _, o in found]), return_counts=True)
-                word, owner = pairs // (b - a), (pairs % (b - a)).astype(np.uint32)
-                at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
-                hit = known[at] == keys if len(known) else np.zeros(len(keys), bool)
-                here, at = hit[word], at[word]
-                sums = _sums(owner[here], times[here], common[1, at[here]], common[2, at[here]], b - a)
-                one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                full = {"ids": one(part.column(0)), "held_out": one(part.column(1)), "n_tokens": one(pa.array(count)), "known": one(pa.array(sums[0])),
-                        "logs": one(pa.array(sums[1] - scale * count)), "gains": one(pa.array(sums[2]))}
-                names = ["chunk", "slice", *full, "words", "sizes", "owners", "times"]
-                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([chunk % parts], pa.int32()), *full.values(), *[pa.nulls(1, pa.binary())] * 4], names=names)
-                sizes = np.bincount(word, minlength=len(keys))[~hit]
-                keys, owner, times = keys[~hit], owner[~here], times[~here]
-                order, used, cuts = _by_slice(keys, parts)
-                begin = np.cumsum(sizes) - sizes
-                # The places of each slice's entries, word by word.
-                moved = np.repeat(begin[order] - (np.cumsum(sizes[order]) - sizes[order]), sizes[order]) + np.arange(len(owner))
-                inner = np.concatenate([[0], np.cumsum(sizes[order])])[cuts]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(used), chunk)), pa.array(used.astype(np.int32)), *[pa.nulls(len(used), c.type) for c in full.values()],
-                    _blobs(keys[order], used, cuts), _blobs(sizes[order].astype(np.uint32), used, cuts),
-                    _blobs(owner[moved], used, inner), _blobs(times[moved].astype(np.uint32), used, inner)], names=names)
-                chunk += 1
-    return walk
-
-
-def _look_up(parts: pa.Table, weights: pa.Table) -> pa.Table:
-    """Add up what one slice of the weights says about the n-grams of each text that has any that it knows."""
-    words, _, rank = distinct(weights.column("word").to_numpy().view(np.uint64))
-    n, weight = (np.bincount(rank, weights.column(c).to_numpy(), len(words)) for c in ("n", "weight"))
-    texts, sums = [], []
-    for row in zip(*[parts.column(c) for c in ("words", "sizes", "owners", "times")]):
-        if not row[0].is_valid or not len(words):
-            texts.append(None)
-            sums.append(None)
-            continue
-        w, s, o, t = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, (np.uint64, np.uint32, np.uint32, np.uint32)))
-        at = np.minimum(np.searchsorted(words, w), len(words) - 1)
-        hit = np.repeat(words[at] == w, s)
-        at = np.repeat(at, s)[hit]
-        touched, owner = np.unique(o[hit], return_inverse=True)
-        texts.append(touched.tobytes())
-        sums.append(np.concatenate(_sums(owner, t[hit], n[at], weight[at], len(touched))).tobytes())
-    out = parts.drop_columns(["slice", "words", "sizes", "owners", "times"])
-    return out.append_column("texts", pa.array(texts, pa.binary())).append_column("sums", pa.array(sums, pa.binary()))
-
-
-def _add_up(parts: pa.Table) -> pa.Table:
-    """The texts of one chunk, with the sums from all slices."""
-    at = next(i for i, ids in enumerate(parts.column("n_tokens").is_valid().to_pylist()) if ids)
-    row = {c: parts.column(c).slice(at, 1).combine_chunks() for c in ("ids", "held_out", "n_tokens", "known", "logs", "gains")}
-    row = {c: (v.chunk(0) if isinstance(v, pa.ChunkedArray) else v).flatten() for c, v in row.items()}
-    total = np.stack([row[c].to_numpy() for c in ("known", "logs", "gains")])
-    for texts, sums in zip(parts.column("texts").to_pylist(), parts.column("sums").to_pylist()):
-        if texts:
-            total[:, np.frombuffer(texts, np.uint32)] += np.frombuffer(sums).reshape(3, -1)
-    return pa.table([row["ids"], row["held_out"], row["n_tokens"], *map(pa.array, (np.rint(total[0]).astype(np.int64), total[1], total[1] + total[2]))],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+            for i in range(len(batch)):
+                yield from about(batch.slice(i, 1).to_pylist()[0]).to_batches()
+    return ask
+
+
+def _ask_histories(parts: int):
+    """Ask what follows each history: how many kept n-grams, and how often. Each is told by one chunk that has it."""
+
+    def ask(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = _Chunk(rows.to_pylist()[0])
+        n, speaks = _figures(answers, 2)
+        n = chunk.kept(n)
+        history, asked = chunk.histories(n)
+        told = np.flatnonzero((chunk.at >= len(chunk.owner)) & (n > 0) & (speaks > 0))
+        after = history[chunk.at[told] - len(chunk.owner)]
+        figures = [np.bincount(after, n[told], len(n))[asked], np.bincount(after, minlength=len(n))[asked]]
+        return _ask(chunk.row["chunk"], chunk.keys[asked], figures, parts)
+    return ask
+
+
+def _score(tokens: int, distinct_words: int, kind: pa.DataType):
+    """Walk through the texts; each token's probability mixes what its histories say, from none to the longest."""
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = _Chunk(rows.to_pylist()[0])
+        about = answers.column("about").to_numpy()
+        n = chunk.kept(_figures(answers.filter(pa.array(about == 0)), 2)[0])
+        asked = chunk.histories(n)[1]
+        followed, kinds, _ = _figures(answers.filter(pa.array(about == 1)), 3)
+        free = np.ones(len(n))
+        free[asked] = (n[asked] - followed + DISCOUNT * kinds) / n[asked]
+        seen = n[chunk.rank]
+        alone = (seen[:len(chunk.owner)] + 1) / (tokens + distinct_words + 1)
+        chances, best = alone, alone.copy()
+        for history, shorter, last in chunk.longer:
+            own = seen[len(chances):len(chances) + len(last)]
+            chance = np.where(own > 0, own - DISCOUNT, 0) / np.maximum(seen[history], 1) + free[chunk.rank[history]] * chances[shorter]
+            chances = np.concatenate([chances, chance])
+            best[last] = chance
+        known, base, full = (np.bincount(chunk.owner, v, len(chunk.count)) for v in (seen[:len(chunk.owner)] > 0, np.log10(alone), np.log10(best)))
+        return pa.table([pa.array(chunk.row["ids"], kind), pa.array(chunk.row["held_out"], pa.bool_()), pa.array(chunk.count), pa.array(known.astype(np.int64)),
+                         pa.array(base), pa.array(full)], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+    return score
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """Log probabilities of all texts under a model learned from those that aren't held out.
 
     Words are runs without ASCII white space, A to Z in lower case; each text
-    ends with an end token. One pass counts all words, a second one all runs of two
-    and three words, and a third one sends each text's n-grams to the slices of
-    the table of weights, but for common ones. A slice answers for the texts that it
-    knows an n-gram of, so what is sent and returned grows with the texts alone.
+    ends with an end token. The texts are cut into chunks. Each chunk first asks
+    the slices of all n-grams how often its own were seen, and then what follows
+    its histories. Keys travel sorted and compressed, once for each chunk, so a
+    common n-gram is no larger a load than a rare one.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (smoothed unigrams alone) and
     ``score`` (the whole model), as log10. A null text is empty and has only
     the end token. A null ``held_out`` is false. Repeated rows count, and are
-    scored, each on its own. ``docs`` must be read from a table, so that a task
-    that runs again sees the same rows.
+    scored, each on its own.
     """
     spark = docs.sparkSession
     small_batches(spark)
     held_out = F.coalesce(held_out, F.lit(False))
-    counts = checkpointed(word_counts(docs, ~held_out))
-    distinct_words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // SLICE_TOKENS)
-    grams = checkpointed(gram_counts(docs, ~held_out, parts))
-    weights = gram_weights(counts, grams, tokens, distinct_words)
-    common = common_weights(weights, counts, grams, tokens)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    totals = f"chunk long, ids array<{kind}>, held_out array<boolean>, n_tokens array<long>, known array<double>, logs array<double>, gains array<double>"
-    walked = docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
-        _walk(log10(tokens + distinct_words + 1), parts, common),
-        totals.replace("chunk long,", "chunk long, slice int,") + ", words binary, sizes binary, owners binary, times binary")
-    sliced = weights.select("word", "n", (F.col("arc") + F.col("backoff")).alias("weight"),
-                            F.expr(f"cast(pmod(pmod(word, {parts}) + if(word < 0, {(1 << 64) % parts}, 0), {parts}) as int)").alias("slice"))
-    looked_up = walked.groupBy("slice").cogroup(sliced.groupBy("slice")).applyInArrow(_look_up, totals + ", texts binary, sums binary")
-    scored = looked_up.groupBy("chunk").applyInArrow(
-        _add_up, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    kind = docs.schema["doc_id"].dataType
+    with _shuffles_freed(spark):
+        distinct_words, tokens = word_counts(docs, ~held_out).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        parts = _slices(spark, tokens)
+        chunks = checkpointed(docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
+            _encode, f"chunk long, ids array<{kind.simpleString()}>, held_out array<boolean>, n_tokens array<long>, words binary, tokens binary"))
+        by_chunk = chunks.groupBy("chunk")
+        counts = checkpointed(chunks.mapInArrow(_ask_counts(parts), _ASKED).groupBy("slice").applyInArrow(_answer, _ANSWERED))
+        asked = by_chunk.cogroup(counts.groupBy("chunk")).applyInArrow(_ask_histories(parts), _ASKED)
+        histories = checkpointed(asked.groupBy("slice").applyInArrow(_answer, _ANSWERED))
+    answers = counts.withColumn("about", F.lit(0)).unionByName(histories.withColumn("about", F.lit(1)))
+    scored = by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
+        _score(tokens, distinct_words, to_arrow_type(kind)),
+        f"doc_id {kind.simpleString()}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -6,10 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.llm import backoff_model as bm
+from sparkledger.llm.words import find_words
 
 
 def tokens(text):
@@ -94,3 +96,32 @@ def test_scores_equal_a_plain_model_and_rare_phrases_count_in_a_large_corpus(spa
     for i, text, _ in rows[49:]:
         assert math.isclose(got[i].score, plain_score(text, count, sum(single), len(single)), rel_tol=1e-9)
     assert got[203].score > got[203].base_score + 2
+
+
+def test_lookups_send_few_bytes_and_add_up_what_chunks_know():
+    keys = np.unique(np.random.default_rng(5).integers(0, 1 << 64, 600_000, np.uint64))
+    some = keys[::3]
+    asked = pa.concat_tables([bm._ask(7, keys, [np.ones(len(keys))], 4), bm._ask(8, some, [np.full(len(some), 2)], 4)])
+    sent = sum(len(k) for k in asked.column("keys").to_pylist()) + sum(len(f[0]) for f in asked.column("figures").to_pylist())
+    assert sent < 6.5 * (len(keys) + len(some))
+    answers = pa.concat_tables([bm._answer(asked.filter(pa.array(np.array(asked["slice"]) == s))) for s in range(4)])
+    (n, speaks), (n_some, speaks_some) = (bm._figures(answers.filter(pa.array(np.array(answers["chunk"]) == c)), 2) for c in (7, 8))
+    assert (n[::3] == 3).all() and n.sum() == len(keys) + 2 * len(some) and (n_some == 3).all()
+    speaks[::3] += speaks_some
+    assert (speaks == 1).all()  # one chunk speaks for each key
+
+
+def test_scores_add_up_the_weights_of_the_automaton(spark):
+    text = "the cat sat on the mat and the cat ran to the dog on the mat"
+    docs = spark.createDataFrame([(i, text[i:], i % 3 == 0) for i in range(12)] + [(20, "a new cat sat on", True)], "doc_id long, text string, held boolean")
+    weight = Counter()
+    for r in bm.automaton(docs, F.col("held")).collect():
+        weight[r.word] += r.arc + r.backoff
+    scores = {r.doc_id: r for r in bm.score_texts(docs, F.col("held")).collect()}
+    for r in docs.collect():
+        keys, gain = bm._sequence(find_words(pa.array([r.text]), lower=True))[0], 0.0
+        for _ in range(bm.ORDER):
+            gain += sum(weight[k] for k in keys.view(np.int64).tolist())
+            keys = bm.joined(keys[:-1], keys[1:])
+        assert scores[r.doc_id].score - scores[r.doc_id].base_score == pytest.approx(gain)
+        assert gain != 0
