@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,11 @@ def _training(docs: DataFrame, training) -> DataFrame:
 
 def word_counts(docs: DataFrame, training) -> DataFrame:
     """``word`` (hash) and ``n``, over the texts where ``training`` holds, with their end tokens."""
+    return _chunk_word_counts(_chunked(_training(docs, training).filter("training").withColumn("doc_id", F.lit(0)), F.lit(False)))
+
+
+def _chunk_word_counts(chunks: DataFrame) -> DataFrame:
+    """The ``word_counts`` of texts that have been cut into chunks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -87,17 +93,19 @@ def word_counts(docs: DataFrame, training) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["word", "n"])
 
         for batch in batches:
-            for a, b in slices(batch.column(0)):
-                keys, _, rank = distinct(_sequence(find_words(batch.column(0)[a:b], lower=True))[0])
-                held.append((keys, np.bincount(rank)))
-                size += len(keys)
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                learn = np.repeat(~np.array(row["held_out"], bool), row["n_tokens"])
+                n = np.bincount(unpacked(row["tokens"]).astype(np.int64)[learn], minlength=len(row["words"]) // 8)
+                held.append((np.frombuffer(row["words"], np.uint64)[n > 0], n[n > 0]))
+                size += len(held[-1][0])
                 if size > 3_000_000:
                     yield merged()
                     held, size = [], 0
-        if held:
+        if size:
             yield merged()
 
-    rows = _training(docs, training).filter("training").mapInArrow(count, "word long, n long")
+    rows = chunks.select("held_out", "n_tokens", "words", "tokens").mapInArrow(count, "word long, n long")
     return rows.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -242,55 +250,71 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield merged()
 
 
+def _chunked(docs: DataFrame, held_out) -> DataFrame:
+    """The texts as chunks, each a row (see ``_encode``)."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
+        _encode, f"chunk long, ids array<{kind}>, held_out array<boolean>, n_tokens array<long>, words binary, tokens binary")
+
+
 class _Chunk:
-    """The n-grams of a chunk: all single words in order, then all pairs, and so on.
+    """The n-grams of a chunk, of the given lengths.
 
-    ``keys`` are the distinct ones, sorted, ``at`` is a place of each, and ``rank``
-    tells which of them is at each place. ``longer`` has, for each length from two
-    on, the places of the n-grams' histories, those of all their words but the
-    first, and the tokens that they end with.
+    An n-gram's place is that of its last token. So its history ends one place
+    earlier, and all its words but the first end at the same place. For each
+    length, ``keys`` has the distinct n-grams, sorted, ``at`` a place of each, and
+    ``rank`` tells which of them is at each place where the text has enough words;
+    ``within`` marks these places.
     """
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, sizes: range = range(1, ORDER + 1)):
         self.row, self.count = row, np.array(row["n_tokens"], np.int64)
-        self.owner = np.repeat(np.arange(len(self.count)), self.count)
-        keys = np.frombuffer(row["words"], np.uint64)[unpacked(row["tokens"]).astype(np.int64)]
-        last, found, self.longer, start = np.arange(len(keys)), [keys], [], 0
-        for _ in range(2, ORDER + 1):
-            at = np.flatnonzero(self.owner[last[1:]] == self.owner[last[:-1]])
-            last = last[at + 1]
-            self.longer.append((start + at, start + at + 1, last))
-            start += len(keys)
-            keys = joined(keys[at], keys[at + 1])
-            found.append(keys & KEY_BITS)
-        self.keys, self.at, self.rank = distinct(np.concatenate(found))
-
-    def trained(self) -> np.ndarray:
+        first = np.cumsum(self.count) - self.count
+        self.ends = first + self.count - 1
+        self.keys, self.at, self.rank, self.within = {}, {}, {}, {}
+        words, tokens = np.frombuffer(row["words"], np.uint64), unpacked(row["tokens"]).astype(np.int64)
+        if 1 in sizes:
+            self.keys[1], _, place = distinct(words)
+            self.rank[1], self.within[1] = place[tokens], np.ones(len(tokens), bool)
+            self.at[1] = np.empty(len(words), np.int64)
+            self.at[1][self.rank[1]] = np.arange(len(tokens))
+        keys, within = words[tokens], np.ones(len(tokens), bool)
+        for size in range(2, sizes[-1] + 1):
+            keys[1:] = joined(keys[:-1], keys[1:])
+            within[np.minimum(first + size - 2, self.ends)] = False
+            if size in sizes:
+                places = np.flatnonzero(within)
+                self.keys[size], at, rank = distinct(keys[places] & KEY_BITS)
+                self.at[size], self.within[size] = places[at], within.copy()
+                self.rank[size] = np.zeros(len(tokens), np.int64)
+                self.rank[size][places] = rank
+
+    def trained(self, size: int) -> np.ndarray:
         """How often each n-gram is in the chunk's training texts."""
-        learn = ~np.array(self.row["held_out"], bool)[self.owner]
-        return np.bincount(self.rank, np.concatenate([learn, *[learn[last] for _, _, last in self.longer]]), len(self.keys))
+        learn = np.repeat(~np.array(self.row["held_out"], bool), self.count) & self.within[size]
+        return np.bincount(self.rank[size][learn], minlength=len(self.keys[size]))
 
-    def kept(self, n: np.ndarray) -> np.ndarray:
-        """Counts in all training texts, without those of n-grams that have no weight of their own."""
-        return np.where((self.at < len(self.owner)) | (n >= LEAST_COUNT), n, 0)
-
-    def histories(self, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The history of each place from the first pair on, and the distinct ones that a kept n-gram may follow."""
-        history = self.rank[np.concatenate([h for h, _, _ in self.longer])]
-        return history, np.flatnonzero((np.bincount(history, minlength=len(self.keys)) > 0) & (n >= LEAST_COUNT))
+    def histories(self, n: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        """Which n-grams of each length but the last a word follows here, and a kept n-gram may."""
+        last = np.zeros(self.count.sum(), bool)
+        last[self.ends] = True
+        return {size: np.flatnonzero(~last[self.at[size]] & (n[size] >= LEAST_COUNT)) for size in range(1, ORDER)}
 
 
 _ASKED = "chunk long, slice int, keys binary, figures array<binary>"
 _ANSWERED = "chunk long, slice int, figures array<binary>"
 
 
-def _ask(chunk: int, keys: np.ndarray, figures: list[np.ndarray], parts: int) -> pa.Table:
-    """One row for each slice of the hashes' range: the sorted keys in it, as gaps, and the chunk's figures for them."""
+def _ask(chunk: int, keys: np.ndarray, figures: list[np.ndarray], parts: int, size: int = 0) -> pa.Table:
+    """One row for each slice of the hashes' range: the sorted keys in it, as gaps, and the chunk's figures for them.
+
+    N-grams of each ``size`` have slices of their own, numbered by size.
+    """
     low = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
     cuts = np.append(np.searchsorted(keys, low), len(keys))
     used = np.flatnonzero(np.diff(cuts))
     spans = [slice(cuts[s], cuts[s + 1]) for s in used]
-    return pa.table([pa.array(np.full(len(used), chunk)), pa.array(used.astype(np.int32)),
+    return pa.table([pa.array(np.full(len(used), chunk)), pa.array((used + size * parts).astype(np.int32)),
                      pa.array([packed(np.diff(keys[x], prepend=low[s])) for s, x in zip(used, spans)], pa.binary()),
                      pa.array([[packed(f[x]) for f in figures] for x in spans], pa.list_(pa.binary()))], names=["chunk", "slice", "keys", "figures"])
 
@@ -313,15 +337,19 @@ def _figures(answers: pa.Table, width: int) -> list[np.ndarray]:
     return [np.concatenate([unpacked(f) for f in column]).astype(np.float64) for column in zip(*rows)] or [np.zeros(0)] * width
 
 
-def _ask_counts(parts: int):
-    def about(row: dict) -> pa.Table:
-        chunk = _Chunk(row)
-        return _ask(row["chunk"], chunk.keys, [chunk.trained()], parts)
+def _by_size(figures: np.ndarray, asked: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Figures of n-grams of several lengths, cut into those of each length."""
+    return dict(zip(asked, np.split(figures, np.cumsum([len(a) for a in asked.values()])[:-1])))
+
+
+def _ask_counts(size: int, parts: int):
+    """Ask how often all training texts have each n-gram of one length."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                yield from about(batch.slice(i, 1).to_pylist()[0]).to_batches()
+                chunk = _Chunk(batch.slice(i, 1).to_pylist()[0], range(size, size + 1))
+                yield from _ask(chunk.row["chunk"], chunk.keys[size], [chunk.trained(size)], parts, size).to_batches()
     return ask
 
 
@@ -330,13 +358,14 @@ def _ask_histories(parts: int):
 
     def ask(rows: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = _Chunk(rows.to_pylist()[0])
-        n, speaks = _figures(answers, 2)
-        n = chunk.kept(n)
-        history, asked = chunk.histories(n)
-        told = np.flatnonzero((chunk.at >= len(chunk.owner)) & (n > 0) & (speaks > 0))
-        after = history[chunk.at[told] - len(chunk.owner)]
-        figures = [np.bincount(after, n[told], len(n))[asked], np.bincount(after, minlength=len(n))[asked]]
-        return _ask(chunk.row["chunk"], chunk.keys[asked], figures, parts)
+        n, speaks = (_by_size(f, chunk.keys) for f in _figures(answers, 2))
+        asked = []
+        for size, history in chunk.histories(n).items():
+            told = np.flatnonzero((n[size + 1] >= LEAST_COUNT) & (speaks[size + 1] > 0))
+            after, kinds = chunk.rank[size][chunk.at[size + 1][told] - 1], len(n[size])
+            figures = [np.bincount(after, n[size + 1][told], kinds)[history], np.bincount(after, minlength=kinds)[history]]
+            asked.append(_ask(chunk.row["chunk"], chunk.keys[size][history], figures, parts, size))
+        return pa.concat_tables(asked)
     return ask
 
 
@@ -346,20 +375,19 @@ def _score(tokens: int, distinct_words: int, kind: pa.DataType):
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = _Chunk(rows.to_pylist()[0])
         about = answers.column("about").to_numpy()
-        n = chunk.kept(_figures(answers.filter(pa.array(about == 0)), 2)[0])
-        asked = chunk.histories(n)[1]
-        followed, kinds, _ = _figures(answers.filter(pa.array(about == 1)), 3)
-        free = np.ones(len(n))
-        free[asked] = (n[asked] - followed + DISCOUNT * kinds) / n[asked]
-        seen = n[chunk.rank]
-        alone = (seen[:len(chunk.owner)] + 1) / (tokens + distinct_words + 1)
-        chances, best = alone, alone.copy()
-        for history, shorter, last in chunk.longer:
-            own = seen[len(chances):len(chances) + len(last)]
-            chance = np.where(own > 0, own - DISCOUNT, 0) / np.maximum(seen[history], 1) + free[chunk.rank[history]] * chances[shorter]
-            chances = np.concatenate([chances, chance])
-            best[last] = chance
-        known, base, full = (np.bincount(chunk.owner, v, len(chunk.count)) for v in (seen[:len(chunk.owner)] > 0, np.log10(alone), np.log10(best)))
+        n = _by_size(_figures(answers.filter(pa.array(about == 0)), 2)[0], chunk.keys)
+        histories = chunk.histories(n)
+        followed, kinds = (_by_size(f, histories) for f in _figures(answers.filter(pa.array(about == 1)), 3)[:2])
+        alone = (n[1] + 1) / (tokens + distinct_words + 1)
+        chances = alone[chunk.rank[1]]
+        for size, history in histories.items():
+            total, free = np.maximum(n[size], 1), np.ones(len(n[size]))
+            free[history] = (n[size][history] - followed[size] + DISCOUNT * kinds[size]) / n[size][history]
+            places = np.flatnonzero(chunk.within[size + 1])
+            before, own = chunk.rank[size][places - 1], n[size + 1][chunk.rank[size + 1][places]]
+            chances[places] = np.where(own >= LEAST_COUNT, own - DISCOUNT, 0) / total[before] + free[before] * chances[places]
+        owner = np.repeat(np.arange(len(chunk.count)), chunk.count)
+        known, base, full = (np.bincount(owner, v, len(chunk.count)) for v in ((n[1] > 0)[chunk.rank[1]], np.log10(alone)[chunk.rank[1]], np.log10(chances)))
         return pa.table([pa.array(chunk.row["ids"], kind), pa.array(chunk.row["held_out"], pa.bool_()), pa.array(chunk.count), pa.array(known.astype(np.int64)),
                          pa.array(base), pa.array(full)], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
     return score
@@ -370,8 +398,8 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
 
     Words are runs without ASCII white space, A to Z in lower case; each text
     ends with an end token. The texts are cut into chunks. Each chunk first asks
-    the slices of all n-grams how often its own were seen, and then what follows
-    its histories. Keys travel sorted and compressed, once for each chunk, so a
+    the slices of all n-grams how often its own were seen, one length after
+    another, and then what follows its histories. Keys travel sorted and compressed, once for each chunk, so a
     common n-gram is no larger a load than a rare one.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
@@ -385,12 +413,13 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     held_out = F.coalesce(held_out, F.lit(False))
     kind = docs.schema["doc_id"].dataType
     with _shuffles_freed(spark):
-        distinct_words, tokens = word_counts(docs, ~held_out).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        parts = _slices(spark, tokens)
-        chunks = checkpointed(docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
-            _encode, f"chunk long, ids array<{kind.simpleString()}>, held_out array<boolean>, n_tokens array<long>, words binary, tokens binary"))
+        chunks = checkpointed(_chunked(docs, held_out))
+        distinct_words, tokens = _chunk_word_counts(chunks).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        parts = _slices(spark, tokens // 2)  # for each length; a slice holds keys of one length only
         by_chunk = chunks.groupBy("chunk")
-        counts = checkpointed(chunks.mapInArrow(_ask_counts(parts), _ASKED).groupBy("slice").applyInArrow(_answer, _ANSWERED))
+        counts = reduce(DataFrame.unionByName, [
+            checkpointed(chunks.mapInArrow(_ask_counts(size, parts), _ASKED).groupBy("slice").applyInArrow(_answer, _ANSWERED))
+            for size in range(1, ORDER + 1)])
         asked = by_chunk.cogroup(counts.groupBy("chunk")).applyInArrow(_ask_histories(parts), _ASKED)
         histories = checkpointed(asked.groupBy("slice").applyInArrow(_answer, _ANSWERED))
     answers = counts.withColumn("about", F.lit(0)).unionByName(histories.withColumn("about", F.lit(1)))

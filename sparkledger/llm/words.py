@@ -136,9 +136,32 @@ def per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _sorting(hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes in ascending order of their values.
+
+    Sorting the upper bits together with the places is several times faster than
+    sorting places by value. The few hashes that differ in lower bits alone are
+    then put right.
+    """
+    places = np.uint64((1 << len(hashes).bit_length()) - 1)
+    both = (hashes & ~places) | np.arange(len(hashes), dtype=np.uint64)
+    both.sort()
+    order = (both & places).astype(np.int64)
+    ordered = hashes[order]
+    swapped = np.flatnonzero(ordered[1:] < ordered[:-1])
+    if len(swapped):
+        upper = ordered & ~places
+        ties = np.unique(upper[swapped])
+        begin, end = np.searchsorted(upper, ties), np.searchsorted(upper, ties, "right")
+        size = end - begin
+        tied = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        order[tied] = order[tied][np.argsort(ordered[tied], kind="stable")]
+    return order
+
+
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct values, the place of one occurrence of each, and each input's rank among them."""
-    order = np.argsort(hashes)
+    """Sorted distinct values, the first place of each, and each input's rank among them."""
+    order = _sorting(hashes)
     ordered = hashes[order]
     new = np.ones(len(ordered), bool)
     new[1:] = ordered[1:] != ordered[:-1]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.llm import backoff_model as bm
-from sparkledger.llm.words import find_words
+from sparkledger.llm.words import distinct, find_words
 
 
 def tokens(text):
@@ -125,3 +125,25 @@ def test_scores_add_up_the_weights_of_the_automaton(spark):
             keys = bm.joined(keys[:-1], keys[1:])
         assert scores[r.doc_id].score - scores[r.doc_id].base_score == pytest.approx(gain)
         assert gain != 0
+
+
+def test_each_text_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(i, f"the cat sat on mat {i % 5}") for i in range(40)], "doc_id long, text string")
+    assert bm.score_texts(docs.mapInArrow(note, docs.schema), F.col("doc_id") % 7 == 2).count() == 40
+    assert read.value == 40
+
+
+@pytest.mark.parametrize("shift", [0, 20, 44])
+def test_distinct_hashes_are_sorted_by_all_their_bits(shift):
+    hashes = np.random.default_rng(3).integers(0, 3000, 20_000).astype(np.uint64) * np.uint64(7919) << np.uint64(shift)
+    hashes[::3] += np.uint64(1)
+    keys, at, rank = distinct(hashes)
+    expected = np.unique(hashes, return_index=True, return_inverse=True)
+    assert all((got == right).all() for got, right in zip((keys, at, rank), expected))
